@@ -32,9 +32,29 @@ def review_score(recommended, playtime, votes, base: float = SCORE_BASE,
     return F.when(F.coalesce(_col(recommended), F.lit(False)), points).otherwise(F.lit(0.0))
 
 
+# Scale at which doubles are read as decimals before rounding or averaging.
+# Scores carry at most a few decimals, so this drops only floating-point noise.
+EXACT_SCALE = 9
+
+
+def as_exact(c) -> Column:
+    """The value as a decimal with EXACT_SCALE places (floating noise removed)."""
+    return _col(c).cast(f"decimal(38,{EXACT_SCALE})")
+
+
 def round_half_away(c, digits: int = 3) -> Column:
-    """Round to ``digits`` decimals, halves away from zero."""
-    return F.round(_col(c), digits)
+    """Round to ``digits`` decimals, halves away from zero, as a double.
+
+    Rounding the decimal value makes ties such as 27.2425 round up whatever
+    floating-point noise the double carries.
+    """
+    return F.round(as_exact(c), digits).cast("double")
+
+
+def exact_mean(c) -> Column:
+    """Mean computed in decimal arithmetic: the same digits whatever the
+    order in which partitions are summed (a decimal result)."""
+    return F.avg(as_exact(c))
 
 
 def format_decimal(c, digits: int = 3) -> Column:

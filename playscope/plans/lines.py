@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playscope.functions.scores import format_decimal, review_score, round_half_away
+from playscope.functions.scores import exact_mean, format_decimal, review_score, round_half_away
 from playscope.functions.text import blank_tabs
 from playscope.operators.joins import join_group_table
 from playscope.plans.profiles import with_profile_features, with_relevancy
@@ -65,7 +65,7 @@ def score_records(records: DataFrame) -> DataFrame:
     scored = records.select(
         "review_id", "app_id", "review",
         review_score("recommended", "author_playtime_forever", "votes_helpful").alias("review_score"))
-    stats = scored.groupBy("app_id").agg(F.avg("review_score").alias("app_avg_score"),
+    stats = scored.groupBy("app_id").agg(exact_mean("review_score").alias("app_avg_score"),
                                          F.max("review_score").alias("app_max_score"),
                                          F.count(F.lit(1)).alias("total_reviews"))
     joined = join_group_table(scored, stats, "app_id")

@@ -249,3 +249,120 @@ def approx_distinct_authors_per_game(spark: SparkSession, data_dir: str,
     reviews = tables.game_reviews(spark, data_dir)
     return reviews.groupBy("app_id").agg(
         F.approx_count_distinct("author.steamid", rsd=relative_sd).cast("bigint").alias("n_authors"))
+
+
+# --- reference SQL (DuckDB, tables as views named after them) ----------------------
+
+CURRENT_REVIEWS_CTE = """
+WITH cur AS (
+  SELECT * FROM game_reviews WHERE review_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id
+                             ORDER BY timestamp_updated DESC, source_row DESC) = 1)
+"""
+
+DEDUPE_REVIEWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, count(*) OVER (PARTITION BY review_id) AS n_records,
+         row_number() OVER (PARTITION BY review_id
+                            ORDER BY timestamp_updated DESC, source_row DESC) AS rn
+  FROM game_reviews WHERE review_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+VALIDATE_REVIEWS_SQL = """
+SELECT DISTINCT source_row, review_id, app_id,
+  CASE WHEN review_id IS NULL THEN 'null_review_id'
+       WHEN author.playtime_forever IS NULL THEN 'missing_playtime'
+       ELSE 'valid' END AS status
+FROM game_reviews
+"""
+
+GAME_LANGUAGE_COUNTS_SQL = CURRENT_REVIEWS_CTE + """
+SELECT app_id, language, count(*) AS n FROM cur GROUP BY app_id, language
+"""
+
+TOP_GAMES_SQL = CURRENT_REVIEWS_CTE + """
+SELECT app_id, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, app_id) AS INTEGER) AS rank
+FROM cur GROUP BY app_id ORDER BY n DESC, app_id LIMIT 10
+"""
+
+TOP_LANGUAGES_SQL = CURRENT_REVIEWS_CTE + """
+SELECT language, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, language) AS INTEGER) AS rank
+FROM cur GROUP BY language ORDER BY n DESC, language LIMIT 10
+"""
+
+GAME_SUMMARY_SQL = CURRENT_REVIEWS_CTE + """
+SELECT app_id, count(*) AS n_reviews,
+       sum(CAST(recommended AS BIGINT)) AS n_recommended,
+       sum(CAST(recommended AS BIGINT)) / count(*) AS recommended_share,
+       count(DISTINCT author.steamid) AS n_authors,
+       avg(author.playtime_at_review) AS avg_playtime_at_review,
+       min(timestamp_created) AS first_created, max(timestamp_updated) AS last_updated
+FROM cur GROUP BY app_id
+"""
+
+AUTHOR_SUMMARY_SQL = CURRENT_REVIEWS_CTE + """
+SELECT author.steamid AS steamid, count(*) AS n_reviews, count(DISTINCT app_id) AS n_games,
+       sum(CAST(recommended AS BIGINT)) AS n_recommended,
+       min(timestamp_created) AS first_created, max(timestamp_updated) AS last_updated
+FROM cur GROUP BY author.steamid
+"""
+
+LANGUAGE_RECOMMENDATION_RATES_SQL = CURRENT_REVIEWS_CTE + """
+SELECT language, count(*) AS n, sum(CAST(recommended AS BIGINT)) AS n_recommended,
+       sum(CAST(recommended AS BIGINT)) / count(*) AS recommended_share
+FROM cur GROUP BY language
+"""
+
+CLUSTER_COVERAGE_SQL = CURRENT_REVIEWS_CTE + """
+, lab AS (SELECT DISTINCT review_id FROM cluster_assignments
+          WHERE review_id IS NOT NULL AND cluster_id IS NOT NULL)
+SELECT c.app_id, count(*) AS n_reviews,
+       count(*) FILTER (WHERE c.language = 'english' AND c.recommended) AS n_eligible,
+       count(l.review_id) AS n_labelled
+FROM cur c LEFT JOIN lab l ON l.review_id = c.review_id GROUP BY c.app_id
+"""
+
+REVIEW_VERSIONS_SQL = """
+SELECT review_id, count(DISTINCT source_row) AS n_rows,
+       count(DISTINCT timestamp_updated) AS n_versions,
+       min(timestamp_updated) AS first_updated, max(timestamp_updated) AS last_updated,
+       count(DISTINCT recommended) > 1 AS recommended_changed,
+       (count(DISTINCT review) + max(CASE WHEN review IS NULL THEN 1 ELSE 0 END)) > 1
+         AS text_changed
+FROM game_reviews WHERE review_id IS NOT NULL
+GROUP BY review_id HAVING count(DISTINCT source_row) >= 2
+"""
+
+LOAD_COUNTS_SQL = """
+SELECT count(*) AS rows,
+       count(DISTINCT source_row) AS distinct_rows,
+       count(DISTINCT source_row) FILTER (WHERE review_id IS NULL) AS null_review_id,
+       count(DISTINCT review_id) AS reviews,
+       count(DISTINCT review_id) FILTER (WHERE language = 'english') AS english,
+       count(DISTINCT review_id) FILTER (WHERE language = 'english' AND recommended)
+         AS english_recommended,
+       count(DISTINCT source_row) FILTER (WHERE author.playtime_forever IS NULL)
+         AS missing_playtime
+FROM game_reviews
+"""
+
+GAME_NAME_VARIANTS_SQL = """
+WITH pairs AS (SELECT app_id, app_name, count(*) AS n_rows FROM game_reviews
+               GROUP BY app_id, app_name),
+     per_app AS (SELECT app_id, count(*) AS k FROM pairs GROUP BY app_id),
+     per_name AS (SELECT app_name, count(*) AS k FROM pairs WHERE app_name IS NOT NULL
+                  GROUP BY app_name)
+SELECT p.app_id, p.app_name, p.n_rows, a.k >= 2 AS several_names,
+       coalesce(n.k >= 2, false) AS shared_name
+FROM pairs p JOIN per_app a USING (app_id) LEFT JOIN per_name n USING (app_name)
+WHERE a.k >= 2 OR coalesce(n.k >= 2, false)
+"""
+
+APPROX_TOP_GAMES_SQL = """
+SELECT app_id, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, app_id) AS INTEGER) AS rank
+FROM game_reviews GROUP BY app_id ORDER BY n DESC, app_id LIMIT 10
+"""

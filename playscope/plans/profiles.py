@@ -145,3 +145,110 @@ def most_relevant_reviews_per_game(spark: SparkSession, data_dir: str, n: int =
                              [F.col("relevancy").desc(), F.col("review_id").asc()], n)
     return ranked.select("app_name", F.col("rank").cast("int"), "review_id", "profile", "relevancy")
 
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+PROFILE_FEATURES_CTE = """
+WITH cur AS (
+  SELECT * FROM game_reviews WHERE review_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id
+                             ORDER BY timestamp_updated DESC, source_row DESC) = 1),
+rec AS (
+  SELECT review_id, app_name, language, recommended, steam_purchase, received_for_free,
+         timestamp_updated, weighted_vote_score, comment_count,
+         author.num_games_owned AS owned, author.num_reviews AS nrev,
+         author.playtime_at_review AS pt
+  FROM cur WHERE app_name IS NOT NULL {extra_filter}),
+b AS (
+  SELECT app_name, max(owned) AS max_owned, max(nrev) AS max_reviews,
+         max(comment_count) AS max_comments, min(timestamp_updated) AS min_time,
+         max(timestamp_updated) AS max_time, min(pt) AS min_playtime, max(pt) AS max_playtime
+  FROM rec GROUP BY app_name),
+f0 AS (
+  SELECT r.*, b.* EXCLUDE (app_name),
+    CASE WHEN max_owned = 0 THEN 0.0 ELSE owned / max_owned END AS owned_ratio,
+    CASE WHEN max_reviews = 0 THEN 0.0 ELSE nrev / max_reviews END AS reviews_ratio,
+    CASE WHEN max_comments = 0 THEN 0.0 ELSE comment_count / max_comments END AS comment_ratio,
+    CASE WHEN max_time = min_time THEN 0.0
+         ELSE (timestamp_updated - min_time) / (max_time - min_time) END AS time_norm,
+    CASE WHEN pt IS NULL THEN NULL WHEN max_playtime = min_playtime THEN 0.0
+         ELSE (pt - min_playtime) / (max_playtime - min_playtime) END AS playtime_norm
+  FROM rec r JOIN b USING (app_name)),
+f1 AS (
+  SELECT *,
+    CASE WHEN owned_ratio <= 0.25 THEN '1' WHEN owned_ratio <= 0.5 THEN '2'
+         WHEN owned_ratio <= 0.75 THEN '3' ELSE '4' END AS owned_bin,
+    CASE WHEN reviews_ratio <= 0.25 THEN '1' WHEN reviews_ratio <= 0.5 THEN '2'
+         WHEN reviews_ratio <= 0.75 THEN '3' ELSE '4' END AS reviews_bin
+  FROM f0),
+f AS (
+  SELECT *, owned_bin || reviews_bin AS author_class,
+    language || '|' || CASE WHEN recommended THEN 'Positive' ELSE 'Negative' END || '|'
+      || owned_bin || reviews_bin || '|'
+      || CASE WHEN steam_purchase THEN 'Steam' ELSE 'Not Steam' END || '|'
+      || CASE WHEN received_for_free THEN 'Free' ELSE 'Purchased' END AS profile
+  FROM f1)
+"""
+
+_ALL_PROFILE_RECORDS = PROFILE_FEATURES_CTE.format(extra_filter="")
+_RELEVANCY_CTE = PROFILE_FEATURES_CTE.format(extra_filter="AND author.playtime_at_review IS NOT NULL") + """,
+rel AS (
+  SELECT app_name, review_id, profile,
+         0.1 * time_norm + 0.3 * weighted_vote_score + 0.3 * comment_ratio
+           + 0.3 * playtime_norm AS relevancy
+  FROM f),
+relp AS (
+  SELECT *, avg(relevancy) OVER (PARTITION BY profile) AS profile_relevancy FROM rel)
+"""
+
+GAME_MAXIMA_SQL = _ALL_PROFILE_RECORDS + """
+SELECT app_name, max_owned, max_reviews, max_comments FROM b
+"""
+
+GAME_RANGES_SQL = _ALL_PROFILE_RECORDS + """
+SELECT app_name, min_time, max_time, min_playtime, max_playtime FROM b
+"""
+
+NORMALIZE_BY_GAME_MAX_SQL = _ALL_PROFILE_RECORDS + """
+SELECT review_id, app_name, owned_ratio, reviews_ratio, comment_ratio FROM f
+"""
+
+NORMALIZE_MIN_MAX_BY_GAME_SQL = _ALL_PROFILE_RECORDS + """
+SELECT review_id, app_name, time_norm, playtime_norm FROM f
+"""
+
+AUTHOR_CLASS_SQL = _ALL_PROFILE_RECORDS + """
+SELECT review_id, app_name, owned_bin, reviews_bin, author_class FROM f
+"""
+
+REVIEWER_PROFILES_SQL = _ALL_PROFILE_RECORDS + """
+SELECT review_id, profile FROM f
+"""
+
+AUTHOR_CLASS_RECOMMENDATION_SQL = _ALL_PROFILE_RECORDS + """
+SELECT author_class, count(*) AS n, sum(CAST(recommended AS BIGINT)) AS n_recommended,
+       sum(CAST(recommended AS BIGINT)) / count(*) AS recommended_share
+FROM f GROUP BY author_class
+"""
+
+REVIEW_RELEVANCY_SQL = _RELEVANCY_CTE + """
+SELECT app_name, review_id, profile, relevancy, profile_relevancy FROM relp
+"""
+
+PROFILE_AVG_RELEVANCY_SQL = _RELEVANCY_CTE + """
+SELECT profile, count(*) AS n, avg(relevancy) AS avg_relevancy FROM relp GROUP BY profile
+"""
+
+RELEVANCY_BY_GAME_SQL = _RELEVANCY_CTE + """
+SELECT app_name, count(*) AS n, avg(relevancy) AS avg_relevancy,
+       max(relevancy) AS max_relevancy
+FROM relp GROUP BY app_name
+"""
+
+MOST_RELEVANT_REVIEWS_PER_GAME_SQL = _RELEVANCY_CTE + """
+SELECT app_name, CAST(rank AS INTEGER) AS rank, review_id, profile, relevancy FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_name ORDER BY relevancy DESC, review_id) AS rank
+  FROM relp)
+WHERE rank <= 5
+"""

@@ -92,3 +92,38 @@ def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, o
     write_published(publish(reviews, assignments, limit), out_path)
     return {"scored": scored.count(), "labelled": labelled.count(),
             "published": spark.read.parquet(out_path).count()}
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+PUBLISHED_CTE = """
+WITH latest AS (
+  SELECT * FROM game_reviews
+  WHERE language = 'english' AND review_id IS NOT NULL
+    AND author.playtime_forever IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY review_id
+                             ORDER BY timestamp_updated DESC, source_row DESC) = 1),
+scored AS (
+  SELECT review_id, app_id, review,
+         CASE WHEN recommended THEN 10 + 0.02::DOUBLE * author.playtime_forever + votes_helpful
+              ELSE 0.0 END AS review_score
+  FROM latest),
+stats AS (
+  SELECT *, avg(CAST(review_score AS DECIMAL(38,9))) OVER (PARTITION BY app_id) AS app_avg,
+         max(review_score) OVER (PARTITION BY app_id) AS app_max,
+         count(*) OVER (PARTITION BY app_id) AS total_reviews
+  FROM scored),
+labels AS (
+  SELECT review_id, min(cluster_id) AS cluster_id FROM cluster_assignments
+  WHERE review_id IS NOT NULL AND cluster_id IS NOT NULL GROUP BY review_id),
+P AS (
+  SELECT s.review_id, replace(s.review, chr(9), ' ') AS review_text, s.app_id,
+         CAST(round(CAST(s.review_score AS DECIMAL(38,9)), 3) AS DOUBLE) AS review_score,
+         CAST(round(s.app_avg, 3) AS DOUBLE) AS app_avg_score,
+         CAST(round(CAST(s.app_max AS DECIMAL(38,9)), 3) AS DOUBLE) AS app_max_score,
+         s.total_reviews, l.cluster_id
+  FROM stats s JOIN labels l ON l.review_id = s.review_id
+  ORDER BY s.review_id LIMIT 1000000)
+"""
+
+PUBLISH_REVIEWS_SQL = PUBLISHED_CTE + "SELECT * FROM P"

@@ -15,11 +15,15 @@ from playscope.operators.joins import bounded_broadcast
 from playscope.operators.ranking import bucket_sizes_ranked, top_n, top_n_per_group
 from playscope.operators.terms import document_terms, significant_terms, top_terms
 from playscope.plans.profiles import profile_records, with_profile_features
-from playscope.plans.publish import PUBLISHED_COLUMNS, publish, write_published
+from playscope.plans.publish import PUBLISHED_COLUMNS, PUBLISHED_CTE, publish, write_published
 from playscope.session import scratch_path
 from playscope.sources import tables
 
-BEST_FIRST = [F.col("review_score").desc(), F.col("review_id").asc()]
+
+
+def best_first():
+    """Highest score first, ties to the smaller review_id."""
+    return [F.col("review_score").desc(), F.col("review_id").asc()]
 
 
 def _published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def top_reviews_report(published: DataFrame, app_id=None, k: int = 10) -> DataFr
     if app_id is None:
         app_id = most_published_game(published)
     game = published.where(F.col("app_id") == F.lit(app_id))
-    return top_n(game, BEST_FIRST, k).select(*PUBLISHED_COLUMNS, F.col("rank").cast("int"))
+    return top_n(game, best_first(), k).select(*PUBLISHED_COLUMNS, F.col("rank").cast("int"))
 
 
 def score_lookup_report(published: DataFrame, app_id=None, score=None, size: int = 10) -> DataFrame:
@@ -115,7 +119,7 @@ def score_lookup_report(published: DataFrame, app_id=None, score=None, size: int
 
 
 def top_reviews_per_game_report(published: DataFrame, k: int = 10) -> DataFrame:
-    ranked = top_n_per_group(published, "app_id", BEST_FIRST, k)
+    ranked = top_n_per_group(published, "app_id", best_first(), k)
     return ranked.select("app_id", F.col("rank").cast("int"), "review_id", "review_score", "cluster_id")
 
 
@@ -197,3 +201,50 @@ def published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "published")
     write_published(_published(spark, data_dir), path)
     return serving_reports(spark.read.parquet(path))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------
+
+_DEFAULT_GAME = """,
+game AS (SELECT app_id FROM P GROUP BY app_id ORDER BY count(*) DESC, app_id LIMIT 1),
+rows_of_game AS (SELECT P.* FROM P JOIN game ON game.app_id = P.app_id)
+"""
+
+CLUSTER_AVG_SCORE_SQL = PUBLISHED_CTE + """
+SELECT cluster_id, count(*) AS doc_count, avg(review_score) AS avg_score,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, cluster_id) AS INTEGER) AS rank
+FROM P GROUP BY cluster_id ORDER BY doc_count DESC, cluster_id LIMIT 10
+"""
+
+MAX_SCORE_REVIEWS_SQL = PUBLISHED_CTE + _DEFAULT_GAME + """
+SELECT * FROM rows_of_game
+WHERE review_score = (SELECT max(review_score) FROM rows_of_game)
+"""
+
+TOP_REVIEWS_SQL = PUBLISHED_CTE + _DEFAULT_GAME + """
+SELECT *, CAST(row_number() OVER (ORDER BY review_score DESC, review_id) AS INTEGER) AS rank
+FROM rows_of_game ORDER BY review_score DESC, review_id LIMIT 10
+"""
+
+SCORE_LOOKUP_SQL = PUBLISHED_CTE + _DEFAULT_GAME + """
+SELECT * FROM rows_of_game
+WHERE review_score = (SELECT max(review_score) FROM rows_of_game)
+ORDER BY review_id LIMIT 10
+"""
+
+TOP_REVIEWS_PER_GAME_SQL = PUBLISHED_CTE + """
+SELECT app_id, CAST(rank AS INTEGER) AS rank, review_id, review_score, cluster_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY review_score DESC, review_id)
+         AS rank FROM P)
+WHERE rank <= 10
+"""
+
+CLUSTER_GAME_MIX_SQL = PUBLISHED_CTE + """
+, counts AS (SELECT cluster_id, app_id, count(*) AS n FROM P GROUP BY cluster_id, app_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY n DESC, app_id) AS rank,
+         sum(n) OVER (PARTITION BY cluster_id) AS rows_in_cluster
+  FROM counts)
+SELECT cluster_id, app_id, n, n / rows_in_cluster AS share, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 5
+"""
