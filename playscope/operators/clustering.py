@@ -85,28 +85,31 @@ def silhouettes(points: DataFrame, label_col: str, features: str, dim: int) -> D
     d(x, C) is the mean squared distance from x to the points of C, x itself
     excluded; a = d(x, own), b = min over other clusters, s = (b - a) / max(a, b),
     0 for a point alone in its cluster or when a = b = 0. It uses per-cluster
-    moments (n, sum y, sum |y|^2), so each point costs O(k * dim) and no pairs
-    of points are formed. With fewer than two clusters s is null.
+    moments (n, sum y, sum |y|^2): the summed squared distance from x to C is
+    n |x|^2 + sum |y|^2 - 2 x . sum y, so each point costs O(k * dim) and no
+    pairs of points are formed. With fewer than two clusters s is null.
     """
     moments = cluster_moments(points, label_col, features, dim)
     if len(moments) < 2:
         return points.withColumn("silhouette", F.lit(None).cast("double"))
-    x2 = squared_norm(features, dim)
     label = F.col(label_col)
-    own_n = F.lit(None).cast("bigint")
-    dists = []
-    for cid, n, s1, q in moments:
-        dot = _dot(features, s1)
-        total = F.lit(float(n)) * x2 + F.lit(float(q)) - F.lit(2.0) * dot
-        own = total / F.lit(float(n - 1)) if n > 1 else F.lit(None).cast("double")
-        other = total / F.lit(float(n))
-        d = F.when(label == F.lit(cid), own).otherwise(other)
-        dists.append(F.struct(F.lit(cid).alias("cid"), d.alias("d")))
-        own_n = F.when(label == F.lit(cid), F.lit(n)).otherwise(own_n)
-    arr = F.array(*dists)
-    a = F.filter(arr, lambda e: e["cid"] == label)[0]["d"]
-    b = F.array_min(F.transform(F.filter(arr, lambda e: e["cid"] != label), lambda e: e["d"]))
-    s = (F.when(own_n <= 1, F.lit(0.0))
+    step = points.withColumn("_x2", squared_norm(features, dim))
+    step = step.select("*", *[
+        (F.lit(float(n)) * F.col("_x2") + F.lit(float(q)) - F.lit(2.0) * _dot(features, s1))
+        .alias(f"_sum{i}") for i, (_, n, s1, q) in enumerate(moments)])
+    own_sum, own_n, other = F.lit(None).cast("double"), F.lit(None).cast("bigint"), []
+    for i, (cid, n, _, _) in enumerate(moments):
+        is_own = label == F.lit(cid)
+        own_sum = F.when(is_own, F.col(f"_sum{i}")).otherwise(own_sum)
+        own_n = F.when(is_own, F.lit(n)).otherwise(own_n)
+        other.append(F.when(~is_own, F.col(f"_sum{i}") / F.lit(float(n))))
+    step = step.select("*", own_sum.alias("_own_sum"), own_n.alias("_own_n"),
+                       F.least(*other).alias("_b"))
+    step = step.withColumn("_a", F.when(F.col("_own_n") > 1,
+                                        F.col("_own_sum") / (F.col("_own_n") - 1).cast("double")))
+    a, b = F.col("_a"), F.col("_b")
+    s = (F.when(F.col("_own_n") <= 1, F.lit(0.0))
          .when((a == 0) & (b == 0), F.lit(0.0))
          .otherwise((b - a) / F.greatest(a, b)))
-    return points.withColumn("silhouette", s)
+    drop = ["_x2", "_own_sum", "_own_n", "_b", "_a"] + [f"_sum{i}" for i in range(len(moments))]
+    return step.withColumn("silhouette", s).drop(*drop)

@@ -3,6 +3,7 @@ scoring and reviewer relevancy."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,7 @@ def score_records(records: DataFrame) -> DataFrame:
     scored = records.select(
         "review_id", "app_id", "review",
         review_score("recommended", "author_playtime_forever", "votes_helpful").alias("review_score"))
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     stats = scored.groupBy("app_id").agg(exact_mean("review_score").alias("app_avg_score"),
                                          F.max("review_score").alias("app_max_score"),
                                          F.count(F.lit(1)).alias("total_reviews"))

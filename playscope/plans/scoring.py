@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,10 @@ def attach_stats(scored: DataFrame, key: str = "app_id") -> DataFrame:
 
     The per-group table is aggregated map-side and joined back by a
     size-checked broadcast, so a hot game's rows are never sorted in one task.
+    The scored rows are persisted because they feed both the aggregate and
+    the join.
     """
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     stats = scored.groupBy(key).agg(
         exact_mean("review_score").alias("app_avg_score"),
         F.max("review_score").alias("app_max_score"),

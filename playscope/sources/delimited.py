@@ -91,9 +91,8 @@ def typed_field(field: Column, dtype: T.DataType) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (split, trailing CR removed) and ``kind``: 'empty',
     'header', 'field_count' (not 24 fields) or 'data'."""
-    clean = strip_trailing_cr("line")
-    with_fields = lines.withColumn("fields", split_fields(clean))
-    kind = (F.when(clean == "", "empty")
+    with_fields = lines.withColumn("fields", split_fields(strip_trailing_cr("line")))
+    kind = (F.when((F.size("fields") == 1) & (F.col("fields")[0] == ""), "empty")
             .when(F.col("fields") == header_array(), "header")
             .when(F.size("fields") != ARITY, "field_count")
             .otherwise("data"))
@@ -103,12 +102,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def records_by_header(lines: DataFrame) -> DataFrame:
     """Typed records of the data lines, fields bound by header position."""
     data = classify_lines(lines).where(F.col("kind") == "data")
+    data = data.select("file_name", "line_no", F.transform("fields", unquote).alias("_text"))
     types = dict(FLAT_FIELDS)
     cols = []
     for i, name in enumerate(PREPARED_HEADER):
         flat = flat_name(name)
-        raw = unquote(F.col("fields")[i])
-        cols.append(typed_field(raw, types[flat]).cast(types[flat]).alias(flat))
+        cols.append(typed_field(F.col("_text")[i], types[flat]).cast(types[flat]).alias(flat))
     return data.select("file_name", "line_no", *cols)
 
 
