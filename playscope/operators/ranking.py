@@ -71,3 +71,33 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], row_col: str = "ro
         offset = F.lit(0)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return tagged.withColumn(row_col, (offset + local).cast("bigint")).drop("_pos")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str,
+                       out_col: str = "prior_max") -> DataFrame:
+    """Add the greatest ``value_col`` among rows with a smaller ``order_col``.
+
+    Rows are range-partitioned on ``order_col`` and checkpointed; the maximum
+    of each partition (one small row each) gives every partition the maximum
+    of all partitions before it, and a window within the partition adds the
+    rows before each row. ``order_col`` values must be distinct. The first row
+    gets null.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(order_col)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    maxima = sorted((r["_part"], r["m"]) for r in
+                    tagged.groupBy("_part").agg(F.max(value_col).alias("m")).collect())
+    before, running = {}, None
+    for p, m in maxima:
+        before[p] = running
+        if m is not None:
+            running = m if running is None else max(running, m)
+    pairs = [x for p, v in before.items() if v is not None for x in (F.lit(p), F.lit(v))]
+    carried = F.create_map(*pairs)[F.col("_part")] if pairs else F.lit(None)
+    w = (Window.partitionBy("_part").orderBy(order_col)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return (tagged.withColumn(out_col, F.greatest(carried.cast(df.schema[value_col].dataType),
+                                                  F.max(value_col).over(w)))
+            .drop("_part"))

@@ -231,3 +231,11 @@ def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: st
     overall = sil.where(F.col("cluster_id").isNull()).first()
     return {"output": out_path, "clustered_rows": clustered.agg(F.sum("copies")).first()[0],
             "silhouette": None if overall is None else overall["silhouette"]}
+
+
+def fixed_centres(reviews: DataFrame, assignments: DataFrame, vectors: DataFrame):
+    """[(cluster_id, mean features)] of the labelled points: the centres of the
+    earlier clustering, computed once and applied to new records."""
+    points = labelled_points(reviews, assignments, vectors)
+    dim = vector_dimension(vectors)
+    return [(cid, vec) for cid, vec, _ in label_centres(points, "label", "features", dim)]
