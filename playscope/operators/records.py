@@ -21,17 +21,31 @@ def latest_records(df: DataFrame, key: str = "review_id",
     Runs as one aggregate of ``max(struct(order..., columns...))``, which
     combines map-side, so a key repeated many times (exact copies, edits)
     is reduced before the shuffle and never gathered into one task.
-    ``columns`` limits what is carried (and read from the scan); the output
-    keeps ``df``'s column order. ``count_as`` adds the number of rows per key.
+    ``columns`` limits what is carried (and read from the scan); a dotted
+    name such as ``author.steamid`` carries just that field of a struct, so
+    the scan reads only it. The output keeps ``df``'s column order.
+    ``count_as`` adds the number of rows per key.
     """
     wanted = list(columns) if columns is not None else list(df.columns)
-    carried = [c for c in wanted if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in (*order, *carried)])
+    nested: dict[str, list[str]] = {}
+    for c in wanted:
+        if "." in c:
+            parent, child = c.split(".", 1)
+            nested.setdefault(parent, []).append(child)
+    top = [c for c in wanted if "." not in c]
+    carried = [c for c in top if c != key and c not in order and c not in nested]
+
+    def value(c):
+        if c in nested and c not in top:
+            return F.struct(*[F.col(f"{c}.{f}").alias(f) for f in nested[c]]).alias(c)
+        return F.col(c)
+
+    packed = F.struct(*[F.col(c) for c in order], *[value(c) for c in carried + list(nested)])
     aggs = [F.max(packed).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    keep = set(wanted) | {key, *order}
+    keep = set(top) | set(nested) | {key, *order}
     out_cols = [F.col(key) if c == key else F.col("_latest")[c].alias(c)
                 for c in df.columns if c in keep]
     if count_as:

@@ -187,7 +187,8 @@ def summarize_games(current: DataFrame) -> DataFrame:
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _current(spark, data_dir, ["app_id", "recommended", "author", "timestamp_created"])
+    cur = _current(spark, data_dir, ["app_id", "recommended", "author.steamid",
+                                     "author.playtime_at_review", "timestamp_created"])
     return summarize_games(cur)
 
 
@@ -201,7 +202,7 @@ def summarize_authors(current: DataFrame) -> DataFrame:
 
 
 def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = _current(spark, data_dir, ["app_id", "recommended", "author", "timestamp_created"])
+    cur = _current(spark, data_dir, ["app_id", "recommended", "author.steamid", "timestamp_created"])
     return summarize_authors(cur)
 
 

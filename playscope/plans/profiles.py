@@ -20,7 +20,8 @@ from playscope.operators.records import current_reviews
 from playscope.sources import tables
 
 PROFILE_COLUMNS = ["app_name", "language", "recommended", "steam_purchase", "received_for_free",
-                   "timestamp_updated", "weighted_vote_score", "comment_count", "author"]
+                   "timestamp_updated", "weighted_vote_score", "comment_count",
+                   "author.num_games_owned", "author.num_reviews", "author.playtime_at_review"]
 
 
 def profile_records(reviews: DataFrame) -> DataFrame:

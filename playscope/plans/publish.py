@@ -30,7 +30,7 @@ def scored_set(reviews: DataFrame, language: str = "english") -> DataFrame:
                              & F.col("review_id").isNotNull()
                              & F.col("author.playtime_forever").isNotNull())
     latest = latest_records(eligible, columns=["app_id", "review", "recommended",
-                                               "votes_helpful", "author"])
+                                               "votes_helpful", "author.playtime_forever"])
     return with_score(latest).select("review_id", "app_id", "review", "review_score")
 
 

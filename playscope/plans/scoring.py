@@ -11,7 +11,7 @@ from playscope.operators.joins import join_group_table
 from playscope.operators.records import current_reviews
 from playscope.sources import tables
 
-SCORE_COLUMNS = ["app_id", "recommended", "votes_helpful", "author"]
+SCORE_COLUMNS = ["app_id", "recommended", "votes_helpful", "author.playtime_forever"]
 
 
 def with_score(df: DataFrame) -> DataFrame:
