@@ -20,6 +20,7 @@ from playscope.operators.expand import expand_counts
 from playscope.operators.joins import join_group_table
 from playscope.operators.records import latest_records, review_labels
 from playscope.sources import tables
+from playscope.sources.sinks import write_csv
 
 N_CLUSTERS = 2
 SEED = 1
@@ -225,7 +226,7 @@ def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: st
     points = embed(clusterable_rows(reviews), vectors).persist(StorageLevel.MEMORY_AND_DISK)
     clustered = assign(fit_clusters(points), points).persist(StorageLevel.MEMORY_AND_DISK)
     out = record_clusters(reviews.select("review_id"), clustered)
-    out.write.mode("overwrite").csv(out_path, header=True)
+    write_csv(out, out_path)
     sil = silhouette_table(clustered.withColumnRenamed("cluster_id", "label"),
                            vector_dimension(vectors))
     overall = sil.where(F.col("cluster_id").isNull()).first()

@@ -13,6 +13,7 @@ from playscope.operators.joins import join_group_table
 from playscope.plans.profiles import with_profile_features, with_relevancy
 from playscope.sources import tables
 from playscope.sources.delimited import classify_lines, line_reasons, records_by_header
+from playscope.sources.sinks import text_line
 
 SCORED_COLUMNS = ["review_id", "review_text", "app_id", "review_score", "app_avg_score",
                   "app_max_score", "total_reviews"]
@@ -90,10 +91,11 @@ def scored_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def scored_text(scored: DataFrame) -> DataFrame:
     """Headerless tab-separated lines, scores with three decimals."""
-    return scored.select(F.concat_ws(
-        "\t", F.col("review_id").cast("string"), "review_text", F.col("app_id").cast("string"),
-        format_decimal("review_score"), format_decimal("app_avg_score"),
-        format_decimal("app_max_score"), F.col("total_reviews").cast("string")).alias("value"))
+    formatted = scored.select(
+        "review_id", "review_text", "app_id",
+        *[format_decimal(c).alias(c) for c in ("review_score", "app_avg_score", "app_max_score")],
+        "total_reviews")
+    return formatted.select(text_line(SCORED_COLUMNS).alias("value"))
 
 
 # --- profiles and relevancy ----------------------------------------------------------
@@ -118,10 +120,7 @@ def relevancy_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def relevancy_text(rel: DataFrame) -> DataFrame:
     """One tab-separated line per record with the five fields."""
-    return rel.select(F.concat_ws(
-        "\t", F.coalesce(F.col("app_name"), F.lit("")), F.col("review_id").cast("string"),
-        "profile", F.col("relevancy").cast("string"),
-        F.col("profile_relevancy").cast("string")).alias("value"))
+    return rel.select(text_line(RELEVANCY_COLUMNS).alias("value"))
 
 
 # --- queries over a data folder ----------------------------------------------------
