@@ -252,7 +252,7 @@ def approx_distinct_authors_per_game(spark: SparkSession, data_dir: str,
         F.approx_count_distinct("author.steamid", rsd=relative_sd).cast("bigint").alias("n_authors"))
 
 
-# --- reference SQL (DuckDB, tables as views named after them) ----------------------
+# --- the same results in DuckDB SQL (tables as views named after them) -----------
 
 CURRENT_REVIEWS_CTE = """
 WITH cur AS (

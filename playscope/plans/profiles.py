@@ -155,7 +155,7 @@ def most_relevant_reviews_per_game(spark: SparkSession, data_dir: str, n: int =
 
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- the same results in DuckDB SQL --------------------------------------------------
 
 PROFILE_FEATURES_CTE = """
 WITH cur AS (

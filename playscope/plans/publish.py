@@ -94,7 +94,7 @@ def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, o
             "published": spark.read.parquet(out_path).count()}
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- the same results in DuckDB SQL --------------------------------------------------
 
 PUBLISHED_CTE = """
 WITH latest AS (

@@ -203,7 +203,7 @@ def published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving_reports(spark.read.parquet(path))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- the same results in DuckDB SQL --------------------------------------------------
 
 _DEFAULT_GAME = """,
 game AS (SELECT app_id FROM P GROUP BY app_id ORDER BY count(*) DESC, app_id LIMIT 1),

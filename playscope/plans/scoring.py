@@ -78,7 +78,7 @@ def approx_game_score_quantiles(spark: SparkSession, data_dir: str,
                     F.col("_q")[2].alias("p99")))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- the same results in DuckDB SQL --------------------------------------------------
 
 SCORED_CURRENT_CTE = """
 WITH cur AS (

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on sf0.01 and on the odd tables."""
+"""Each query against DuckDB SQL stating the same result, on sf0.01 and on the odd tables."""
 
 import pytest
 

@@ -34,7 +34,7 @@ def test_significant_terms(published):
 
 
 def python_terms(text):
-    """Slow reference analyzer on the third-party regex engine (no Spark)."""
+    """Slow analyzer on the third-party regex engine (no Spark)."""
     if text is None:
         return set()
     run = r"[\p{L}\p{N}\p{M}_--[\p{Han}\p{Hiragana}]]"

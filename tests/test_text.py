@@ -49,7 +49,7 @@ def test_cleaning(spark):
 
 
 def python_tokens(text):
-    """Reference tokens: lower, decompose and drop combining marks, runs of word
+    """Python tokens: lower, decompose and drop combining marks, runs of word
     characters that are not decimal digits, 2 to 15 long, not starting with '_'."""
     if not text:
         return []
