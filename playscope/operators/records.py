@@ -66,7 +66,3 @@ def review_labels(assignments: DataFrame) -> DataFrame:
             .groupBy("review_id")
             .agg(F.min("cluster_id").alias("cluster_id")))
 
-
-def distinct_rows(df: DataFrame, key: str = "source_row") -> DataFrame:
-    """Collapse exact copies that share ``key`` (one row per key value)."""
-    return df.dropDuplicates([key])

@@ -43,14 +43,14 @@ def tokenized(reviews: DataFrame) -> DataFrame:
     return rows.select("source_row", "review_id", embedding_tokens("review").alias("tokens"))
 
 
-def clusterable_rows(reviews: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def clusterable_rows(reviews: DataFrame) -> DataFrame:
     """English, recommended rows with a review_id, one per source_row, with
     ``copies`` (rows sharing that source_row) and tokens of the text with
     commas and tabs read as spaces."""
     rows = (reviews.where(is_clusterable())
             .groupBy("source_row")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 *[F.first(c).alias(c) for c in ("review_id", "review", *extra)]))
+                 F.first("review_id").alias("review_id"), F.first("review").alias("review")))
     return rows.withColumn("tokens", embedding_tokens(blank_separators("review"))).drop("review")
 
 

@@ -3,8 +3,9 @@ counts, the incrementally published table with its cluster report, and live
 cluster labels.
 
 Each ``run_*`` function starts a query over a review stream, processes all
-available input and stops; a rerun with the same checkpoint resumes after the
-last committed batch. Each ``*_result`` function reads what the job wrote.
+available input and stops (or, given a ``trigger``, keeps running and
+returns the query); a rerun with the same checkpoint resumes after the last
+committed batch. Each ``*_result`` function reads what the job wrote.
 Outputs live under ``out``:
 
     <out>/<table>/batch_id=<n>   rows a batch added (replaced on replay)
@@ -59,7 +60,7 @@ def _status():
             .otherwise("valid"))
 
 
-def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Land each record once: valid ones in ``valid``, others in ``quarantine``
     with their reason. Copies of a source row collapse, also across batches."""
     def land(batch, batch_id):
@@ -80,7 +81,7 @@ def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
         rows.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(land), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(land), checkpoint, trigger)
 
 
 def ingest_result(spark: SparkSession, out: str) -> DataFrame:
@@ -98,7 +99,7 @@ def ingest_status_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- latest records ---------------------------------------------------------------------
 
-def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Keep the current record per review in the state store and upsert the
     changed reviews of every batch into ``changes``."""
     cols = [c for c in stream.columns if c not in ("review_id", *CURRENT_ORDER)]
@@ -113,7 +114,8 @@ def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str) -> None:
         write_batch(batch.select(*ordered, "n_records"), _root(out, "changes"), batch_id)
         mark_committed(batch.sparkSession, _root(out, "progress"), batch_id)
 
-    run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
+                         trigger)
 
 
 def latest_reviews_result(spark: SparkSession, out: str) -> DataFrame:
@@ -168,7 +170,8 @@ def _scored_changes(stream: DataFrame) -> DataFrame:
     return latest_version_changes(scored, "review_id", CURRENT_ORDER, ["app_id", "review_score"])
 
 
-def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str) -> None:
+def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
+                         trigger: dict | None = None):
     """Per-game statistics of the current scored records. Edits retract the
     replaced version; after each batch the statistics of the games it touched
     are written to ``updates``."""
@@ -184,7 +187,7 @@ def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str) -> None:
         deltas.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
-    run_available(_scored_changes(stream).writeStream.foreachBatch(apply), checkpoint)
+    return run_available(_scored_changes(stream).writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
 def game_score_stats_result(spark: SparkSession, out: str) -> DataFrame:
@@ -210,7 +213,7 @@ def _day(ts):
 
 
 def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
-                        lateness: int = LATENESS_SECONDS) -> None:
+                        lateness: int = LATENESS_SECONDS, trigger: dict | None = None):
     """Count records per game and UTC day of last update. A record is late,
     and goes to ``late`` instead, when its update time is more than
     ``lateness`` seconds below the greatest update time of the records
@@ -252,7 +255,7 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
         flagged.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(count), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(count), checkpoint, trigger)
 
 
 def windowed_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -285,7 +288,7 @@ def _publish_changes(stream: DataFrame, language: str) -> DataFrame:
 
 def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint: str,
                 limit: int = PUBLISH_LIMIT, language: str = "english",
-                report: bool = False) -> None:
+                report: bool = False, trigger: dict | None = None):
     """Keep the published table equal to a full publish over every record seen.
 
     Per batch: new and edited scored reviews replace their earlier versions,
@@ -331,7 +334,7 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
         mark_committed(spark, _root(out, "progress"), batch_id)
 
     changes = _publish_changes(stream, language)
-    run_available(changes.writeStream.foreachBatch(apply), checkpoint)
+    return run_available(changes.writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
 def published_result(spark: SparkSession, out: str) -> DataFrame:
@@ -359,7 +362,7 @@ _LABELS = T.StructType([
 
 def run_assign_clusters(stream: DataFrame, centres, vectors: DataFrame, dim: int,
                         assignments: DataFrame, out: str, checkpoint: str,
-                        language: str = "english") -> None:
+                        language: str = "english", trigger: dict | None = None):
     """Label each streamed English, recommended review with the nearest of the
     fixed ``centres`` [(cluster_id, vector)] and record it under ``labels``;
     the current label of a review is that of its latest record."""
@@ -381,7 +384,7 @@ def run_assign_clusters(stream: DataFrame, centres, vectors: DataFrame, dim: int
         write_batch(out_rows, _root(out, "labels"), batch_id)
         mark_committed(batch.sparkSession, _root(out, "progress"), batch_id)
 
-    run_available(stream.writeStream.foreachBatch(label), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(label), checkpoint, trigger)
 
 
 def assign_clusters_result(spark: SparkSession, out: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,30 +17,33 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_log(spark: SparkSession, root: str, schema: T.StructType,
              before: int | None = None) -> DataFrame:
     """All batches written under ``root`` (with ``batch_id``), optionally only
     those before a batch; empty with ``schema`` when nothing was written."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, root):
+    try:
+        df = spark.read.schema(full).parquet(root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, trigger: dict | None = None):
+    """Start the query with its checkpoint. By default it processes everything
+    available now in micro-batches and stops; with ``trigger`` (for example
+    ``{"processingTime": "1 minute"}``) it keeps running and the query
+    handle is returned."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def latest_committed(spark: SparkSession, progress_root: str, before: int):

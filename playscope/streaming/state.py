@@ -49,7 +49,7 @@ def latest_version_changes(stream: DataFrame, key: str, order: Sequence[str],
         if not parts:
             return
         rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-        pos = rows.sort_values(order, kind="stable").index[-1]
+        pos = rows.index[0] if len(rows) == 1 else rows.sort_values(order, kind="stable").index[-1]
         best_order = tuple(_plain(rows.at[pos, c]) for c in order)
         old = tuple(state.get) if state.exists else None
         if old is not None and tuple(old[:len(order)]) >= best_order:
