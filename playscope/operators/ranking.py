@@ -44,6 +44,11 @@ def bucket_sizes_ranked(df: DataFrame, key: str, n: int, size_col: str = "doc_co
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def _partition_table(spark, rows, schema: str) -> DataFrame:
+    """A small per-partition table (one row per partition), broadcast when joined."""
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column | str], row_col: str = "row_number") -> DataFrame:
     """Add an exact 0-based position in ``order`` without a single-task sort.
 
@@ -51,26 +56,26 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], row_col: str = "ro
     tagged with their partition and index, and checkpointed to the shared
     checkpoint folder so the numbering cannot change if tasks are retried.
     A count per partition (one small row each) gives every partition its
-    offset. Rows that tie in ``order`` get distinct, arbitrary positions.
+    offset, joined back as a broadcast table of one row per partition. Rows
+    that tie in ``order`` get distinct, arbitrary positions.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
     tagged = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     counts = sorted(
         (r["_part"], r["n"])
         for r in tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for p, n in counts:
-        offsets[p] = running
+        offsets.append((p, running))
         running += n
-    if offsets:
-        offset_map = F.create_map(*[x for p, off in offsets.items() for x in (F.lit(p), F.lit(off))])
-        offset = offset_map[part]
-    else:
-        offset = F.lit(0)
+    table = _partition_table(spark, offsets, "_part bigint, _offset bigint")
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    return tagged.withColumn(row_col, (offset + local).cast("bigint")).drop("_pos")
+    return (tagged.withColumn("_part", part).join(table, "_part")
+            .withColumn(row_col, (F.col("_offset") + local).cast("bigint"))
+            .drop("_pos", "_part", "_offset"))
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str,
@@ -83,21 +88,22 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str,
     rows before each row. ``order_col`` values must be distinct. The first row
     gets null.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    value_type = df.schema[value_col].dataType.simpleString()
     tagged = (df.repartitionByRange(order_col)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
     maxima = sorted((r["_part"], r["m"]) for r in
                     tagged.groupBy("_part").agg(F.max(value_col).alias("m")).collect())
-    before, running = {}, None
+    before, running = [], None
     for p, m in maxima:
-        before[p] = running
+        before.append((p, running))
         if m is not None:
             running = m if running is None else max(running, m)
-    pairs = [x for p, v in before.items() if v is not None for x in (F.lit(p), F.lit(v))]
-    carried = F.create_map(*pairs)[F.col("_part")] if pairs else F.lit(None)
+    table = _partition_table(spark, before, f"_part int, _carried {value_type}")
     w = (Window.partitionBy("_part").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
-    return (tagged.withColumn(out_col, F.greatest(carried.cast(df.schema[value_col].dataType),
-                                                  F.max(value_col).over(w)))
-            .drop("_part"))
+    return (tagged.join(table, "_part", "left")
+            .withColumn(out_col, F.greatest(F.col("_carried"), F.max(value_col).over(w)))
+            .drop("_part", "_carried"))

@@ -81,3 +81,16 @@ def test_core_plans_stay_on_the_jvm(spark, sf001):
 def test_stats_join_is_broadcast(spark, sf001):
     plan = _plan(scoring.attach_game_stats(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_running_max_before_matches_python(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(i * 3 + rnd.randrange(3), rnd.randrange(1000)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(5)
+    from playscope.operators.ranking import running_max_before
+    got = {r["k"]: r["prior_max"] for r in running_max_before(df, "k", "v").collect()}
+    best = None
+    for k, v in sorted(rows):
+        assert got[k] == best
+        best = v if best is None else max(best, v)
