@@ -67,11 +67,15 @@ def nearest_centre(features: str, centres: Sequence[tuple[int, Sequence[float]]]
                     F.sqrt(best["d2"]).alias("distance"))
 
 
-def cluster_moments(points: DataFrame, label_col: str, features: str, dim: int):
-    """Per label: count, sum of features and sum of squared norms (driver-side, bounded)."""
-    sums = [F.sum(F.col(features)[i]).alias(f"_s{i}") for i in range(dim)]
+def cluster_moments(points: DataFrame, label_col: str, features: str, dim: int,
+                    weight_col: str | None = None):
+    """Per label: count, sum of features and sum of squared norms (driver-side,
+    bounded). With ``weight_col`` a point counts that many times."""
+    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    sums = [F.sum(F.col(features)[i] * w).alias(f"_s{i}") for i in range(dim)]
+    count = F.sum(w).cast("bigint") if weight_col else F.count(F.lit(1))
     rows = (points.groupBy(label_col)
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum(squared_norm(features, dim)).alias("_q"), *sums)
+            .agg(count.alias("_n"), F.sum(squared_norm(features, dim) * w).alias("_q"), *sums)
             .limit(MAX_CENTRES + 1).collect())
     if len(rows) > MAX_CENTRES:
         raise ValueError(f"more than {MAX_CENTRES} cluster labels")
@@ -79,7 +83,8 @@ def cluster_moments(points: DataFrame, label_col: str, features: str, dim: int):
                    for r in rows), key=lambda t: t[0])
 
 
-def silhouettes(points: DataFrame, label_col: str, features: str, dim: int) -> DataFrame:
+def silhouettes(points: DataFrame, label_col: str, features: str, dim: int,
+                weight_col: str | None = None) -> DataFrame:
     """Add ``silhouette`` per point, with squared Euclidean distances.
 
     d(x, C) is the mean squared distance from x to the points of C, x itself
@@ -88,8 +93,9 @@ def silhouettes(points: DataFrame, label_col: str, features: str, dim: int) -> D
     moments (n, sum y, sum |y|^2): the summed squared distance from x to C is
     n |x|^2 + sum |y|^2 - 2 x . sum y, so each point costs O(k * dim) and no
     pairs of points are formed. With fewer than two clusters s is null.
+    With ``weight_col`` each row stands for that many identical points.
     """
-    moments = cluster_moments(points, label_col, features, dim)
+    moments = cluster_moments(points, label_col, features, dim, weight_col)
     if len(moments) < 2:
         return points.withColumn("silhouette", F.lit(None).cast("double"))
     label = F.col(label_col)

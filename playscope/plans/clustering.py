@@ -96,11 +96,14 @@ def labelled_points(reviews: DataFrame, assignments: DataFrame, vectors: DataFra
     return points.join(labels, "review_id", "left" if keep_unlabelled else "inner")
 
 
-def silhouette_table(points: DataFrame, dim: int) -> DataFrame:
-    """Per cluster (and overall, cluster_id null): n and mean silhouette."""
-    scored = silhouettes(points, "label", "features", dim)
+def silhouette_table(points: DataFrame, dim: int, weight_col: str | None = None) -> DataFrame:
+    """Per cluster (and overall, cluster_id null): n and mean silhouette.
+    With ``weight_col`` each row counts as that many points."""
+    scored = silhouettes(points, "label", "features", dim, weight_col)
+    w = F.col(weight_col) if weight_col else F.lit(1)
     return (scored.rollup("label")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
+            .agg(F.sum(w).cast("bigint").alias("n"),
+                 (F.sum(F.col("silhouette") * w) / F.sum(w)).alias("silhouette"))
             .select(F.col("label").cast("int").alias("cluster_id"), "n", "silhouette"))
 
 
@@ -228,7 +231,7 @@ def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: st
     out = record_clusters(reviews.select("review_id"), clustered)
     write_csv(out, out_path)
     sil = silhouette_table(clustered.withColumnRenamed("cluster_id", "label"),
-                           vector_dimension(vectors))
+                           vector_dimension(vectors), weight_col="copies")
     overall = sil.where(F.col("cluster_id").isNull()).first()
     return {"output": out_path, "clustered_rows": clustered.agg(F.sum("copies")).first()[0],
             "silhouette": None if overall is None else overall["silhouette"]}

@@ -77,3 +77,18 @@ def test_bisecting_kmeans_splits_pairs(four_points):
     assert got[1] == got[2] and got[3] == got[4] and got[1] != got[3]
     sizes = sorted(r["size"] for r in centre_table(model, four_points).collect())
     assert sizes == [2, 2]
+
+
+def test_weighted_silhouette_equals_repeated_points(spark):
+    from playscope.plans.clustering import silhouette_table
+    base = [(1, [0.0, 0.0], 0, 2), (2, [0.0, 1.0], 0, 1), (3, [4.0, 0.0], 1, 1), (4, [5.0, 1.0], 1, 3)]
+    weighted = spark.createDataFrame(base, "id long, features array<double>, label int, copies long")
+    repeated = spark.createDataFrame(
+        [(i * 10 + k, f, lab) for i, f, lab, c in base for k in range(c)],
+        "id long, features array<double>, label int")
+    a = {r["cluster_id"]: (r["n"], r["silhouette"])
+         for r in silhouette_table(weighted, 2, weight_col="copies").collect()}
+    b = {r["cluster_id"]: (r["n"], r["silhouette"]) for r in silhouette_table(repeated, 2).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1])
