@@ -35,10 +35,14 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     """Tab-separated UTF-8 parts in row order, each with the export header
     (blank name for the row number, dotted author fields). Fields holding a
     tab, double quote or line break are quoted with inner quotes doubled;
-    nulls and empty strings are written as empty fields."""
+    nulls and empty strings are written as empty fields.
+
+    ``prepare`` numbers rows with a distributed sort, so each of its
+    partitions already holds a consecutive run of row numbers and part files
+    come out in order without another shuffle.
+    """
     named = prepared.toDF(*PREPARED_HEADER)
-    (named.repartitionByRange(F.col("``"))
-     .sortWithinPartitions(F.col("``"))
+    (named.sortWithinPartitions(F.col("``"))
      .write.mode("overwrite")
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8")

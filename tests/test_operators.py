@@ -94,3 +94,16 @@ def test_running_max_before_matches_python(spark):
     for k, v in sorted(rows):
         assert got[k] == best
         best = v if best is None else max(best, v)
+
+
+def test_prepared_parts_are_in_row_order(spark, sf001):
+    out = tempfile.mkdtemp(prefix="prepared-order-")
+    from playscope.sources import tables
+    write_prepared(prepare(tables.game_reviews(spark, sf001)), os.path.join(out, "tsv"))
+    parts = sorted(p for p in os.listdir(os.path.join(out, "tsv")) if p.startswith("part-"))
+    numbers = []
+    for p in parts:
+        with open(os.path.join(out, "tsv", p), encoding="utf-8") as f:
+            next(f)
+            numbers += [int(line.split("\t", 1)[0]) for line in f if line[:1].isdigit()]
+    assert numbers == sorted(numbers) and numbers[0] == 0
