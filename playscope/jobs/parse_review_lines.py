@@ -1,6 +1,8 @@
 """Type prepared export lines and write them as a Parquet table.
 
     python -m playscope.jobs.parse_review_lines <input> <output>
+
+Fails if <output> exists.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def main(argv=None) -> int:
         return 2
     spark = session("parse_review_lines")
     lines = scan_lines(spark, args[0])
-    parse_lines(lines).write.mode("overwrite").parquet(args[1])
+    parse_lines(lines).write.parquet(args[1])
     report({"records": spark.read.parquet(args[1]).count(), "dropped": dropped_line_counts(lines)})
     return 0
 

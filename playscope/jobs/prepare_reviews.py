@@ -1,6 +1,8 @@
 """Prepare the typed export: one language, cleaned text, first rows in export order.
 
     python -m playscope.jobs.prepare_reviews <reviews.parquet> <output> [language] [n]
+
+Fails if <output> exists.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
     python -m playscope.jobs.published_reports <published.parquet> <output> [app_id]
 
-Writes (report, key, value) rows as Parquet.
+Writes (report, key, value) rows as Parquet to a new folder.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def main(argv=None) -> int:
         return 2
     spark = session("published_reports")
     app_id = int(args[2]) if len(args) > 2 else None
-    serving_reports(spark.read.parquet(args[0]), app_id).write.mode("overwrite").parquet(args[1])
+    serving_reports(spark.read.parquet(args[0]), app_id).write.parquet(args[1])
     rows = spark.read.parquet(args[1]).groupBy("report").count().collect()
     report({r["report"]: r["count"] for r in rows})
     return 0

@@ -1,6 +1,8 @@
 """Split the typed export into valid records and quarantined ones with a reason.
 
     python -m playscope.jobs.validate_reviews <reviews.parquet> <valid_out> <quarantine_out>
+
+Both outputs must not exist yet.
 """
 
 from __future__ import annotations

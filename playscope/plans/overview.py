@@ -47,16 +47,17 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_validated(reviews: DataFrame, valid_path: str, quarantine_path: str) -> dict[str, int]:
     """Write valid records (typed, copies collapsed) and quarantined ones with
-    their reason; return row counts per status and the copies removed."""
+    their reason, to new folders; return row counts per status and the copies
+    removed."""
     status = (F.when(F.col("review_id").isNull(), "null_review_id")
               .when(F.col("author.playtime_forever").isNull(), "missing_playtime")
               .otherwise("valid"))
     distinct = reviews.dropDuplicates(["source_row"]).withColumn("status", status)
     distinct.where(F.col("status") == "valid").drop("status") \
-        .write.mode("overwrite").parquet(valid_path)
+        .write.parquet(valid_path)
     distinct.where(F.col("status") != "valid") \
         .withColumnRenamed("status", "reason") \
-        .write.mode("overwrite").parquet(quarantine_path)
+        .write.parquet(quarantine_path)
     spark = reviews.sparkSession
     valid = spark.read.parquet(valid_path).count()
     quarantined = spark.read.parquet(quarantine_path).groupBy("reason").count().collect()

@@ -39,11 +39,11 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
 
     ``prepare`` numbers rows with a distributed sort, so each of its
     partitions already holds a consecutive run of row numbers and part files
-    come out in order without another shuffle.
+    come out in order without another shuffle. Fails if ``path`` exists.
     """
     named = prepared.toDF(*PREPARED_HEADER)
     (named.sortWithinPartitions(F.col("``"))
-     .write.mode("overwrite")
+     .write
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8")
      .csv(path))
