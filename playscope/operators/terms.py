@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +38,27 @@ def top_terms(doc_terms: DataFrame, group_col: str, n: int) -> DataFrame:
 
 
 def significant_terms(doc_terms: DataFrame, group_col: str, group_rows: DataFrame,
-                      background_terms: DataFrame, background_rows: int, n: int,
+                      background_rows: int, n: int,
                       min_doc_count: int = MIN_DOC_COUNT) -> DataFrame:
-    """Terms over-represented in each group against a background set (JLH score).
-
-    ``doc_terms`` holds the groups' document terms, ``group_rows`` has
-    (group, rows) with every document of each group, ``background_terms`` the
-    background's document terms and ``background_rows`` its document count.
-    fg = doc_count / rows, bg = bg_count / background_rows,
-    score = (fg - bg) * fg / bg. Terms need fg > bg and ``min_doc_count``
-    documents; each group keeps its ``n`` best scores, ties by term.
+    """Terms over-represented in chosen groups against all documents (JLH score).
+
+    ``doc_terms`` holds the terms of every background document, each document
+    in exactly one group, so a term's background count is the sum of its
+    per-group counts and the text is exploded once. ``group_rows`` has
+    (group, rows) for the groups to report, ``background_rows`` the number of
+    background documents. fg = doc_count / rows, bg = bg_count /
+    background_rows, score = (fg - bg) * fg / bg. Terms need fg > bg and
+    ``min_doc_count`` documents; each group keeps its ``n`` best scores, ties
+    by term.
     """
-    counts = term_doc_counts(doc_terms, group_col).where(F.col("doc_count") >= min_doc_count)
-    counts = join_group_table(counts, group_rows, group_col)
-    bg_counts = background_terms.groupBy("term").agg(F.count(F.lit(1)).alias("bg_count"))
-    scored = (counts.join(bg_counts, "term")
+    counts = term_doc_counts(doc_terms, group_col).persist(StorageLevel.MEMORY_AND_DISK)
+    bg_counts = counts.groupBy("term").agg(F.sum("doc_count").alias("bg_count"))
+    chosen = join_group_table(counts.where(F.col("doc_count") >= min_doc_count), group_rows, group_col)
+    scored = (chosen.join(bg_counts, "term")
               .withColumn("_fg", F.col("doc_count") / F.col("rows"))
               .withColumn("_bg", F.col("bg_count") / F.lit(float(background_rows)))
               .where(F.col("_fg") > F.col("_bg"))
               .withColumn("score", (F.col("_fg") - F.col("_bg")) * F.col("_fg") / F.col("_bg")))
     ranked = top_n_per_group(scored, group_col, [F.col("score").desc(), F.col("term").asc()], n)
-    return ranked.select(group_col, "term", "doc_count", "bg_count", "score", "rank")
+    return ranked.select(group_col, "term", "doc_count", F.col("bg_count").cast("bigint"), "score",
+                         "rank")

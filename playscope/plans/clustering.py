@@ -184,6 +184,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = tables.word_vectors(spark, data_dir)
     points = labelled_points(tables.game_reviews(spark, data_dir),
                              tables.cluster_assignments(spark, data_dir), vectors)
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     return silhouette_table(points, vector_dimension(vectors))
 
 
@@ -191,7 +192,7 @@ def assign_nearest_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = tables.word_vectors(spark, data_dir)
     points = labelled_points(tables.game_reviews(spark, data_dir),
                              tables.cluster_assignments(spark, data_dir), vectors,
-                             keep_unlabelled=True)
+                             keep_unlabelled=True).persist(StorageLevel.MEMORY_AND_DISK)
     return nearest_label_centres(points, vector_dimension(vectors))
 
 

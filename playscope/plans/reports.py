@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playscope.operators.joins import bounded_broadcast
+from playscope.operators.joins import bounded_broadcast, join_group_table
 from playscope.operators.ranking import bucket_sizes_ranked, top_n, top_n_per_group
 from playscope.operators.terms import document_terms, significant_terms, top_terms
 from playscope.plans.profiles import profile_records, with_profile_features
@@ -66,9 +66,7 @@ def cluster_significant_terms_report(published: DataFrame, n_clusters: int = 10,
                                      size: int = 10) -> DataFrame:
     top = largest_clusters(published, n_clusters).select("cluster_id", "rows")
     all_terms = document_terms(published, ["cluster_id"], "review_text")
-    group_terms = all_terms.join(bounded_broadcast(top.select("cluster_id")), "cluster_id")
-    ranked = significant_terms(group_terms, "cluster_id", top, all_terms,
-                               published.count(), size)
+    ranked = significant_terms(all_terms, "cluster_id", top, published.count(), size)
     return ranked.select("cluster_id", "term", "doc_count", "bg_count", "score",
                          F.col("rank").cast("int"))
 
@@ -77,7 +75,7 @@ def cluster_game_mix_report(published: DataFrame, n: int = 5) -> DataFrame:
     counts = published.groupBy("cluster_id", "app_id").agg(F.count(F.lit(1)).alias("n"))
     totals = published.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_rows"))
     ranked = top_n_per_group(counts, "cluster_id", [F.col("n").desc(), F.col("app_id").asc()], n)
-    return (ranked.join(bounded_broadcast(totals), "cluster_id")
+    return (join_group_table(ranked, totals, "cluster_id")
             .select("cluster_id", "app_id", "n", (F.col("n") / F.col("_rows")).alias("share"),
                     F.col("rank").cast("int")))
 

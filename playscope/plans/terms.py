@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +41,10 @@ def game_top_terms_report(records: DataFrame, n_games: int = 10, size: int = 20)
 
 def game_significant_terms_report(records: DataFrame, n_games: int = 10,
                                   size: int = 10) -> DataFrame:
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     games = bucket_sizes_ranked(records, "app_id", n_games, size_col="rows")
     all_terms = explode_terms(records, ["app_id"], "review")
-    game_terms = all_terms.join(bounded_broadcast(games.select("app_id")), "app_id")
-    ranked = significant_terms(game_terms, "app_id", games.select("app_id", "rows"), all_terms,
+    ranked = significant_terms(all_terms, "app_id", games.select("app_id", "rows"),
                                records.count(), size)
     return ranked.select("app_id", "term", "doc_count", "bg_count", "score",
                          F.col("rank").cast("int"))
