@@ -37,10 +37,14 @@ def scored_set(reviews: DataFrame, language: str = "english") -> DataFrame:
 def smallest_key_cutoff(df: DataFrame, key: str, n: int):
     """The n-th smallest value of a unique ``key``, or None when there are at most n rows.
 
-    Only the key column is sorted and numbered (see number_rows), so the cap
-    never funnels rows through a single task.
+    The keys are counted first; only when the cap binds is the key column
+    sorted and numbered (see number_rows), so the cap never funnels rows
+    through a single task and costs one count when it does not bind.
     """
-    numbered = number_rows(df.select(key), [F.col(key).asc()])
+    keys = df.select(key)
+    if keys.count() <= n:
+        return None
+    numbered = number_rows(keys, [F.col(key).asc()])
     hit = numbered.where(F.col("row_number") == n - 1).select(key).first()
     return None if hit is None else hit[key]
 
