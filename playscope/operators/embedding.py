@@ -32,7 +32,8 @@ def vector_dimension(vectors: DataFrame, vector_col: str = "vector") -> int:
 
 def mean_embeddings(rows: DataFrame, keys: Sequence[str], tokens_col: str,
                     vectors: DataFrame, dim: int,
-                    max_broadcast_rows: int = VOCABULARY_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = VOCABULARY_BROADCAST_ROWS,
+                    copies_as: str | None = None) -> DataFrame:
     """Element-wise mean of the vectors of each row's known tokens.
 
     Returns ``keys`` plus n_tokens, n_known and features (array<double>).
@@ -41,17 +42,31 @@ def mean_embeddings(rows: DataFrame, keys: Sequence[str], tokens_col: str,
     vocabulary (broadcast when its size allows), and summed per dimension in
     one aggregate whose map side already collapses each row's tokens, so the
     shuffle carries one partial sum per row.
+
+    With ``copies_as`` the input may hold several identical rows per key
+    (exact copies); they are counted into that column and the token counts
+    are per copy, so copies never have to be removed (and their text
+    shuffled) beforehand.
     """
-    occurrences = rows.select(*keys, F.explode_outer(tokens_col).alias("word"))
+    occurrences = rows.select(*keys, F.posexplode_outer(tokens_col).alias("_at", "word"))
     vocab = vectors.select("word", F.col("vector").alias("_vec"))
     looked_up = join_group_table(occurrences, vocab, "word", how="left",
                                  max_broadcast_rows=max_broadcast_rows)
     sums = [F.sum(F.col("_vec")[i].cast("double")).alias(f"_s{i}") for i in range(dim)]
+    first = F.col("_at").isNull() | (F.col("_at") == 0)
     agg = looked_up.groupBy(*keys).agg(
-        F.count("word").cast("int").alias("n_tokens"),
-        F.count("_vec").cast("int").alias("n_known"),
+        F.count(F.when(first, F.lit(1))).alias("_copies"),
+        F.count("word").alias("_tokens"),
+        F.count("_vec").alias("_known"),
         *sums)
-    mean = F.array(*[F.col(f"_s{i}") / F.col("n_known") for i in range(dim)])
+    mean = F.array(*[F.col(f"_s{i}") / F.col("_known") for i in range(dim)])
     zeros = F.array_repeat(F.lit(0.0), dim)
-    features = F.when(F.col("n_known") > 0, mean).otherwise(zeros)
-    return agg.select(*keys, "n_tokens", "n_known", features.alias("features"))
+    out = agg.select(
+        *keys,
+        (F.col("_tokens") / F.col("_copies")).cast("int").alias("n_tokens"),
+        (F.col("_known") / F.col("_copies")).cast("int").alias("n_known"),
+        F.when(F.col("_known") > 0, mean).otherwise(zeros).alias("features"),
+        F.col("_copies"))
+    if copies_as:
+        return out.withColumnRenamed("_copies", copies_as)
+    return out.drop("_copies")

@@ -44,25 +44,24 @@ def tokenized(reviews: DataFrame) -> DataFrame:
 
 
 def clusterable_rows(reviews: DataFrame) -> DataFrame:
-    """English, recommended rows with a review_id, one per source_row, with
-    ``copies`` (rows sharing that source_row) and tokens of the text with
-    commas and tabs read as spaces."""
-    rows = (reviews.where(is_clusterable())
-            .groupBy("source_row")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.first("review_id").alias("review_id"), F.first("review").alias("review")))
-    return rows.withColumn("tokens", embedding_tokens(blank_separators("review"))).drop("review")
+    """English, recommended rows with a review_id and the tokens of their text
+    (commas and tabs read as spaces). Exact copies stay; ``embed`` folds them
+    into one row with their number as ``copies``."""
+    return reviews.where(is_clusterable()).select(
+        "source_row", "review_id", embedding_tokens(blank_separators("review")).alias("tokens"))
 
 
-def embed(rows: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by n_tokens, n_known and the mean vector ``features``.
+def embed(rows: DataFrame, vectors: DataFrame, copies: bool = True) -> DataFrame:
+    """Replace ``tokens`` by n_tokens, n_known and the mean vector ``features``,
+    one row per distinct row (with ``copies``, the number of its copies).
 
     The other columns of ``rows`` depend on the row and ride along as
     grouping keys; see operators.embedding.mean_embeddings.
     """
     dim = vector_dimension(vectors)
     keys = [c for c in rows.columns if c != "tokens"]
-    return mean_embeddings(rows, keys, "tokens", vectors, dim)
+    return mean_embeddings(rows, keys, "tokens", vectors, dim,
+                           copies_as="copies" if copies else None)
 
 
 def embedded_reviews(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -71,9 +70,16 @@ def embedded_reviews(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def vocabulary(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per distinct token of the clusterable reviews: occurrences, reviews, known."""
-    occurrences = (clusterable_rows(reviews)
-                   .select("source_row", F.explode("tokens").alias("token"))
+    """Per distinct token of the clusterable reviews: occurrences, reviews, known.
+
+    Copies are collapsed on the text first (one shuffle of the text), which
+    is cheaper than collapsing the much longer token rows afterwards.
+    """
+    distinct = (reviews.where(is_clusterable()).select("source_row", "review")
+                .dropDuplicates(["source_row"]))
+    occurrences = (distinct
+                   .select("source_row",
+                           F.explode(embedding_tokens(blank_separators("review"))).alias("token"))
                    .groupBy("source_row", "token").agg(F.count(F.lit(1)).alias("_n")))
     counts = occurrences.groupBy("token").agg(F.sum("_n").alias("occurrences"),
                                               F.count(F.lit(1)).alias("reviews"))
@@ -91,7 +97,7 @@ def labelled_points(reviews: DataFrame, assignments: DataFrame, vectors: DataFra
         "source_row", "review_id", "timestamp_updated", "review")
     latest = latest_records(rows, columns=["review"])
     latest = latest.withColumn("tokens", embedding_tokens(blank_separators("review"))).drop("review")
-    points = embed(latest, vectors)
+    points = embed(latest, vectors, copies=False)
     labels = review_labels(assignments).withColumnRenamed("cluster_id", "label")
     return points.join(labels, "review_id", "left" if keep_unlabelled else "inner")
 
