@@ -51,3 +51,21 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(tables.game_reviews(spark, data_dir))
+
+
+# --- the same result in DuckDB SQL (whole table, no cut) ------------------------------
+
+PREPARE_REVIEWS_SQL = """
+SELECT row_number() OVER (ORDER BY source_row) - 1 AS row_number,
+       source_row, app_id, app_name, review_id, language,
+       replace(replace(replace(review, chr(10), ''), chr(13), ''), chr(9), '') AS review,
+       timestamp_created, timestamp_updated, recommended, votes_helpful, votes_funny,
+       weighted_vote_score, comment_count, steam_purchase, received_for_free,
+       written_during_early_access,
+       author.steamid AS author_steamid, author.num_games_owned AS author_num_games_owned,
+       author.num_reviews AS author_num_reviews, author.playtime_forever AS author_playtime_forever,
+       author.playtime_last_two_weeks AS author_playtime_last_two_weeks,
+       author.playtime_at_review AS author_playtime_at_review,
+       author.last_played AS author_last_played
+FROM game_reviews WHERE language = 'english'
+"""

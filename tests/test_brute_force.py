@@ -198,3 +198,76 @@ def test_estimates_within_bounds(spark, sf001):
            for r in overview.approx_distinct_authors_per_game(spark, sf001).collect()}
     for app, n in rows:
         assert abs(est[app] - n) <= 0.05 * n
+
+
+def _ratio(x, m):
+    return 0.0 if m == 0 else x / m
+
+
+def _minmax(x, lo, hi):
+    return 0.0 if hi == lo else (x - lo) / (hi - lo)
+
+
+def _bin(r):
+    return "1" if r <= 0.25 else "2" if r <= 0.5 else "3" if r <= 0.75 else "4"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_jobs_match_python(spark, data_root, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from playscope.plans import lines
+    data_dir = f"{data_root}/{folder}"
+    recs = [r.asDict() for r in lines.parse_review_lines(spark, data_dir).collect()]
+
+    def r3(x):
+        exact = x if isinstance(x, Decimal) else Decimal(repr(x))
+        return float(exact.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
+    kept = [r for r in recs if None not in (r["review_id"], r["app_id"], r["votes_helpful"],
+                                            r["author_playtime_forever"])]
+    for r in kept:
+        r["s"] = (10 + 0.02 * r["author_playtime_forever"] + r["votes_helpful"]) if r["recommended"] else 0.0
+    by_app = {}
+    for r in kept:
+        by_app.setdefault(r["app_id"], []).append(r["s"])
+    want = sorted((r["review_id"], (r["review"] or "").replace("\t", " "), r["app_id"], r3(r["s"]),
+                   r3(sum(Decimal(repr(v)) for v in by_app[r["app_id"]]) / len(by_app[r["app_id"]])),
+                   r3(max(by_app[r["app_id"]])), len(by_app[r["app_id"]])) for r in kept)
+    got = sorted(tuple(r) for r in lines.score_reviews(spark, data_dir).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and g[6] == w[6]
+        assert g[3:6] == pytest.approx(w[3:6], abs=1e-9)
+
+    need = ["review_id", "app_name", "author_num_games_owned", "author_num_reviews",
+            "timestamp_updated", "weighted_vote_score", "comment_count", "author_playtime_at_review"]
+    kept = [r for r in recs if all(r[c] is not None for c in need)]
+    groups = {}
+    for r in kept:
+        groups.setdefault(r["app_name"], []).append(r)
+    rel = []
+    for name, rows in groups.items():
+        mo = max(r["author_num_games_owned"] for r in rows)
+        mr = max(r["author_num_reviews"] for r in rows)
+        mc = max(r["comment_count"] for r in rows)
+        t0, t1 = min(r["timestamp_updated"] for r in rows), max(r["timestamp_updated"] for r in rows)
+        p0 = min(r["author_playtime_at_review"] for r in rows)
+        p1 = max(r["author_playtime_at_review"] for r in rows)
+        for r in rows:
+            cls = _bin(_ratio(r["author_num_games_owned"], mo)) + _bin(_ratio(r["author_num_reviews"], mr))
+            profile = "|".join([r["language"], "Positive" if r["recommended"] else "Negative", cls,
+                                "Steam" if r["steam_purchase"] else "Not Steam",
+                                "Free" if r["received_for_free"] else "Purchased"])
+            value = (0.1 * _minmax(r["timestamp_updated"], t0, t1) + 0.3 * r["weighted_vote_score"]
+                     + 0.3 * _ratio(r["comment_count"], mc)
+                     + 0.3 * _minmax(r["author_playtime_at_review"], p0, p1))
+            rel.append((name, r["review_id"], profile, value))
+    means = {}
+    for _, _, p, v in rel:
+        means.setdefault(p, []).append(v)
+    want = sorted((n, i, p, v, sum(means[p]) / len(means[p])) for n, i, p, v in rel)
+    got = sorted(tuple(r) for r in lines.profile_relevancy(spark, data_dir).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3]
+        assert g[3:] == pytest.approx(w[3:], rel=1e-9, abs=1e-12)
