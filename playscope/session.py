@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
-# skewed partitions at run time, and UTC keeps epoch-second days stable.
+# skewed partitions at run time, UTC keeps epoch-second days stable, and the
+# RocksDB state store keeps streaming state (one current version per review)
+# on local disk instead of the executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
