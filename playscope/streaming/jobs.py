@@ -22,6 +22,7 @@ from playscope.functions.scores import review_score, round_half_away
 from playscope.functions.text import blank_separators, blank_tabs, embedding_tokens
 from playscope.operators.clustering import nearest_centre
 from playscope.operators.embedding import mean_embeddings
+from playscope.operators.joins import join_group_table
 from playscope.operators.ranking import running_max_before
 from playscope.operators.records import CURRENT_ORDER, latest_records, review_labels
 from playscope.plans.publish import PUBLISH_LIMIT, PUBLISHED_COLUMNS, smallest_key_cutoff
@@ -128,8 +129,12 @@ def latest_reviews_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --- per-game score statistics ------------------------------------------------------------
 
-_HIST = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("review_score", T.DoubleType()),
-                      T.StructField("c", T.LongType())])
+_DELTAS = T.StructType([T.StructField("app_id", T.LongType()),
+                        T.StructField("review_score", T.DoubleType()),
+                        T.StructField("c", T.LongType())])
+_STATS = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("n", T.LongType()),
+                       T.StructField("exact_sum", T.DecimalType(38, 9)),
+                       T.StructField("max_score", T.DoubleType())])
 
 
 def _score_deltas(changes: DataFrame) -> DataFrame:
@@ -138,27 +143,61 @@ def _score_deltas(changes: DataFrame) -> DataFrame:
             .select("app_id", "review_score", sign.cast("bigint").alias("c")))
 
 
-def _advance_histogram(spark, out, batch_id, deltas):
-    """(app_id, review_score) -> count of current scored reviews, after this batch."""
+def _dec(c, precision=30):
+    return F.col(c).cast(f"decimal({precision},9)") if isinstance(c, str) else c.cast(
+        f"decimal({precision},9)")
+
+
+def _advance_stats(spark, out, batch_id, deltas):
+    """Per-game n, exact score sum and max after this batch.
+
+    Count and sum are additive, so the previous snapshot (one row per game)
+    plus this batch's deltas gives them. A maximum can only fall when a score
+    at least as high as it is retracted; only for those games is the maximum
+    recomputed, from the delta log (an append-only score histogram).
+    """
+    deltas_root = _root(out, "deltas")
+    batch = (deltas.groupBy("app_id", "review_score").agg(F.sum("c").alias("c"))
+             .where(F.col("c") != 0))
+    write_batch(batch, deltas_root, batch_id)
+    batch = spark.read.schema(_DELTAS).parquet(batch_path(deltas_root, batch_id))
+    per_game = batch.groupBy("app_id").agg(
+        F.sum("c").alias("_dn"),
+        F.sum(_dec("review_score", 24) * F.col("c").cast("decimal(10,0)")).alias("_dsum"),
+        F.max(F.when(F.col("c") > 0, F.col("review_score"))).alias("_added"),
+        F.max(F.when(F.col("c") < 0, F.col("review_score"))).alias("_removed"))
     prev = latest_committed(spark, _root(out, "progress"), batch_id)
-    hist = deltas
-    if prev is not None:
-        hist = spark.read.schema(_HIST).parquet(batch_path(_root(out, "histogram"), prev)).unionByName(deltas)
-    hist = (hist.groupBy("app_id", "review_score").agg(F.sum("c").alias("c"))
-            .where(F.col("c") != 0))
-    write_batch(hist, _root(out, "histogram"), batch_id)
-    return spark.read.schema(_HIST).parquet(batch_path(_root(out, "histogram"), batch_id))
-
-
-def stats_from_histogram(hist: DataFrame) -> DataFrame:
-    """n, score_sum, _exact_avg (decimal mean, as the batch jobs compute it)
-    and max_score per game."""
-    exact = F.col("review_score").cast("decimal(24,9)") * F.col("c").cast("decimal(10,0)")
-    return hist.groupBy("app_id").agg(
-        F.sum("c").alias("n"),
-        F.sum(F.col("review_score") * F.col("c")).alias("score_sum"),
-        (F.sum(exact) / F.sum("c").cast("decimal(20,0)")).alias("_exact_avg"),
-        F.max("review_score").alias("max_score"))
+    base = (spark.createDataFrame([], _STATS) if prev is None else
+            spark.read.schema(_STATS).parquet(batch_path(_root(out, "stats"), prev)))
+    merged = base.join(per_game, "app_id", "full").select(
+        "app_id",
+        (F.coalesce("n", F.lit(0)) + F.coalesce("_dn", F.lit(0))).alias("n"),
+        (F.coalesce(_dec("exact_sum"), F.lit(0).cast("decimal(30,9)"))
+         + F.coalesce(_dec("_dsum"), F.lit(0).cast("decimal(30,9)"))).cast("decimal(38,9)")
+        .alias("exact_sum"),
+        F.greatest("max_score", "_added").alias("_max"),
+        (F.col("_removed").isNotNull() & F.col("max_score").isNotNull()
+         & (F.col("_removed") >= F.col("max_score"))).alias("_stale"))
+    merged = merged.where(F.col("n") > 0).persist()
+    stale = merged.where("_stale").select("app_id")
+    if stale.limit(1).count():
+        log = read_log(spark, deltas_root, _DELTAS).where(F.col("batch_id") <= batch_id)
+        exact_max = (join_group_table(log, stale, "app_id")
+                     .groupBy("app_id", "review_score").agg(F.sum("c").alias("c"))
+                     .where(F.col("c") > 0)
+                     .groupBy("app_id").agg(F.max("review_score").alias("_fixed")))
+        merged = join_group_table(merged, exact_max, "app_id", how="left").withColumn(
+            "_max", F.when(F.col("_stale"), F.col("_fixed")).otherwise(F.col("_max")))
+    write_batch(merged.select("app_id", "n", "exact_sum", F.col("_max").alias("max_score")),
+                _root(out, "stats"), batch_id)
+    merged.unpersist()
+    return spark.read.schema(_STATS).parquet(batch_path(_root(out, "stats"), batch_id))
+
+
+def _game_stats_columns(stats: DataFrame) -> DataFrame:
+    exact_avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
+    return stats.select("app_id", "n", F.col("exact_sum").cast("double").alias("score_sum"),
+                        exact_avg.cast("double").alias("avg_score"), "max_score")
 
 
 def _scored_changes(stream: DataFrame) -> DataFrame:
@@ -178,12 +217,9 @@ def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
     def apply(changes, batch_id):
         spark = changes.sparkSession
         deltas = _score_deltas(changes).persist()
-        hist = _advance_histogram(spark, out, batch_id, deltas)
+        stats = _advance_stats(spark, out, batch_id, deltas)
         touched = deltas.select("app_id").distinct()
-        stats = stats_from_histogram(hist.join(touched, "app_id"))
-        write_batch(stats.select("app_id", "n", "score_sum",
-                                 (F.col("score_sum") / F.col("n")).alias("avg_score"), "max_score"),
-                    _root(out, "updates"), batch_id)
+        write_batch(_game_stats_columns(stats.join(touched, "app_id")), _root(out, "updates"), batch_id)
         deltas.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
@@ -195,9 +231,7 @@ def game_score_stats_result(spark: SparkSession, out: str) -> DataFrame:
     if last is None:
         return spark.createDataFrame([], "app_id bigint, n bigint, score_sum double, "
                                          "avg_score double, max_score double")
-    hist = spark.read.schema(_HIST).parquet(batch_path(_root(out, "histogram"), last))
-    return stats_from_histogram(hist).select(
-        "app_id", "n", "score_sum", (F.col("score_sum") / F.col("n")).alias("avg_score"), "max_score")
+    return _game_stats_columns(spark.read.schema(_STATS).parquet(batch_path(_root(out, "stats"), last)))
 
 
 # --- windowed counts ----------------------------------------------------------------------
@@ -292,8 +326,9 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
     """Keep the published table equal to a full publish over every record seen.
 
     Per batch: new and edited scored reviews replace their earlier versions,
-    the statistics of every game they touch are refreshed from an exact score
-    histogram, labelled reviews are merged into the previous table by
+    the statistics of every game they touch are refreshed (exact decimal sums
+    and counts, maxima from the score log), labelled reviews are merged into
+    the previous table by
     review_id, the table is cut back to the ``limit`` smallest review_ids and
     written as the snapshot ``published/batch_id=<n>``. With ``report`` the
     cluster score report of the snapshot is written to ``report``.
@@ -304,9 +339,10 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
         spark = changes.sparkSession
         changes = changes.persist()
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
-        hist = _advance_histogram(spark, out, batch_id, _score_deltas(changes))
-        stats = stats_from_histogram(hist).select(
-            "app_id", round_half_away("_exact_avg").alias("app_avg_score"),
+        exact = _advance_stats(spark, out, batch_id, _score_deltas(changes))
+        avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
+        stats = exact.select(
+            "app_id", F.round(avg, 3).cast("double").alias("app_avg_score"),
             round_half_away("max_score").alias("app_max_score"),
             F.col("n").alias("total_reviews"))
         winners = (changes.where(F.col("kind") == "new")
