@@ -148,8 +148,9 @@ def _dec(c, precision=30):
         f"decimal({precision},9)")
 
 
-def _advance_stats(spark, out, batch_id, deltas):
-    """Per-game n, exact score sum and max after this batch.
+def _advance_stats(spark, out, batch_id, deltas, prev):
+    """Per-game n, exact score sum and max after this batch (``prev`` is the
+    last committed batch, or None).
 
     Count and sum are additive, so the previous snapshot (one row per game)
     plus this batch's deltas gives them. A maximum can only fall when a score
@@ -166,7 +167,6 @@ def _advance_stats(spark, out, batch_id, deltas):
         F.sum(_dec("review_score", 24) * F.col("c").cast("decimal(10,0)")).alias("_dsum"),
         F.max(F.when(F.col("c") > 0, F.col("review_score"))).alias("_added"),
         F.max(F.when(F.col("c") < 0, F.col("review_score"))).alias("_removed"))
-    prev = latest_committed(spark, _root(out, "progress"), batch_id)
     base = (spark.createDataFrame([], _STATS) if prev is None else
             spark.read.schema(_STATS).parquet(batch_path(_root(out, "stats"), prev)))
     merged = base.join(per_game, "app_id", "full").select(
@@ -217,7 +217,8 @@ def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
     def apply(changes, batch_id):
         spark = changes.sparkSession
         deltas = _score_deltas(changes).persist()
-        stats = _advance_stats(spark, out, batch_id, deltas)
+        prev = latest_committed(spark, _root(out, "progress"), batch_id)
+        stats = _advance_stats(spark, out, batch_id, deltas, prev)
         touched = deltas.select("app_id").distinct()
         write_batch(_game_stats_columns(stats.join(touched, "app_id")), _root(out, "updates"), batch_id)
         deltas.unpersist()
@@ -339,7 +340,7 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
         spark = changes.sparkSession
         changes = changes.persist()
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
-        exact = _advance_stats(spark, out, batch_id, _score_deltas(changes))
+        exact = _advance_stats(spark, out, batch_id, _score_deltas(changes), prev)
         avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
         stats = exact.select(
             "app_id", F.round(avg, 3).cast("double").alias("app_avg_score"),
