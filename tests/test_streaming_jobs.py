@@ -56,3 +56,16 @@ def test_windowed_counts_drop_late_rows(spark):
     assert got == {(7, 10): 1, (7, 20): 1, (7, 14): 1}
     late = spark.read.parquet(f"{root}/out/late").collect()
     assert [r["source_row"] for r in late] == [3]
+
+
+def test_ingest_lands_each_row_once_and_quarantines(spark):
+    batches = [[_r(1, 1, 100, 7, 10.0), _r(None, 2, 100, 7, 10.0), _r(3, 3, 100, 7, None)],
+               [_r(3, 3, 100, 7, None), _r(4, 4, 100, 7, 5.0), _r(4, 4, 100, 7, 5.0)]]  # copies
+    stream, root = _stream(spark, batches)
+    jobs.run_ingest(stream, f"{root}/out", f"{root}/ckpt")
+    got = sorted((r["source_row"], r["status"]) for r in jobs.ingest_result(spark, f"{root}/out").collect())
+    assert got == [(1, "valid"), (2, "null_review_id"), (3, "missing_playtime"), (4, "valid")]
+    reasons = {r["reason"] for r in spark.read.parquet(f"{root}/out/quarantine").collect()}
+    assert reasons == {"null_review_id", "missing_playtime"}
+    removed = sum(r["copies_removed"] for r in spark.read.parquet(f"{root}/out/state").collect())
+    assert removed == 2
