@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Bytes of text handled at once; keeps temporary arrays small whatever the batch.
 BLOCK_BYTES = 2 << 20
@@ -42,3 +45,14 @@ def sums_by_row(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``starts``; empty rows give 0."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.float64)))
     return total[starts[1:]] - total[starts[:-1]]
+
+
+@F.arrow_udf(T.BinaryType())
+def pack(texts: pa.Array) -> pa.Array:
+    """Texts as compressed UTF-8 (null: empty), for jobs that keep and move them."""
+    packer = zstandard.ZstdCompressor(level=1)
+    return pa.array([packer.compress(text) for text in as_bytes(texts).to_pylist()], pa.binary())
+
+
+def unpack(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
