@@ -152,14 +152,14 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
             .select("page_id", "url", "html", "digest", "revisit", F.when(F.col("revisit"), F.col("first")).alias("refers_to")))
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, dictionary: bytes | None = None) -> DataFrame:
     """Write every page as a record to archives in ``folder``, a place that all executors share.
 
     Takes the columns of ``mark_revisits`` and returns ``archive`` (file name)
     and ``records``. A task that is run again writes new files; only those of
-    the returned table count. Null payloads are empty.
+    the returned table count. ``dictionary`` goes to the head of every archive.
     """
-    dictionary, date = train_dictionary(pages), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -215,7 +215,9 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame | None =
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
     if archives is not None:
-        files = files.withColumn("archive", F.element_at(F.split("path", "/"), -1)).join(archives, "archive", "left_semi")
+        # Spark's driver lists the files of the folder in any case, so their names can go to every task.
+        files = (files.withColumn("archive", F.element_at(F.split("path", "/"), -1))
+                 .join(F.broadcast(archives.select("archive")), "archive", "left_semi"))
     return files.select("content").mapInArrow(
         read, "record_id string, record_type string, url string, refers_to string, payload_bytes long, "
               "payload_digest string, payload binary")
@@ -228,7 +230,8 @@ def _page_number(record_id: str) -> Column:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then list the records read back from the archives."""
     folder = scratch_path(spark, "warc")
-    written = write_archives(mark_revisits(read_table(spark, data_dir, "pages")), folder)
+    pages = read_table(spark, data_dir, "pages")
+    written = write_archives(mark_revisits(pages), folder, train_dictionary(pages))
     return read_archives(spark, folder, written).select(
         _page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         _page_number("refers_to").alias("refers_to"))
