@@ -15,9 +15,10 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playscope.llm.sampling import stratified_sample
 from playscope.session import scratch_path
 from playscope.sources.tables import read_table
 
@@ -124,8 +125,9 @@ def read_records(archive: bytes) -> Iterator[dict]:
 
 def train_dictionary(pages: DataFrame) -> bytes | None:
     """A compression dictionary from a bounded sample of pages; None if they are too few for one."""
-    sample = (pages.where("html is not null").select("page_id", F.substring("html", 1, DICTIONARY_CHARS).alias("html"))
-              .orderBy(F.xxhash64("page_id"), "html").limit(DICTIONARY_PAGES).collect())
+    heads = pages.where("html is not null").select(
+        "page_id", F.substring("html", 1, DICTIONARY_CHARS).alias("html"), F.lit("page").alias("kind"))
+    sample = stratified_sample(heads, "kind", "page_id", DICTIONARY_PAGES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [row["html"].encode() for row in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -136,8 +138,8 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """``page_id, url, html, digest, revisit, refers_to`` for every page.
 
     Of pages with equal payloads of ``SHORTEST_REVISIT`` bytes or more, the one
-    with the smallest id is stored, and one row of it if it comes repeatedly;
-    the others refer to it. Ids and digests are compared without the pages.
+    with the smallest id is stored and the others refer to it; rows that share
+    that id are all stored. Ids and digests are compared without the pages.
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
@@ -145,9 +147,8 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
               .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     others = (keyed.select("page_id", "digest").distinct().join(shared, "digest")
               .select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "first"))
-    copy = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("page_id"))
     joined = keyed.join(others, keyed["page_id"].eqNullSafe(others["_id"]) & (keyed["digest"] == others["_digest"]), "left")
-    revisit = F.col("_digest").isNotNull() & (~F.col("page_id").eqNullSafe(F.col("first")) | (copy > 1))
+    revisit = F.col("_digest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     return (joined.withColumn("revisit", revisit)
             .select("page_id", "url", "html", "digest", "revisit", F.when(F.col("revisit"), F.col("first")).alias("refers_to")))
 
