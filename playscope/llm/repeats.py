@@ -17,13 +17,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playscope.llm.suffixes import permuted_common_prefixes, suffix_array
-from playscope.llm.text import as_bytes, byte_blocks
+from playscope.llm.text import byte_blocks, pack, unpack
 from playscope.session import checkpoint_dir
 from playscope.sources.tables import read_table
 
@@ -36,17 +35,6 @@ ARRAY_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-@F.arrow_udf(T.BinaryType())
-def _pack(texts: pa.Array) -> pa.Array:
-    """Texts travel compressed: they are moved twice, to cut segments from and to remove bytes."""
-    packer = zstandard.ZstdCompressor(level=1)
-    return pa.array([packer.compress(text) for text in as_bytes(texts).to_pylist()], pa.binary())
-
-
-def _unpack(packed: bytes) -> bytes:
-    return zstandard.ZstdDecompressor().decompress(packed)
-
-
 def _smallest(values: np.ndarray) -> np.ndarray:
     """The smallest of every ``_WINDOW`` neighbours: running minima from both ends of blocks of that size."""
     n = len(values)
@@ -80,11 +68,16 @@ def _holds_twins(keys: np.ndarray, grams: np.ndarray, begin: np.ndarray, end: np
     return twins[np.maximum(last, first)] > twins[first]
 
 
+def _slices(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that few texts are unpacked at once."""
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments ``key, digest, row, start, strings, twins`` of rows ``row, packed``."""
-    for batch in batches:
+    for batch in chain.from_iterable(_slices(batch) for batch in batches):
         rows = batch.column(0).to_numpy()
-        texts = pa.array([_unpack(text) for text in batch.column(1).to_pylist()], pa.large_binary())
+        texts = pa.array([unpack(text) for text in batch.column(1).to_pylist()], pa.large_binary())
         for first, data, starts in byte_blocks(texts):
             keys, grams = string_keys(data)
             inside = np.zeros(len(keys) + 1, bool)
@@ -171,7 +164,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _segment_texts(packed: pa.Array, starts: pa.Array, strings: pa.Array) -> pa.Array:
     out = []
     for text, begin, count in zip(packed.to_pylist(), starts.to_pylist(), strings.to_pylist()):
-        text = _unpack(text)
+        text = unpack(text)
         out.append([text[i:i + n + LENGTH - 1] for i, n in zip(begin, count)])
     return pa.array(out, pa.list_(pa.binary()))
 
@@ -181,7 +174,7 @@ def _segment_texts(packed: pa.Array, starts: pa.Array, strings: pa.Array) -> pa.
 def _remove(packed: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
     out = []
     for text, begin, end in zip(packed.to_pylist(), begins.to_pylist(), ends.to_pylist()):
-        text, n_spans, n_bytes = _unpack(text), 0, 0
+        text, n_spans, n_bytes = unpack(text), 0, 0
         n_bytes = len(text)
         if begin:
             change = np.zeros(n_bytes + 1, np.int64)
@@ -207,7 +200,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     its text. Other columns aren't read.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _pack("text").alias("packed")).checkpoint()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", pack("text").alias("packed")).checkpoint()
     segments = rows.select("row", "packed").mapInArrow(_cut, _SEGMENT)
     met = segments.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key")))
     met = met.where((F.col("met") > 1) | F.col("twins")).drop("met", "twins").checkpoint()
@@ -224,7 +217,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     begins = F.filter("spans", lambda _, k: k % 2 == 0)
     ends = F.filter("spans", lambda _, k: k % 2 == 1)
-    return (rows.join(removed, "row", "left")
+    # Joined with the same columns as above, so that the texts are dealt out by row only once.
+    return (rows.select("row", "doc_id").join(removed, "row", "left").join(rows.select("row", "packed"), "row")
             .select("doc_id", _remove("packed", begins, ends).alias("r")).select("doc_id", "r.*"))
 
 
