@@ -21,9 +21,9 @@ from playscope.session import checkpoint_dir
 from playscope.sources.tables import read_table
 
 #: Smallest, usual and largest size of a chunk in bytes (the usual one is a power of two).
-SMALLEST, USUAL, LARGEST = 24, 64, 512
+SMALLEST, USUAL, LARGEST = 16, 32, 512
 #: Repeated chunks go only in runs of at least this many bytes, so that common phrases stay.
-SHORTEST_RUN = 120
+SHORTEST_RUN = 100
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 

@@ -66,8 +66,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
                 temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
     """``docs`` mixed to the weights and shuffled: every column, and ``copy`` numbered from 0.
 
-    A null source is a source of its own. Sources without any text keep each
-    document once. Repeated rows are drawn alike. A rate above
+    A null source is a source of its own. Documents of sources without
+    any text are drawn with a mean of one. Repeated rows are drawn alike. A rate above
     ``LONGEST_SERIES`` adds the excess as whole repeats, the fraction by chance.
     """
     checkpoint_dir(docs.sparkSession)
