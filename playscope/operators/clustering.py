@@ -83,6 +83,11 @@ def cluster_moments(points: DataFrame, label_col: str, features: str, dim: int,
                    for r in rows), key=lambda t: t[0])
 
 
+def _difference(total: Column, part: Column) -> Column:
+    """``total - part``, or 0 where only rounding is left of it."""
+    return F.when(total - part > F.lit(1e-12) * total, total - part).otherwise(F.lit(0.0))
+
+
 def silhouettes(points: DataFrame, label_col: str, features: str, dim: int,
                 weight_col: str | None = None) -> DataFrame:
     """Add ``silhouette`` per point, with squared Euclidean distances.
@@ -101,7 +106,7 @@ def silhouettes(points: DataFrame, label_col: str, features: str, dim: int,
     label = F.col(label_col)
     step = points.withColumn("_x2", squared_norm(features, dim))
     step = step.select("*", *[
-        (F.lit(float(n)) * F.col("_x2") + F.lit(float(q)) - F.lit(2.0) * _dot(features, s1))
+        _difference(F.lit(float(n)) * F.col("_x2") + F.lit(float(q)), F.lit(2.0) * _dot(features, s1))
         .alias(f"_sum{i}") for i, (_, n, s1, q) in enumerate(moments)])
     own_sum, own_n, other = F.lit(None).cast("double"), F.lit(None).cast("bigint"), []
     for i, (cid, n, _, _) in enumerate(moments):
@@ -115,7 +120,7 @@ def silhouettes(points: DataFrame, label_col: str, features: str, dim: int,
                                         F.col("_own_sum") / (F.col("_own_n") - 1).cast("double")))
     a, b = F.col("_a"), F.col("_b")
     s = (F.when(F.col("_own_n") <= 1, F.lit(0.0))
-         .when((a == 0) & (b == 0), F.lit(0.0))
+         .when(F.greatest(a, b) == 0, F.lit(0.0))
          .otherwise((b - a) / F.greatest(a, b)))
     drop = ["_x2", "_own_sum", "_own_n", "_b", "_a"] + [f"_sum{i}" for i in range(len(moments))]
     return step.withColumn("silhouette", s).drop(*drop)

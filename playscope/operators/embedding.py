@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from playscope.operators.joins import join_group_table
 
-# Vocabulary rows that may be broadcast to every executor for the lookup.
-VOCABULARY_BROADCAST_ROWS = 1_000_000
-
 
 def vector_dimension(vectors: DataFrame, vector_col: str = "vector") -> int:
     """The common length of all vectors; raises if any is null or lengths differ."""
@@ -32,14 +29,13 @@ def vector_dimension(vectors: DataFrame, vector_col: str = "vector") -> int:
 
 def mean_embeddings(rows: DataFrame, keys: Sequence[str], tokens_col: str,
                     vectors: DataFrame, dim: int,
-                    max_broadcast_rows: int = VOCABULARY_BROADCAST_ROWS,
                     copies_as: str | None = None) -> DataFrame:
     """Element-wise mean of the vectors of each row's known tokens.
 
     Returns ``keys`` plus n_tokens, n_known and features (array<double>).
     Every occurrence counts; unknown tokens are ignored; no known token gives
     zeros. Tokens are exploded next to their row, looked up in the
-    vocabulary (broadcast when its size allows), and summed per dimension in
+    vocabulary (broadcast if it is small), and summed per dimension in
     one aggregate whose map side already collapses each row's tokens, so the
     shuffle carries one partial sum per row.
 
@@ -50,8 +46,7 @@ def mean_embeddings(rows: DataFrame, keys: Sequence[str], tokens_col: str,
     """
     occurrences = rows.select(*keys, F.posexplode_outer(tokens_col).alias("_at", "word"))
     vocab = vectors.select("word", F.col("vector").alias("_vec"))
-    looked_up = join_group_table(occurrences, vocab, "word", how="left",
-                                 max_broadcast_rows=max_broadcast_rows)
+    looked_up = join_group_table(occurrences, vocab, "word", how="left")
     sums = [F.sum(F.col("_vec")[i].cast("double")).alias(f"_s{i}") for i in range(dim)]
     first = F.col("_at").isNull() | (F.col("_at") == 0)
     agg = looked_up.groupBy(*keys).agg(

@@ -4,36 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is shipped to every executor. Per-group
-# statistics hold a handful of numbers per row, so this stays in the tens of
-# megabytes; larger sides are joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def join_group_table(rows: DataFrame, groups: DataFrame, on: str | Sequence[str],
-                     how: str = "inner", max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                     null_safe: bool = False) -> DataFrame:
-    """Join detail ``rows`` to a per-group table whose size is checked first.
+                     how: str = "inner", null_safe: bool = False) -> DataFrame:
+    """Join detail ``rows`` to a per-group table.
 
-    The group table is persisted and counted. When it has at most
-    ``max_broadcast_rows`` rows it is broadcast, so the detail rows are not
-    shuffled at all and a game holding a third of all reviews costs nothing
-    extra. Otherwise both sides shuffle on the key and adaptive execution
-    splits skewed partitions.
+    Adaptive execution measures the group table in bytes while the query runs:
+    it broadcasts a small one and splits skewed partitions of a large one.
 
     With ``null_safe`` a null key matches a null key, as grouping does.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
-    small = groups.count() <= max_broadcast_rows
-    side = F.broadcast(groups) if small else groups
     if not null_safe:
-        return rows.join(side, keys, how)
-    renamed = side.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
+        return rows.join(groups, keys, how)
+    renamed = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
                           *[c for c in groups.columns if c not in keys])
     cond = None
     for k in keys:

@@ -24,6 +24,8 @@ from playscope.sources.sinks import write_csv
 
 N_CLUSTERS = 2
 SEED = 1
+#: Bisections stop when their centres stand still; this many rounds let them get there.
+MAX_ITERATIONS = 100
 
 
 def is_clusterable(language: str = "english"):
@@ -128,10 +130,13 @@ def fit_clusters(points: DataFrame, k: int = N_CLUSTERS, seed: int = SEED,
                          *([weight_col] if weight_col else []))
     data = data.withColumn(weight_col, F.col(weight_col).cast("double")) if weight_col else data
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    algo = BisectingKMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="_cluster")
+    algo = BisectingKMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol="_vec", predictionCol="_cluster")
     if weight_col:
         algo = algo.setWeightCol(weight_col)
-    return algo.fit(data)
+    try:
+        return algo.fit(data)
+    finally:
+        data.unpersist()
 
 
 def assign(model, points: DataFrame) -> DataFrame:
@@ -190,7 +195,6 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = tables.word_vectors(spark, data_dir)
     points = labelled_points(tables.game_reviews(spark, data_dir),
                              tables.cluster_assignments(spark, data_dir), vectors)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     return silhouette_table(points, vector_dimension(vectors))
 
 
@@ -198,14 +202,14 @@ def assign_nearest_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = tables.word_vectors(spark, data_dir)
     points = labelled_points(tables.game_reviews(spark, data_dir),
                              tables.cluster_assignments(spark, data_dir), vectors,
-                             keep_unlabelled=True).persist(StorageLevel.MEMORY_AND_DISK)
+                             keep_unlabelled=True)
     return nearest_label_centres(points, vector_dimension(vectors))
 
 
 def _clustered_points(spark, data_dir):
     reviews = tables.game_reviews(spark, data_dir)
     points = embed(clusterable_rows(reviews), tables.word_vectors(spark, data_dir))
-    return reviews, points.persist(StorageLevel.MEMORY_AND_DISK)
+    return reviews, points
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +244,11 @@ def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: st
     sil = silhouette_table(clustered.withColumnRenamed("cluster_id", "label"),
                            vector_dimension(vectors), weight_col="copies")
     overall = sil.where(F.col("cluster_id").isNull()).first()
-    return {"output": out_path, "clustered_rows": clustered.agg(F.sum("copies")).first()[0],
-            "silhouette": None if overall is None else overall["silhouette"]}
+    report = {"output": out_path, "clustered_rows": clustered.agg(F.sum("copies")).first()[0],
+              "silhouette": None if overall is None else overall["silhouette"]}
+    clustered.unpersist()
+    points.unpersist()
+    return report
 
 
 def fixed_centres(reviews: DataFrame, assignments: DataFrame, vectors: DataFrame):

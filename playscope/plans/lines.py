@@ -3,7 +3,6 @@ scoring and reviewer relevancy."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,6 @@ def score_records(records: DataFrame) -> DataFrame:
     scored = records.select(
         "review_id", "app_id", "review",
         review_score("recommended", "author_playtime_forever", "votes_helpful").alias("review_score"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     stats = scored.groupBy("app_id").agg(exact_mean("review_score").alias("app_avg_score"),
                                          F.max("review_score").alias("app_max_score"),
                                          F.count(F.lit(1)).alias("total_reviews"))
@@ -90,9 +88,9 @@ def scored_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scored_text(scored: DataFrame) -> DataFrame:
-    """Headerless tab-separated lines, scores with three decimals."""
+    """Headerless tab-separated lines, scores with three decimals; line breaks in texts become spaces."""
     formatted = scored.select(
-        "review_id", "review_text", "app_id",
+        "review_id", F.regexp_replace("review_text", "\r\n|[\r\n]", " ").alias("review_text"), "app_id",
         *[format_decimal(c).alias(c) for c in ("review_score", "app_avg_score", "app_max_score")],
         "total_reviews")
     return formatted.select(text_line(SCORED_COLUMNS).alias("value"))

@@ -45,6 +45,7 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     (named.sortWithinPartitions(F.col("``"))
      .write
      .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8")
      .csv(path))
 

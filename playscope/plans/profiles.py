@@ -8,7 +8,6 @@ a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +52,6 @@ def with_profile_features(records: DataFrame, key: str = "app_name") -> DataFram
     The records feed both the per-game bounds and the join, so they are
     persisted once instead of being recomputed for each.
     """
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     joined = join_group_table(records, game_bounds(records, key), key)
     owned_bin = ratio_bin(F.col("owned_ratio"))
     reviews_bin = ratio_bin(F.col("reviews_ratio"))
@@ -75,7 +73,6 @@ def with_relevancy(features: DataFrame) -> DataFrame:
     """Add relevancy and profile_relevancy (mean relevancy of the profile, across games)."""
     rel = features.withColumn("relevancy", relevancy_score(
         "time_norm", "weighted_vote_score", "comment_ratio", "playtime_norm"))
-    rel = rel.persist(StorageLevel.MEMORY_AND_DISK)
     means = rel.groupBy("profile").agg(F.avg("relevancy").alias("profile_relevancy"))
     return join_group_table(rel, means, "profile")
 

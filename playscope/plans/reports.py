@@ -8,7 +8,6 @@ back, as a serving system would.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows, persisted: reports read them several times and
     their number is bounded by the publish cap."""
     rows = publish(tables.game_reviews(spark, data_dir), tables.cluster_assignments(spark, data_dir))
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return rows
 
 
 def most_published_game(published: DataFrame):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +48,6 @@ def attach_stats(scored: DataFrame, key: str = "app_id") -> DataFrame:
     The scored rows are persisted because they feed both the aggregate and
     the join.
     """
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     stats = scored.groupBy(key).agg(
         exact_mean("review_score").alias("app_avg_score"),
         F.max("review_score").alias("app_max_score"),

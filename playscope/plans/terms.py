@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +40,6 @@ def game_top_terms_report(records: DataFrame, n_games: int = 10, size: int = 20)
 
 def game_significant_terms_report(records: DataFrame, n_games: int = 10,
                                   size: int = 10) -> DataFrame:
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     games = bucket_sizes_ranked(records, "app_id", n_games, size_col="rows")
     all_terms = explode_terms(records, ["app_id"], "review")
     ranked = significant_terms(all_terms, "app_id", games.select("app_id", "rows"),

@@ -17,6 +17,7 @@ from playscope.schemas import FLAG_COLUMNS, FLAT_FIELDS, PREPARED_HEADER, flat_n
 
 ARITY = len(PREPARED_HEADER)
 _INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 # --- readers -------------------------------------------------------------------
@@ -81,7 +82,7 @@ def typed_field(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
     if isinstance(dtype, T.DoubleType):
-        return F.when(F.trim(field) != "", field.try_cast("double"))
+        return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(field)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -107,7 +108,7 @@ def records_by_header(lines: DataFrame) -> DataFrame:
     cols = []
     for i, name in enumerate(PREPARED_HEADER):
         flat = flat_name(name)
-        cols.append(typed_field(F.col("_text")[i], types[flat]).cast(types[flat]).alias(flat))
+        cols.append(typed_field(F.get("_text", F.lit(i)), types[flat]).cast(types[flat]).alias(flat))
     return data.select("file_name", "line_no", *cols)
 
 
@@ -117,7 +118,7 @@ def records_by_position(lines: DataFrame, positions: dict[str, tuple[int, T.Data
     need = max(off for off, _ in positions.values()) + 1
     fields = split_fields(strip_trailing_cr("line"))
     rows = lines.withColumn("fields", fields).where(F.size("fields") >= need)
-    return rows.select(*[typed_field(F.col("fields")[off], t).cast(t).alias(name)
+    return rows.select(*[typed_field(F.get("fields", F.lit(off)), t).cast(t).alias(name)
                          for name, (off, t) in positions.items()])
 
 
@@ -132,12 +133,12 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     index = {flat_name(n): i for i, n in enumerate(PREPARED_HEADER)}
     bad_flag = None
     for flag in FLAG_COLUMNS:
-        f = F.col("fields")[index[flag]]
+        f = F.get("fields", F.lit(index[flag]))
         cond = ~f.isin("True", "False")
         bad_flag = cond if bad_flag is None else bad_flag | cond
     missing = None
     for name in NUMERIC_FIELDS:
-        cond = F.col("fields")[index[name]] == ""
+        cond = F.get("fields", F.lit(index[name])) == ""
         missing = cond if missing is None else missing | cond
     reason = (F.when(F.col("kind") != "data", F.col("kind"))
               .when(bad_flag, "bad_flag")

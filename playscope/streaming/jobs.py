@@ -49,6 +49,27 @@ def _previous_state(spark, out, batch_id, schema):
     return prev, row
 
 
+def _greatest(*values):
+    """The greatest value that isn't None, or None: an empty batch leaves a mark as it was."""
+    return max((v for v in values if v is not None), default=None)
+
+
+def _unseen(batch: DataFrame, prev, landed: list[DataFrame]) -> DataFrame:
+    """One row for each source row that no earlier batch brought.
+
+    Rows above the greatest source row so far are new. The few at or below it
+    are looked up in what has landed, so a record that comes late is kept.
+    """
+    rows = batch.dropDuplicates(["source_row"])
+    mark = prev and prev["max_source_row"]
+    if mark is None:
+        return rows
+    behind = F.col("source_row") <= mark
+    for log in landed:
+        rows = rows.join(log.where(behind).select("source_row"), "source_row", "left_anti").select(*batch.columns)
+    return rows
+
+
 # --- ingest -----------------------------------------------------------------------------
 
 _INGEST_STATE = T.StructType([T.StructField("max_source_row", T.LongType()),
@@ -67,16 +88,15 @@ def run_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | Non
     def land(batch, batch_id):
         spark = batch.sparkSession
         _, prev = _previous_state(spark, out, batch_id, _INGEST_STATE)
-        rows = batch if prev is None else batch.where(F.col("source_row") > prev["max_source_row"])
-        rows = rows.dropDuplicates(["source_row"]).withColumn("status", _status())
+        landed = [read_log(spark, _root(out, name), REVIEW_SCHEMA, before=batch_id) for name in ("valid", "quarantine")]
+        rows = _unseen(batch, prev, landed).withColumn("status", _status())
         rows = rows.persist()
         write_batch(rows.where(F.col("status") == "valid").drop("status"), _root(out, "valid"), batch_id)
         write_batch(rows.where(F.col("status") != "valid").withColumnRenamed("status", "reason"),
                     _root(out, "quarantine"), batch_id)
         stats = batch.agg(F.max("source_row").alias("m"), F.count(F.lit(1)).alias("n")).first()
         kept = rows.count()
-        top = stats["m"] if prev is None or prev["max_source_row"] is None else max(
-            stats["m"], prev["max_source_row"])
+        top = _greatest(stats["m"], prev and prev["max_source_row"])
         write_batch(spark.createDataFrame([(top, stats["n"] - kept)], _INGEST_STATE),
                     _root(out, "state"), batch_id)
         rows.unpersist()
@@ -239,6 +259,7 @@ def game_score_stats_result(spark: SparkSession, out: str) -> DataFrame:
 
 _WINDOW_STATE = T.StructType([T.StructField("max_source_row", T.LongType()),
                               T.StructField("max_time", T.LongType())])
+_SEEN = T.StructType([T.StructField("source_row", T.LongType())])
 _COUNTS = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("day", T.DateType()),
                         T.StructField("n", T.LongType())])
 
@@ -258,9 +279,7 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
         spark = batch.sparkSession
         _, prev = _previous_state(spark, out, batch_id, _WINDOW_STATE)
         rows = batch.select("source_row", "app_id", "timestamp_updated")
-        if prev is not None:
-            rows = rows.where(F.col("source_row") > prev["max_source_row"])
-        rows = rows.dropDuplicates(["source_row"])
+        rows = _unseen(rows, prev, [read_log(spark, _root(out, "seen"), _SEEN, before=batch_id)])
         seen = None if prev is None else prev["max_time"]
         ranked = running_max_before(rows, "source_row", "timestamp_updated", "_before")
         before = F.greatest(F.col("_before"), F.lit(seen).cast("bigint"))
@@ -273,11 +292,12 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
             "source_row", "app_id", "timestamp_updated", before.alias("greatest_before")),
             _root(out, "late"), batch_id)
         top = batch.agg(F.max("source_row").alias("r"), F.max("timestamp_updated").alias("t")).first()
-        max_row = top["r"] if prev is None else max(top["r"], prev["max_source_row"])
-        max_time = top["t"] if seen is None else max(top["t"], seen)
+        write_batch(flagged.select("source_row"), _root(out, "seen"), batch_id)
+        max_row = _greatest(top["r"], prev and prev["max_source_row"])
+        max_time = _greatest(top["t"], seen)
         write_batch(spark.createDataFrame([(max_row, max_time)], _WINDOW_STATE), _root(out, "state"), batch_id)
         # Days ending at or before the horizon can no longer receive records.
-        horizon_day = (max_time - lateness) // 86400
+        horizon_day = None if max_time is None else (max_time - lateness) // 86400
         old_horizon = None if seen is None else (seen - lateness) // 86400
         closed = read_log(spark, _root(out, "counts"), _COUNTS)
         closed = closed.where(F.col("batch_id") <= batch_id).withColumn(

@@ -92,3 +92,9 @@ def test_weighted_silhouette_equals_repeated_points(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1])
+
+
+def test_identical_points_in_two_clusters_have_no_silhouette(spark):
+    for vector in ([0.1, 0.2, 0.3], [1.7, -2.9, 0.3], [1e3, 1e-3, 7.7]):
+        points = spark.createDataFrame([(k, vector) for k in (0, 0, 0, 1, 1)], "label int, features array<double>")
+        assert {r.silhouette for r in silhouettes(points, "label", "features", 3).collect()} == {0.0}

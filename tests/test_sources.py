@@ -6,9 +6,11 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playscope.sources.delimited import records_by_position, scan_csv, scan_tsv
+from playscope.plans.prepare import prepare, write_prepared
+from playscope.sources.delimited import records_by_position, scan_csv, scan_tsv, typed_field
 from playscope.sources.sinks import write_csv, write_keyed_table, write_text_lines
 from playscope.sources.vectors import scan_word_vectors
+from tests.builders import review, reviews_df
 
 
 def _tmp():
@@ -68,3 +70,18 @@ def test_csv_sample_suffix_and_keyed_table(spark):
     write_keyed_table(df, os.path.join(root, "k"), "review_id", [F.col("score").desc()])
     rows = sorted(tuple(r) for r in spark.read.parquet(os.path.join(root, "k")).collect())
     assert rows == [(1, 7.0), (2, 1.0)]
+
+
+def test_only_decimal_forms_become_numbers(spark):
+    texts = ["NaN", "Infinity", "5d", "1.5f", "0x1p3", "", " ", "300.0", "-1", ".5", "2e3", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in rows.select("i", typed_field(F.col("t"), T.DoubleType()).alias("v")).orderBy("i").collect()]
+    assert got == [None] * 7 + [300.0, -1.0, 0.5, 2000.0, None]
+
+
+def test_prepared_files_keep_outer_spaces(spark, tmp_path):
+    text = '  "quoted", spaced  '
+    write_prepared(prepare(reviews_df(spark, [review(review_id=1, review=text, app_name=" Alpha ")])), str(tmp_path / "out"))
+    back = (spark.read.option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
+            .csv(str(tmp_path / "out")).first())
+    assert (back["review"], back["app_name"]) == (text, " Alpha ")

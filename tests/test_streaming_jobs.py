@@ -69,3 +69,12 @@ def test_ingest_lands_each_row_once_and_quarantines(spark):
     assert reasons == {"null_review_id", "missing_playtime"}
     removed = sum(r["copies_removed"] for r in spark.read.parquet(f"{root}/out/state").collect())
     assert removed == 2
+
+
+def test_streams_survive_empty_files_and_late_records(spark):
+    stream, root = _stream(spark, [
+        [], [_r(1, 5, 10, 7, 1.0), _r(2, 9, 20, 7, 1.0)], [], [_r(2, 9, 20, 7, 1.0), _r(3, 7, 15, 7, 1.0)], []])
+    jobs.run_ingest(stream, f"{root}/ingest", f"{root}/c1")
+    assert sorted(r.source_row for r in jobs.ingest_result(spark, f"{root}/ingest").collect()) == [5, 7, 9]
+    jobs.run_windowed_counts(stream, f"{root}/counts", f"{root}/c2")
+    assert sum(r.n for r in jobs.windowed_counts_result(spark, f"{root}/counts").collect()) == 3
