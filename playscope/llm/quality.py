@@ -104,16 +104,19 @@ def fourier_features(statistics: np.ndarray, frequencies: np.ndarray, phases: np
     return np.concatenate([waves, np.ones((len(waves), 1))], 1)
 
 
-def isotonic(scores: np.ndarray, labels: np.ndarray, smooth: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, smooth: float = 0.25
+             ) -> tuple[np.ndarray, np.ndarray]:
     """Never-falling chances of label 1 by score: neighbours out of order are pooled to their mean.
 
-    ``smooth`` pseudo-rows at the base rate keep pools of few rows off 0 and 1.
+    A row counts by its share of the mean weight. ``smooth`` pseudo-rows at the
+    base rate keep pools of few rows off 0 and 1.
     """
     order = np.argsort(scores, kind="stable")
-    base = labels.mean()
-    pools: list[list[float]] = []  # sum of labels, rows, sum of scores
-    for score, label in zip(scores[order], labels[order]):
-        pools.append([float(label), 1.0, float(score)])
+    weights = weights / weights.mean()
+    base = (labels * weights).mean()
+    pools: list[list[float]] = []  # sums of labels, weights and scores
+    for score, label, weight in zip(scores[order], labels[order], weights[order]):
+        pools.append([float(label * weight), float(weight), float(score * weight)])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
@@ -168,10 +171,9 @@ def fit_quality(labelled: DataFrame) -> QualityModel | None:
     if held["label"].nunique() < 2:
         model.scores, model.chances = np.array([0.0, 1.0]), np.array([0.0, 1.0])
         return model
-    # Rows stand for as many as their label's share, so that chances are those of the corpus.
-    repeats = np.round(4 * held["label"].map(weight)).astype(int)
-    held = held.loc[held.index.repeat(repeats)]
-    model.scores, model.chances = isotonic(held["score"].to_numpy(), held["label"].to_numpy(float))
+    # Rows weigh as many as they stand for, so that chances are those of the corpus.
+    model.scores, model.chances = isotonic(held["score"].to_numpy(), held["label"].to_numpy(float),
+                                           held["label"].map(weight).to_numpy(float))
     return model
 
 

@@ -46,10 +46,17 @@ def test_quality_without_labels_accepts_all(docs):
 def test_isotonic_steps_never_fall():
     rng = np.random.default_rng(1)
     scores = rng.normal(size=400)
-    at, chances = isotonic(scores, (rng.random(400) < 1 / (1 + np.exp(-2 * scores))).astype(float))
+    labels = (rng.random(400) < 1 / (1 + np.exp(-2 * scores))).astype(float)
+    at, chances = isotonic(scores, labels, np.ones(400))
     assert np.all(np.diff(at) > 0) and np.all(np.diff(chances) >= 0) and 0 < chances[0] < chances[-1] < 1
 
 
+def test_isotonic_chances_follow_weights_of_any_size():
+    scores, labels = np.zeros(4), np.array([1.0, 0, 0, 0])
+    for scale in (1, 1e9):
+        assert isotonic(scores, labels, scale * np.array([3.0, 1, 1, 1]))[1] == pytest.approx([0.5])
+
+
 def test_mix_reaches_the_weights(docs):
     rows = [(i, "x" * 50, "big" if i % 4 else "small") for i in range(8000)] + [(9000, None, None), (9001, "", "empty")]
     mixed = mix_sources(docs(rows), {"big": 1, "small": 1})
