@@ -30,6 +30,8 @@ EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
 #: Bytes of document text compared at once.
 TEXT_BYTES = 1 << 20
+#: Pairs of places with a common q-gram that are counted at once.
+MATCHES = 1 << 20
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -110,13 +112,13 @@ def _align(patterns: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> np.n
     return cost.min(1)
 
 
-def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex) -> np.ndarray:
+def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex, matches: int = MATCHES) -> np.ndarray:
     """Rows ``(text, passage, edits)`` for the texts between ``starts`` of ``data`` that hold a passage."""
     none = np.zeros((0, 3), np.int64)
-    codes, edits, bounds = _codes(data), index.edits, index.bounds
+    codes = _codes(data)
     hits = np.flatnonzero(index.present[(codes & np.uint64(len(index.present) - 1)).astype(np.int64)])
     # A region as long as the longest passage and its edits must hold the least bound of hits.
-    least, reach = int(bounds.min()), PASSAGE + int(edits.max())
+    least, reach = int(index.bounds.min()), PASSAGE + int(index.edits.max())
     if len(hits) < least:
         return none
     dense = np.flatnonzero(hits[least - 1:] - hits[:len(hits) - least + 1] <= reach)
@@ -128,8 +130,21 @@ def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex) ->
     same = index.codes[at] == codes[hits]
     hits, at = hits[same], at[same]
     count = index.first[at + 1] - index.first[at]
-    if not count.sum():
-        return none
+    # Wording that many items share matches them all wherever it occurs. Such stretches are counted piece
+    # by piece; pieces overlap by more than a region, so each region lies whole in one of them.
+    total, first, found = np.concatenate(([0], np.cumsum(count))), 0, [none]
+    while first < len(hits):
+        stop = max(int(np.searchsorted(total, total[first] + matches, side="right")) - 1,
+                   int(np.searchsorted(hits, hits[first] + 4 * reach)))
+        found.append(_verified(data, starts, index, hits[first:stop], at[first:stop]))
+        first = stop if stop == len(hits) else int(np.searchsorted(hits, hits[stop] - 2 * reach))
+    return np.concatenate(found)
+
+
+def _verified(data: np.ndarray, starts: np.ndarray, index: PassageIndex, hits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The passages found around ``hits``, positions in ``data`` of the q-grams numbered ``at``."""
+    edits, bounds = index.edits, index.bounds
+    count = index.first[at + 1] - index.first[at]
     place = index.places[np.repeat(index.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())]
     hits, passage = np.repeat(hits, count), place // PASSAGE
     text = np.searchsorted(starts, hits, side="right") - 1
@@ -139,8 +154,6 @@ def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex) ->
     keys = np.concatenate([np.stack([text, passage, diagonal // band - shift], 1) for shift in (0, 1)])
     keys, shared = np.unique(keys, axis=0, return_counts=True)
     keys = keys[shared >= bounds[keys[:, 1]]]
-    if not len(keys):
-        return none
     begin = keys[:, 2] * band - PASSAGE - band
     regions = begin[:, None] + np.arange(PASSAGE + 4 * band)
     inside = (regions >= starts[keys[:, 0]][:, None]) & (regions < starts[keys[:, 0] + 1][:, None])

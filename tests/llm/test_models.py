@@ -6,7 +6,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from playscope.llm.chat import RewritesHistory, escape, format_conversations, instruction_template, render, unescape
-from playscope.llm.decontaminate import quoted_items
+from playscope.llm.decontaminate import find_passages, index_passages, quoted_items
 from playscope.llm.language import document_languages, fit_languages, identify_languages
 from playscope.llm.mixing import mix_sources
 from playscope.llm.quality import document_quality, isotonic, quality_chance
@@ -81,6 +81,19 @@ def test_leaks_are_found_through_small_edits(spark, docs):
     assert docs(rows).select(quoted_items(F.col("text"), benchmark.where("false")).alias("i")).where("size(i) > 0").count() == 0
 
 
+def test_leaks_are_the_same_when_counted_in_pieces():
+    rng = np.random.default_rng(3)
+    text = lambda n: bytes(rng.choice(list(b"abcdefgh"), n).astype(np.uint8))
+    shared = text(60)  # wording that every item has
+    index = index_passages([(i, text(70) + shared + text(70)) for i in range(50)])
+    texts = [text(150) + shared * 5 + index.passages[7].tobytes() + text(90), shared * 9, index.passages[90].tobytes() + text(40)]
+    data, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    whole = {tuple(row) for row in find_passages(data, starts, index)}
+    assert {(0, 7, 0), (2, 90, 0)} <= whole
+    for matches in (1, 500, 5000):
+        assert {tuple(row) for row in find_passages(data, starts, index, matches)} == whole
+
+
 # Made up: texts that look like the template's marks, whole, broken and escaped.
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<\\/s>", "[\\\\INST]", "<s", "\\<s>", "", "[TURN][/SYS]"])
 def test_escapes_are_reversible_and_leave_no_marks(text):
