@@ -30,7 +30,7 @@ from playscope.plans.reports import cluster_avg_score_report
 from playscope.schemas import REVIEW_SCHEMA
 from playscope.streaming.logs import (batch_path, latest_committed, mark_committed, read_log,
                                       run_available, write_batch)
-from playscope.streaming.state import latest_version_changes
+from playscope.streaming.state import advance_versions
 
 # A record is late when its update time is this far below the greatest update
 # time among records exported before it (seven days, in seconds).
@@ -41,6 +41,12 @@ def _root(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/{name}"
 
 
+def _complete(spark, out, name, schema):
+    """The rows that complete batches wrote; those of a batch that was stopped half-way are left out."""
+    last = latest_committed(spark, _root(out, "progress"), 1 << 62)
+    return read_log(spark, _root(out, name), schema, before=0 if last is None else last + 1)
+
+
 def _previous_state(spark, out, batch_id, schema):
     prev = latest_committed(spark, _root(out, "progress"), batch_id)
     if prev is None:
@@ -106,9 +112,9 @@ def run_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | Non
 
 
 def ingest_result(spark: SparkSession, out: str) -> DataFrame:
-    valid = read_log(spark, _root(out, "valid"), REVIEW_SCHEMA)
-    bad = read_log(spark, _root(out, "quarantine"),
-                   T.StructType(list(REVIEW_SCHEMA.fields) + [T.StructField("reason", T.StringType())]))
+    valid = _complete(spark, out, "valid", REVIEW_SCHEMA)
+    bad = _complete(spark, out, "quarantine",
+                    T.StructType(list(REVIEW_SCHEMA.fields) + [T.StructField("reason", T.StringType())]))
     return (valid.select("source_row", "review_id", "app_id", F.lit("valid").alias("status"))
             .unionByName(bad.select("source_row", "review_id", "app_id", F.col("reason").alias("status"))))
 
@@ -141,7 +147,7 @@ def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 def latest_reviews_result(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType(list(REVIEW_SCHEMA.fields) + [T.StructField("n_records", T.LongType())])
-    changes = read_log(spark, _root(out, "changes"), schema)
+    changes = _complete(spark, out, "changes", schema)
     latest = latest_records(changes, "review_id", ("batch_id",),
                             columns=[c for c in changes.columns if c != "batch_id"])
     return latest.drop("batch_id")
@@ -158,9 +164,10 @@ _STATS = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("n",
 
 
 def _score_deltas(changes: DataFrame) -> DataFrame:
-    sign = F.when(F.col("kind") == "new", F.lit(1)).otherwise(F.lit(-1))
-    return (changes.where(F.col("review_score").isNotNull())
-            .select("app_id", "review_score", sign.cast("bigint").alias("c")))
+    """+1 for the score of every new version, -1 for that of the version it replaces."""
+    added = F.struct("app_id", "review_score", F.lit(1).cast("bigint").alias("c"))
+    removed = F.struct("replaced.app_id", "replaced.review_score", F.lit(-1).cast("bigint").alias("c"))
+    return changes.select(F.inline(F.array(added, removed))).where(F.col("review_score").isNotNull())
 
 
 def _dec(c, precision=30):
@@ -220,13 +227,12 @@ def _game_stats_columns(stats: DataFrame) -> DataFrame:
                         exact_avg.cast("double").alias("avg_score"), "max_score")
 
 
-def _scored_changes(stream: DataFrame) -> DataFrame:
-    scored = stream.where(F.col("review_id").isNotNull()).select(
+def _scored(stream: DataFrame) -> DataFrame:
+    return stream.where(F.col("review_id").isNotNull()).select(
         "review_id", *CURRENT_ORDER, "app_id",
         F.when(F.col("author.playtime_forever").isNotNull(),
                review_score("recommended", F.col("author.playtime_forever"), "votes_helpful"))
         .alias("review_score"))
-    return latest_version_changes(scored, "review_id", CURRENT_ORDER, ["app_id", "review_score"])
 
 
 def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
@@ -234,17 +240,18 @@ def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
     """Per-game statistics of the current scored records. Edits retract the
     replaced version; after each batch the statistics of the games it touched
     are written to ``updates``."""
-    def apply(changes, batch_id):
-        spark = changes.sparkSession
-        deltas = _score_deltas(changes).persist()
+    def apply(batch, batch_id):
+        spark = batch.sparkSession
+        changes = advance_versions(batch, _root(out, "versions"), batch_id, "review_id", CURRENT_ORDER,
+                                   ["app_id", "review_score"])
+        deltas = _score_deltas(changes)
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
         stats = _advance_stats(spark, out, batch_id, deltas, prev)
         touched = deltas.select("app_id").distinct()
         write_batch(_game_stats_columns(stats.join(touched, "app_id")), _root(out, "updates"), batch_id)
-        deltas.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
-    return run_available(_scored_changes(stream).writeStream.foreachBatch(apply), checkpoint, trigger)
+    return run_available(_scored(stream).writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
 def game_score_stats_result(spark: SparkSession, out: str) -> DataFrame:
@@ -314,7 +321,7 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
 
 
 def windowed_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    counts = read_log(spark, _root(out, "counts"), _COUNTS)
+    counts = _complete(spark, out, "counts", _COUNTS)
     return counts.groupBy("app_id", "day").agg(F.sum("n").alias("n"))
 
 
@@ -331,18 +338,16 @@ def _published_schema() -> T.StructType:
         T.StructField("total_reviews", T.LongType()), T.StructField("cluster_id", T.IntegerType())])
 
 
-def _publish_changes(stream: DataFrame, language: str) -> DataFrame:
+def _publishable(stream: DataFrame, language: str) -> DataFrame:
     eligible = stream.where((F.col("language") == language) & F.col("review_id").isNotNull()
                             & F.col("author.playtime_forever").isNotNull())
-    scored = eligible.select("review_id", *CURRENT_ORDER, "app_id", "review",
-                             review_score("recommended", F.col("author.playtime_forever"),
-                                          "votes_helpful").alias("review_score"))
-    return latest_version_changes(scored, "review_id", CURRENT_ORDER,
-                                  ["app_id", "review", "review_score"])
+    return eligible.select("review_id", *CURRENT_ORDER, "app_id", "review",
+                           review_score("recommended", F.col("author.playtime_forever"),
+                                        "votes_helpful").alias("review_score"))
 
 
 def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint: str,
-                limit: int = PUBLISH_LIMIT, language: str = "english",
+                limit: int | None = PUBLISH_LIMIT, language: str = "english",
                 report: bool = False, trigger: dict | None = None):
     """Keep the published table equal to a full publish over every record seen.
 
@@ -351,14 +356,15 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
     and counts, maxima from the score log), labelled reviews are merged into
     the previous table by
     review_id, the table is cut back to the ``limit`` smallest review_ids and
-    written as the snapshot ``published/batch_id=<n>``. With ``report`` the
+    written as the snapshot ``published/batch_id=<n>`` (None keeps all). With ``report`` the
     cluster score report of the snapshot is written to ``report``.
     """
     labels = review_labels(assignments)
 
-    def apply(changes, batch_id):
-        spark = changes.sparkSession
-        changes = changes.persist()
+    def apply(batch, batch_id):
+        spark = batch.sparkSession
+        changes = advance_versions(batch, _root(out, "versions"), batch_id, "review_id", CURRENT_ORDER,
+                                   ["app_id", "review_score"], carried=["review"])
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
         exact = _advance_stats(spark, out, batch_id, _score_deltas(changes), prev)
         avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
@@ -366,8 +372,7 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
             "app_id", F.round(avg, 3).cast("double").alias("app_avg_score"),
             round_half_away("max_score").alias("app_max_score"),
             F.col("n").alias("total_reviews"))
-        winners = (changes.where(F.col("kind") == "new")
-                   .join(labels, "review_id")
+        winners = (changes.join(labels, "review_id")
                    .select("review_id", blank_tabs("review").alias("review_text"), "app_id",
                            round_half_away("review_score").alias("review_score"),
                            F.col("cluster_id").cast("int").alias("cluster_id")))
@@ -377,7 +382,7 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
                    .parquet(batch_path(_root(out, "published"), prev)).select(*_CORE))
             core = old.join(winners.select("review_id"), "review_id", "left_anti").unionByName(winners)
         core = core.persist()
-        cutoff = smallest_key_cutoff(core, "review_id", limit)
+        cutoff = None if limit is None else smallest_key_cutoff(core, "review_id", limit)
         if cutoff is not None:
             core = core.where(F.col("review_id") <= F.lit(cutoff))
         published = core.join(stats, "app_id").select(*PUBLISHED_COLUMNS)
@@ -387,11 +392,9 @@ def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint:
                 batch_path(_root(out, "published"), batch_id))
             write_batch(cluster_avg_score_report(snapshot), _root(out, "report"), batch_id)
         core.unpersist()
-        changes.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
-    changes = _publish_changes(stream, language)
-    return run_available(changes.writeStream.foreachBatch(apply), checkpoint, trigger)
+    return run_available(_publishable(stream, language).writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
 def published_result(spark: SparkSession, out: str) -> DataFrame:
@@ -445,7 +448,7 @@ def run_assign_clusters(stream: DataFrame, centres, vectors: DataFrame, dim: int
 
 
 def assign_clusters_result(spark: SparkSession, out: str) -> DataFrame:
-    labelled = read_log(spark, _root(out, "labels"), _LABELS)
+    labelled = _complete(spark, out, "labels", _LABELS)
     latest = latest_records(labelled, "review_id", CURRENT_ORDER,
                             columns=["old_cluster_id", "cluster_id", "distance"])
     return latest.select("review_id", "old_cluster_id", "cluster_id", "distance")

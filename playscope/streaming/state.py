@@ -1,68 +1,43 @@
-"""Keyed latest-version state for streams of edited records.
+"""Current versions of edited records, kept as a log that every micro-batch adds to.
 
-A review can be exported again later as an edit. Keeping its current version
-in Spark's state store (keyed by review_id) lets a batch see the version it
-replaces, so additive results can retract the old contribution exactly.
+A review can be exported again later as an edit. Looking up the version that
+an edit replaces lets additive results take back the old contribution exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from playscope.operators.records import latest_records
+from playscope.streaming.logs import batch_path, read_log, write_batch
 
-def latest_version_changes(stream: DataFrame, key: str, order: Sequence[str],
-                           payload: Sequence[str]) -> DataFrame:
-    """For every key whose current version changes in a micro-batch, emit the
-    replaced version (kind 'old', if any) and the new one (kind 'new').
+
+def advance_versions(batch: DataFrame, root: str, batch_id: int, key: str, order: Sequence[str],
+                     payload: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The keys whose current version changes in a micro-batch, logged under ``root``.
 
     The current version has the greatest ``order`` values; rows that are not
     newer than the stored version (exact copies, stale edits) change nothing.
-    Output columns: kind, key, then ``payload``.
-    """
-    fields = {f.name: f.dataType for f in stream.schema.fields}
-    order, payload = list(order), list(payload)
-    state_schema = T.StructType([T.StructField(c, fields[c]) for c in order + payload])
-    out_schema = T.StructType([T.StructField("kind", T.StringType()),
-                               T.StructField(key, fields[key])]
-                              + [T.StructField(c, fields[c]) for c in payload])
-    out_cols = [f.name for f in out_schema.fields]
-
-    # Defined here, not at module level, so the function ships to Python
-    # workers by value and they need no copy of this package.
-    def _plain(v):
-        if v is None:
-            return None
-        try:
-            if pd.isna(v):
-                return None
-        except (TypeError, ValueError):
-            pass
-        return v.item() if hasattr(v, "item") else v
+    Returns key, order, ``payload`` and ``carried`` columns of the new version,
+    and ``replaced``: the payload of the version before it, null for a new key.
 
-    def step(key_values, frames, state):
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-        pos = rows.index[0] if len(rows) == 1 else rows.sort_values(order, kind="stable").index[-1]
-        best_order = tuple(_plain(rows.at[pos, c]) for c in order)
-        old = tuple(state.get) if state.exists else None
-        if old is not None and tuple(old[:len(order)]) >= best_order:
-            return
-        out = []
-        if old is not None:
-            out.append(("old", key_values[0], *old[len(order):]))
-        new_payload = tuple(_plain(rows.at[pos, c]) for c in payload)
-        out.append(("new", key_values[0], *new_payload))
-        state.update(best_order + new_payload)
-        yield pd.DataFrame(out, columns=out_cols)
-
-    return (stream.select(key, *order, *payload)
-            .groupBy(key)
-            .applyInPandasWithState(step, out_schema, state_schema, "append",
-                                    GroupStateTimeout.NoTimeout))
+    The batch is reduced to one row per key before anything else, so a key that
+    repeats many times costs no more than others. Of the log only the key, order
+    and payload columns are read.
+    """
+    columns = [key, *order, *payload, *carried]
+    newest = latest_records(batch.select(*columns), key, order)
+    stored_schema = T.StructType([batch.schema[c] for c in (key, *order, *payload)])
+    stored = (read_log(batch.sparkSession, root, stored_schema, before=batch_id).drop("batch_id")
+              .join(batch.select(key).distinct(), key, "left_semi"))
+    stored = latest_records(stored, key, order).select(
+        key, F.struct(*order).alias("_since"), F.struct(*payload).alias("replaced"))
+    changes = (newest.join(stored, key, "left")
+               .where(F.col("_since").isNull() | (F.struct(*order) > F.col("_since")))
+               .select(*columns, "replaced"))
+    write_batch(changes, root, batch_id)
+    return batch.sparkSession.read.schema(changes.schema).parquet(batch_path(root, batch_id))

@@ -78,3 +78,28 @@ def test_streams_survive_empty_files_and_late_records(spark):
     assert sorted(r.source_row for r in jobs.ingest_result(spark, f"{root}/ingest").collect()) == [5, 7, 9]
     jobs.run_windowed_counts(stream, f"{root}/counts", f"{root}/c2")
     assert sum(r.n for r in jobs.windowed_counts_result(spark, f"{root}/counts").collect()) == 3
+
+
+def test_a_heavily_repeated_review_counts_once(spark):
+    stream, root = _stream(spark, [
+        [_r(1, i, i, 7, 50.0 * i) for i in range(3000)] + [_r(2, 5000, 1, 7, 0.0)],
+        [_r(1, 6000 + i % 5, 9000, 8, 100.0) for i in range(3000)]])
+    jobs.run_game_score_stats(stream, f"{root}/out", f"{root}/ckpt")
+    got = {r.app_id: (r.n, r.max_score) for r in jobs.game_score_stats_result(spark, f"{root}/out").collect()}
+    assert got == {7: (1, 10.0), 8: (1, 12.0)}
+
+
+def test_published_stream_keeps_all_rows_without_a_limit(spark):
+    stream, root = _stream(spark, [[_r(1, 1, 1, 7, 50.0), _r(2, 2, 1, 7, 0.0)], [], [_r(1, 3, 2, 7, 100.0)]])
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "review_id long, cluster_id int")
+    jobs.run_publish(stream, labels, f"{root}/out", f"{root}/ckpt", limit=None)
+    got = sorted((r.review_id, r.review_score, r.app_max_score, r.total_reviews, r.cluster_id)
+                 for r in jobs.published_result(spark, f"{root}/out").collect())
+    assert got == [(1, 12.0, 12.0, 2, 0), (2, 10.0, 12.0, 2, 1)]
+
+
+def test_results_leave_out_a_batch_that_was_stopped_half_way(spark):
+    stream, root = _stream(spark, [[_r(1, 1, 1, 7, 1.0)]])
+    jobs.run_ingest(stream, f"{root}/out", f"{root}/ckpt")
+    reviews_df(spark, [_r(2, 2, 1, 7, 1.0)]).write.parquet(f"{root}/out/valid/batch_id=1")
+    assert [r.source_row for r in jobs.ingest_result(spark, f"{root}/out").collect()] == [1]
