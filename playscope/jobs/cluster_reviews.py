@@ -1,7 +1,8 @@
 """Embed and cluster English recommended reviews; write (review_id, cluster_id) CSV.
 
-    python -m playscope.jobs.cluster_reviews <reviews.parquet> <word_vectors.parquet> <output> [--limit N]
+    python -m playscope.jobs.cluster_reviews <reviews> <word_vectors> <output> [--limit N]
 
+<reviews> is Parquet or a CSV export, <word_vectors> Parquet or text lines.
 With --limit only the first N exported rows (by source_row) are used and the
 output goes to <output>_sample. Prints the mean silhouette.
 """

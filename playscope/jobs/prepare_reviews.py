@@ -1,7 +1,8 @@
 """Prepare the typed export: one language, cleaned text, first rows in export order.
 
-    python -m playscope.jobs.prepare_reviews <reviews.parquet> <output> [language] [n]
+    python -m playscope.jobs.prepare_reviews <reviews> <output> [language] [n]
 
+<reviews> is the typed export as Parquet or the raw one as CSV.
 Fails if <output> exists.
 """
 
@@ -11,6 +12,7 @@ import sys
 
 from playscope.jobs._cli import check_args, report, session
 from playscope.plans.prepare import PREPARE_LIMIT, prepare, write_prepared
+from playscope.sources.exports import scan_reviews
 
 USAGE = "python -m playscope.jobs.prepare_reviews <reviews> <output> [language] [n]"
 
@@ -22,7 +24,7 @@ def main(argv=None) -> int:
     language = args[2] if len(args) > 2 else "english"
     n = int(args[3]) if len(args) > 3 else PREPARE_LIMIT
     spark = session("prepare_reviews")
-    prepared = prepare(spark.read.parquet(args[0]), language, n)
+    prepared = prepare(scan_reviews(spark, args[0]), language, n)
     write_prepared(prepared, args[1])
     report({"rows": prepared.count(), "language": language, "limit": n})
     return 0

@@ -78,6 +78,33 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], row_col: str = "ro
             .drop("_pos", "_part", "_offset"))
 
 
+def smallest_key_cutoff(df: DataFrame, key: str, n: int):
+    """The n-th smallest value of ``key``, or None when there are at most n rows.
+
+    The keys are counted first; only when the cap binds is the key column
+    sorted and numbered (see number_rows), so the cap never funnels rows
+    through a single task and costs one count when it does not bind.
+    """
+    keys = df.select(key)
+    if keys.count() <= n:
+        return None
+    numbered = number_rows(keys, [F.col(key).asc()])
+    hit = numbered.where(F.col("row_number") == n - 1).select(key).first()
+    return None if hit is None else hit[key]
+
+
+def first_rows(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``key``; rows that tie at the cut are copies of each other.
+
+    Only the key column is sorted, so wide rows never move.
+    """
+    cutoff = smallest_key_cutoff(df, key, n)
+    if cutoff is None:
+        return df
+    below = df.where(F.col(key) < F.lit(cutoff))
+    return below.unionByName(df.where(F.col(key) == F.lit(cutoff)).limit(n - below.count()))
+
+
 def running_max_before(df: DataFrame, order_col: str, value_col: str,
                        out_col: str = "prior_max") -> DataFrame:
     """Add the greatest ``value_col`` among rows with a smaller ``order_col``.

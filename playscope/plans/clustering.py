@@ -18,9 +18,12 @@ from playscope.operators.clustering import label_centres, nearest_centre, silhou
 from playscope.operators.embedding import mean_embeddings, vector_dimension
 from playscope.operators.expand import expand_counts
 from playscope.operators.joins import join_group_table
+from playscope.operators.ranking import first_rows
 from playscope.operators.records import latest_records, review_labels
 from playscope.sources import tables
+from playscope.sources.exports import scan_reviews
 from playscope.sources.sinks import write_csv
+from playscope.sources.vectors import scan_word_vectors
 
 N_CLUSTERS = 2
 SEED = 1
@@ -232,11 +235,11 @@ def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: st
     ``<out_path>_sample``. Returns the output path, the number of clustered
     rows and the mean silhouette of the clustered rows.
     """
-    reviews = spark.read.parquet(reviews_path)
+    reviews = scan_reviews(spark, reviews_path)
     if limit:
-        reviews = reviews.orderBy("source_row").limit(limit)
+        reviews = first_rows(reviews, "source_row", limit)
         out_path = out_path.rstrip("/") + "_sample"
-    vectors = spark.read.parquet(vectors_path)
+    vectors = scan_word_vectors(spark, vectors_path)
     points = embed(clusterable_rows(reviews), vectors).persist(StorageLevel.MEMORY_AND_DISK)
     clustered = assign(fit_clusters(points), points).persist(StorageLevel.MEMORY_AND_DISK)
     out = record_clusters(reviews.select("review_id"), clustered)

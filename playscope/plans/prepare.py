@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playscope.functions.text import strip_control_chars
-from playscope.operators.ranking import number_rows
+from playscope.operators.ranking import first_rows, number_rows
 from playscope.schemas import AUTHOR_FIELDS, PREPARED_HEADER, REVIEW_FIELDS
 from playscope.sources import tables
 
@@ -19,13 +19,13 @@ def prepare(reviews: DataFrame, language: str = "english", n: int | None = PREPA
     the first ``n`` kept, author fields flattened and line feeds, carriage
     returns and tabs deleted from the text (null text stays null)."""
     rows = reviews.where(F.col("language") == language)
+    if n is not None:
+        rows = first_rows(rows, "source_row", n)
     flat = rows.select(
         *[strip_control_chars("review", replacement).alias("review") if name == "review"
           else F.col(name) for name, _ in REVIEW_FIELDS],
         *[F.col(f"author.{name}").alias(f"author_{name}") for name, _ in AUTHOR_FIELDS])
     numbered = number_rows(flat, [F.col("source_row").asc()])
-    if n is not None:
-        numbered = numbered.where(F.col("row_number") < n)
     ordered = ["row_number"] + [name for name, _ in REVIEW_FIELDS] + [
         f"author_{name}" for name, _ in AUTHOR_FIELDS]
     return numbered.select(*ordered)

@@ -11,17 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playscope.functions.scores import round_half_away
 from playscope.functions.text import blank_tabs
-from playscope.operators.ranking import number_rows
+from playscope.operators.ranking import smallest_key_cutoff, top_n_per_group
 from playscope.operators.records import latest_records, review_labels
 from playscope.plans.scoring import attach_stats, with_score
 from playscope.sources import tables
+from playscope.sources.delimited import records_by_position, scan_text
+from playscope.sources.exports import scan_assignments, scan_reviews
 
 PUBLISH_LIMIT = 1_000_000
 PUBLISHED_COLUMNS = ["review_id", "review_text", "app_id", "review_score", "app_avg_score",
                      "app_max_score", "total_reviews", "cluster_id"]
+#: Fields of the lines that the scoring job writes.
+SCORED_POSITIONS = {"review_id": (0, T.LongType()), "review_text": (1, T.StringType()), "app_id": (2, T.LongType()),
+                    "review_score": (3, T.DoubleType()), "app_avg_score": (4, T.DoubleType()),
+                    "app_max_score": (5, T.DoubleType()), "total_reviews": (6, T.LongType())}
 
 
 def scored_set(reviews: DataFrame, language: str = "english") -> DataFrame:
@@ -34,25 +41,15 @@ def scored_set(reviews: DataFrame, language: str = "english") -> DataFrame:
     return with_score(latest).select("review_id", "app_id", "review", "review_score")
 
 
-def smallest_key_cutoff(df: DataFrame, key: str, n: int):
-    """The n-th smallest value of a unique ``key``, or None when there are at most n rows.
-
-    The keys are counted first; only when the cap binds is the key column
-    sorted and numbered (see number_rows), so the cap never funnels rows
-    through a single task and costs one count when it does not bind.
-    """
-    keys = df.select(key)
-    if keys.count() <= n:
-        return None
-    numbered = number_rows(keys, [F.col(key).asc()])
-    hit = numbered.where(F.col("row_number") == n - 1).select(key).first()
-    return None if hit is None else hit[key]
-
-
 def publish(reviews: DataFrame, assignments: DataFrame, limit: int | None = PUBLISH_LIMIT,
             language: str = "english") -> DataFrame:
     """Build the published rows (not yet written)."""
-    scored = attach_stats(scored_set(reviews, language))
+    scored = attach_stats(scored_set(reviews, language)).withColumnRenamed("review", "review_text")
+    return publish_scored(scored, assignments, limit)
+
+
+def publish_scored(scored: DataFrame, assignments: DataFrame, limit: int | None = PUBLISH_LIMIT) -> DataFrame:
+    """The published rows of scored reviews (one per review_id) that have a label."""
     labelled = scored.join(review_labels(assignments), "review_id")
     if limit is not None:
         cutoff = smallest_key_cutoff(labelled, "review_id", limit)
@@ -60,7 +57,7 @@ def publish(reviews: DataFrame, assignments: DataFrame, limit: int | None = PUBL
             labelled = labelled.where(F.col("review_id") <= F.lit(cutoff))
     return labelled.select(
         "review_id",
-        blank_tabs("review").alias("review_text"),
+        blank_tabs("review_text").alias("review_text"),
         "app_id",
         round_half_away("review_score").alias("review_score"),
         round_half_away("app_avg_score").alias("app_avg_score"),
@@ -88,9 +85,9 @@ def write_published(published: DataFrame, path: str) -> None:
 
 def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, out_path: str,
                 limit: int | None = PUBLISH_LIMIT) -> dict[str, int]:
-    """Publish from Parquet inputs and report scored, labelled and published counts."""
-    reviews = spark.read.parquet(reviews_path)
-    assignments = spark.read.parquet(assignments_path)
+    """Publish a review export with the labels of a clustering; report scored, labelled and published counts."""
+    reviews = scan_reviews(spark, reviews_path)
+    assignments = scan_assignments(spark, assignments_path)
     scored = scored_set(reviews)
     labelled = scored.join(review_labels(assignments), "review_id")
     write_published(publish(reviews, assignments, limit), out_path)
@@ -98,6 +95,19 @@ def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, o
             "published": spark.read.parquet(out_path).count()}
 
 
+def run_publish_scored(spark: SparkSession, scored_path: str, assignments_path: str, out_path: str,
+                       limit: int | None = PUBLISH_LIMIT) -> dict[str, int]:
+    """Publish the lines that the scoring job wrote, without scoring again; report the published count.
+
+    Of several lines of one review the one with the highest score is published.
+    """
+    lines = records_by_position(scan_text(spark, scored_path), SCORED_POSITIONS)
+    order = [F.col("review_score").desc(), F.col("app_id"), F.col("review_text")]
+    scored = top_n_per_group(lines, "review_id", order, 1).drop("rank")
+    write_published(publish_scored(scored, scan_assignments(spark, assignments_path), limit), out_path)
+    return {"published": spark.read.parquet(out_path).count()}
+
+
 # --- the same results in DuckDB SQL --------------------------------------------------
 
 PUBLISHED_CTE = """

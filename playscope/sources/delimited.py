@@ -37,10 +37,12 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_text(spark, path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header; quoted fields may span lines and contain doubled quotes."""
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True) -> DataFrame:
+    """CSV with a header; quoted fields may span lines and contain doubled quotes.
+
+    Without a schema types are inferred, or all columns are text if ``infer`` is off."""
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playscope.sources.exports import is_parquet
+
 
 def scan_word_vectors(spark: SparkSession, path: str) -> DataFrame:
     """(word, vector array<float>) from a Parquet table or a text file of
     'word v1 v2 ...' lines (one vector per line, values separated by spaces)."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(spark, path):
         return spark.read.parquet(path).select("word", F.col("vector").cast("array<float>"))
     parts = F.split(F.col("value"), " ", -1)
     return (spark.read.text(path)

@@ -23,9 +23,9 @@ from playscope.functions.text import blank_separators, blank_tabs, embedding_tok
 from playscope.operators.clustering import nearest_centre
 from playscope.operators.embedding import mean_embeddings
 from playscope.operators.joins import join_group_table
-from playscope.operators.ranking import running_max_before
+from playscope.operators.ranking import running_max_before, smallest_key_cutoff
 from playscope.operators.records import CURRENT_ORDER, latest_records, review_labels
-from playscope.plans.publish import PUBLISH_LIMIT, PUBLISHED_COLUMNS, smallest_key_cutoff
+from playscope.plans.publish import PUBLISH_LIMIT, PUBLISHED_COLUMNS
 from playscope.plans.reports import cluster_avg_score_report
 from playscope.schemas import REVIEW_SCHEMA
 from playscope.streaming.logs import (batch_path, latest_committed, mark_committed, read_log,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playscope.jobs import (cluster_reviews, parse_review_lines, prepare_reviews,
-                            profile_relevancy, publish_reviews, published_reports,
+                            profile_relevancy, publish_reviews, publish_scores, published_reports,
                             score_reviews, validate_reviews)
 from playscope.plans import clustering, lines, overview, publish
 from playscope.sources import tables
@@ -20,7 +20,7 @@ def out():
 
 
 @pytest.mark.parametrize("module", [score_reviews, profile_relevancy, parse_review_lines,
-                                    validate_reviews, publish_reviews, published_reports,
+                                    validate_reviews, publish_reviews, publish_scores, published_reports,
                                     prepare_reviews, cluster_reviews])
 def test_wrong_argument_count_prints_usage(module, capsys):
     assert module.main(["only-one"]) == 2
@@ -135,3 +135,29 @@ def test_cluster_centre_laws(spark, sf001):
                  if min(means, key=lambda k: (d2(f, means[k]), k)) ==
                  min(centres, key=lambda c: (d2(f, c["center"]), c["cluster_id"]))["cluster_id"])
     assert nearer >= 0.99 * sum(w for _, w in pts)
+
+
+def test_jobs_chain_from_a_csv_export_to_the_reports(spark, sf001, out):
+    reviews = tables.game_reviews(spark, sf001)
+    flat = reviews.select(F.col("source_row").alias(" "), *[c for c in reviews.columns if c not in ("source_row", "author")],
+                          *[F.col(f"author.{f}").alias(f"author.{f}") for f in reviews.schema["author"].dataType.names])
+    flat = flat.withColumnRenamed(" ", "")
+    flat.write.option("escape", '"').csv(f"{out}/export", header=True)
+    vectors = tables.word_vectors(spark, sf001)
+    vectors.select(F.concat_ws(" ", "word", F.concat_ws(" ", F.col("vector").cast("array<string>")))).write.text(f"{out}/vectors")
+
+    assert cluster_reviews.main([f"{out}/export", f"{out}/vectors", f"{out}/labels"]) == 0
+    assert publish_reviews.main([f"{out}/export", f"{out}/labels", f"{out}/published"]) == 0
+    assert published_reports.main([f"{out}/published", f"{out}/reports"]) == 0
+    labels = spark.read.csv(f"{out}/labels", header=True, schema="review_id long, cluster_id int")
+    want = publish.publish(reviews, labels).drop("review_text")
+    got = spark.read.parquet(f"{out}/published").drop("review_text")
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    assert prepare_reviews.main([f"{out}/export", f"{out}/prepared"]) == 0
+    assert score_reviews.main([f"{out}/prepared", f"{out}/scored"]) == 0
+    assert publish_scores.main([f"{out}/scored", f"{out}/labels", f"{out}/published2"]) == 0
+    second = spark.read.parquet(f"{out}/published2")
+    assert second.columns == got.columns[:1] + ["review_text"] + got.columns[1:]
+    assert second.select("review_id").exceptAll(got.select("review_id")).count() == 0
+    assert second.count() > 0.9 * got.count()
