@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playscope.llm.decontaminate import quoted_items
 from playscope.llm.exact import exact_duplicates, keep_rows
 from playscope.llm.mixing import mix_sources
-from playscope.llm.quality import accepted, fit_quality, labelled_documents
+from playscope.llm.quality import accepted, fit_quality
 from playscope.llm.simhash import near_duplicates
 from playscope.session import scratch_path
 from playscope.sources.tables import read_table
@@ -21,7 +21,7 @@ from playscope.sources.tables import read_table
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = fit_quality(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return docs.where(accepted(docs["text"], model))
 
 

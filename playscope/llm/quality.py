@@ -26,6 +26,8 @@ CALIBRATION_SHARE = 0.25
 #: Characters of a sampled row at most; longer ones are left out of the fit, not cut.
 SAMPLE_CHARS = 100_000
 N_FEATURES = 512
+#: Tasks that sum the sample's normal equations; each sends about N_FEATURES squared numbers.
+FIT_TASKS = 8
 #: Width of the Gaussian kernel, in the unit of the statistics, and ridge penalty per row.
 KERNEL_WIDTH = 0.5
 RIDGE = 1e-4
@@ -125,20 +127,38 @@ def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, smooth
     return total / rows, chances
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel | None:
-    """A model from rows ``doc_id, text, label`` (0 or 1); None unless both labels occur.
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """A sample ``doc_id, label, text`` for fits, and how many documents a row of each label stands for.
 
-    Reads a hash sample of at most about ``ROWS_PER_LABEL`` rows of each label,
-    weighted back to their share. Partitions send sums of products of features,
-    whose size doesn't depend on the rows; a quarter of the sample calibrates.
+    Takes about ``ROWS_PER_LABEL`` documents of each label that aren't held
+    out, picked by a hash of the id. Only ids meet the labels by shuffle; the
+    bounded sample of them is then sent to the texts. Repeated labels of a
+    document count once, contradictory ones take the smaller; of several texts
+    with one id the smallest is read.
+    """
+    spark = docs.sparkSession
+    usable = docs.where(~held_out(F.col("doc_id")) & (F.length("text") <= SAMPLE_CHARS))
+    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where(F.col("label").isin(0, 1))
+    known = usable.select("doc_id").distinct().join(marks, "doc_id")
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    picked = spark.createDataFrame(stratified_sample(known, "label", "doc_id", ROWS_PER_LABEL).toArrow())
+    sample = (usable.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+              .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    return sample, {label: max(1.0, n / ROWS_PER_LABEL) for label, n in counts.items()}
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """A model from documents and their labels (``doc_id, quality``); None unless both 0 and 1 occur.
+
+    Reads a sample (see ``labelled_sample``), weighted back to the labels'
+    shares. Partitions send sums of products of features, whose size doesn't
+    depend on the rows; a quarter of the sample calibrates.
     """
     frequencies, phases = draw_features()
-    usable = labelled.where(F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_CHARS))
-    counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    if len(counts) < 2:
+    sample, weight = labelled_sample(docs, labels)
+    if len(weight) < 2:
         return None
-    weight = {k: max(1.0, n / ROWS_PER_LABEL) for k, n in counts.items()}
-    sample = stratified_sample(usable, "label", "doc_id", ROWS_PER_LABEL).withColumn(
+    sample = sample.coalesce(FIT_TASKS).withColumn(
         "calibrates", F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(1000)) < 1000 * CALIBRATION_SHARE)
     size = len(phases) + 1
 
@@ -198,19 +218,10 @@ def accepted(text: Column, model: QualityModel | None) -> Column:
     return quality_chance(text, model) >= THRESHOLD
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows ``doc_id, text, label`` for fits: documents that aren't held out, with their quality label.
-
-    Repeated labels of a document count once; contradictory ones take the smaller.
-    """
-    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where("label is not null")
-    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(marks, "doc_id")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labels of those that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_quality(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         quality_chance(F.col("text"), model).alias("score"))
             .withColumn("predicted", F.when(F.col("score") >= THRESHOLD, 1).otherwise(0)))

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from playscope.llm.chat import RewritesHistory, escape, format_conversations, in
 from playscope.llm.decontaminate import find_passages, index_passages, quoted_items
 from playscope.llm.language import document_languages, fit_languages, identify_languages
 from playscope.llm.mixing import mix_sources
-from playscope.llm.quality import document_quality, isotonic, quality_chance
+from playscope.llm.quality import document_quality, fit_quality, isotonic, quality_chance
 from playscope.llm.warc import BadArchive, mark_revisits, read_archives, read_records, record_bytes, write_archives
 from playscope.session import scratch_path
 from tests.llm.conftest import ODD
@@ -43,6 +44,16 @@ def test_quality_without_labels_accepts_all(docs):
     assert {r[0] for r in docs(ODD).select(quality_chance(F.col("text"), None)).collect()} == {1.0}
 
 
+def test_quality_fits_odd_rows_and_repeated_labels(spark, docs):
+    rows = [(i, "plain words of a text. " * 5 if i % 2 else "$$ 11 !! " * 9, "s") for i in range(400)] * 2
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)] * 2 + [(1, None), (None, 1), (3, 7)], "doc_id long, quality int")
+    model = fit_quality(docs(rows + [(None, None, None), (900, "", None)]), labels)
+    bad, good = model.predict(pa.array(["$$ 11 !! " * 9, "plain words of a text. " * 5]))
+    assert bad < 0.1 and good > 0.9
+    assert fit_quality(docs(rows), labels.where("quality = 1")) is None
+    assert fit_quality(docs([]), labels) is None
+
+
 def test_isotonic_steps_never_fall():
     rng = np.random.default_rng(1)
     scores = rng.normal(size=400)
