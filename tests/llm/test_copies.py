@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from playscope.llm.chunks import chunk_ends, drop_chunks, remove_known_chunks
+from playscope.llm.chunks import WINDOW, chunk_ends, drop_chunks, remove_known_chunks
 from playscope.llm.components import connected_components
 from playscope.llm.exact import exact_duplicates, keep_rows
 from playscope.llm.repeats import remove_repeats
@@ -164,3 +164,16 @@ def test_later_passages_go_and_the_first_stays(docs):
     assert got[1].n_removed + got[2].n_removed > 0.6 * len(passage)
     assert min(got[1].n_removed, got[2].n_removed) == got[3].n_removed == 0
     assert got[3].text == rows[2][1] and got[4].text == ""
+
+
+def test_every_repeated_passage_goes_but_for_its_ends(docs):
+    rng = np.random.default_rng(10)
+    text = lambda n: " ".join("".join(rng.choice(list("abcdéfgh"), 3)) for _ in range(n))
+    passages = [text(51) for _ in range(300)]
+    rows = [(i, f"{text(30)} {passage} {text(30)}") for i, passage in enumerate(passages * 2)]
+    got = {r.doc_id: r for r in remove_known_chunks(docs(rows).coalesce(1)).collect()}
+    for i, passage in enumerate(passages):
+        size = len(passage.encode())
+        assert got[i].n_removed == 0
+        # Bytes next to the passage may be equal by chance, too.
+        assert size - 2 * WINDOW - 6 < got[300 + i].n_removed < size + 12
