@@ -1,4 +1,4 @@
-"""Exact duplicates by merging sorted runs of text digests up a tree.
+"""Exact duplicates by merging runs of text digests up a tree.
 
 Each partition of the corpus makes a run: one row for every distinct digest in
 it. In every round, ``FAN_IN`` neighbouring runs merge into one, keeping the
