@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +26,20 @@ ORDER = 3
 #: Rows of each language, and characters of a row, that a fit reads at most.
 ROWS_PER_LANGUAGE = 1500
 SAMPLE_CHARS = 50_000
-#: Longest contexts kept in the trees, commonest first; the others escape at once.
+#: Contexts of each length kept in a language's tree, commonest first; the others escape at once.
 MAX_CONTEXTS = 12_000
 UNKNOWN = "und"
 
 
 @dataclass
-class ContextTrees:
-    """Code lengths in bits of every symbol after every kept context."""
+class ContextTree:
+    """Code lengths in bits of every symbol after every kept context of one language."""
 
-    languages: list[str]
+    language: str
     symbols: np.ndarray   # symbol of each byte; capitals A-Z share those of a-z
     n_symbols: int
     nodes: np.ndarray     # longest kept context for each ORDER symbols
-    bits: np.ndarray      # [language, node * n_symbols + symbol]
+    bits: np.ndarray      # [node * n_symbols + symbol]
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -78,11 +77,8 @@ def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(seen, (1 - escape) * counts / np.maximum(total, 1), escape * rest / np.maximum(left, 1e-300))
 
 
-def build_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> ContextTrees:
-    """Context trees from rows ``label, gram, n`` (see ``_grams``)."""
-    languages = sorted(counts["label"].unique())
-    grams, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-    label = np.searchsorted(languages, counts["label"].to_numpy(dtype=object).astype(str))
+def build_tree(language: str, grams: np.ndarray, n: np.ndarray, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
+    """The context tree of a language with ``n`` occurrences of each of ``grams`` (see ``_grams``)."""
     known = np.unique(np.concatenate([(grams >> (8 * k)) & 255 for k in range(ORDER + 1)] + [[10]]).astype(int))
     size = len(known) + 1  # the last symbol stands for every byte that was never seen
     symbols = np.full(256, size - 1, np.int64)
@@ -90,7 +86,6 @@ def build_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Conte
     symbols[65:91] = symbols[97:123]
     parts = [symbols[(grams >> (8 * k)) & 255] for k in range(ORDER, -1, -1)]
 
-    probability = np.full((len(languages), 1, size), 1 / size)
     tables, node_of, first = [], np.zeros(1, np.int64), 0
     for order in range(ORDER + 1):
         context = np.zeros(len(grams), np.int64)
@@ -103,52 +98,53 @@ def build_trees(counts: pd.DataFrame, max_contexts: int = MAX_CONTEXTS) -> Conte
         row = np.full(size ** order, -1, np.int64)
         row[kept] = np.arange(len(kept))
         at = row[context] >= 0
-        table = np.zeros((len(languages), len(kept), size))
-        np.add.at(table, (label[at], row[context[at]], parts[ORDER][at]), n[at])
+        table = np.zeros((len(kept), size))
+        np.add.at(table, (row[context[at]], parts[ORDER][at]), n[at])
         # A context without its first symbol is the shorter one it escapes to.
         parent = node_of[kept % max(1, size ** (order - 1))] if order else np.zeros(len(kept), np.int64)
-        tables.append(_blend(table, (np.concatenate(tables, 1) if tables else probability)[:, parent]))
+        tables.append(_blend(table, (np.concatenate(tables) if tables else np.full((1, size), 1 / size))[parent]))
         longer = np.tile(node_of, size) if order else node_of
         node_of = np.where(row >= 0, row + first, longer)
         first += len(kept)
-    bits = -np.log2(np.maximum(np.concatenate(tables, 1), 1e-12)).astype(np.float32)
-    return ContextTrees(languages, symbols.astype(np.int32), size, node_of.astype(np.int32),
-                        bits.reshape(len(languages), -1))
+    bits = -np.log2(np.maximum(np.concatenate(tables), 1e-12)).astype(np.float32)
+    # Alphabets differ in size, so the bytes behind the last symbol share its chance.
+    bits[:, -1] += np.log2(max(1, 256 - len(known)))
+    return ContextTree(language, symbols.astype(np.int32), size, node_of.astype(np.int32), bits.ravel())
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ContextTrees | None:
-    """Context trees from a bounded sample of rows ``doc_id, text, lang``; None without any text.
+def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> list[ContextTree] | None:
+    """A context tree for every language of rows ``doc_id, text, lang``, by name; None without any text.
 
     At most about ``rows_per_language`` rows of a language are read, and only
     rows of up to ``SAMPLE_CHARS`` characters, so the counts that reach the
-    driver are bounded whatever the size of the corpus.
+    driver grow with the number of languages, not with the corpus.
     """
     usable = labelled.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text", "lang")
     sample = stratified_sample(usable, "lang", "doc_id", rows_per_language)
     counts = (sample.select("lang", "text").mapInArrow(_count_grams, "label string, gram long, n long")
               .groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    return build_trees(counts) if len(counts) else None
+    return [build_tree(language, rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
+            for language, rows in counts.groupby("label")] or None
 
 
-def code_lengths(texts: pa.Array, trees: ContextTrees) -> np.ndarray:
+def code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
     """Bits that each language's tree needs for each text: [row, language]."""
-    out = np.zeros((len(texts), len(trees.languages)))
-    size = trees.n_symbols
+    out = np.zeros((len(texts), len(trees)))
     for first, data, starts in byte_blocks(texts, pad=ORDER):
-        symbols = trees.symbols[data]
-        context = np.zeros(len(data) - ORDER, np.int32)
-        for back in range(ORDER):
-            context = context * size + symbols[back:len(data) - ORDER + back]
-        at = trees.nodes[context] * size + symbols[ORDER:]
         # Position p of the block is entry p - ORDER; the padding between rows isn't summed.
         begin, end = starts[:-1] - ORDER, starts[1:] - 2 * ORDER
-        for k, bits in enumerate(trees.bits):
-            total = np.concatenate(([0.0], np.cumsum(bits[at], dtype=np.float64)))
+        for k, tree in enumerate(trees):
+            symbols = tree.symbols[data]
+            context = np.zeros(len(data) - ORDER, np.int32)
+            for back in range(ORDER):
+                context = context * tree.n_symbols + symbols[back:len(data) - ORDER + back]
+            at = tree.nodes[context] * tree.n_symbols + symbols[ORDER:]
+            total = np.concatenate(([0.0], np.cumsum(tree.bits[at], dtype=np.float64)))
             out[first:first + len(begin), k] = total[end] - total[begin]
     return out
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
+def identify_languages(docs: DataFrame, trees: list[ContextTree] | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (the language's share of the posterior, 0 to 1) to rows with ``text``.
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts
@@ -164,7 +160,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
         bits = code_lengths(texts, model.value)
         best = bits.argmin(1)
         odds = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
-        names = pa.array(model.value.languages).take(pa.array(best))
+        names = pa.array([tree.language for tree in model.value]).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(1 / odds.sum(1))], ["lang", "score"])
 
     written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

@@ -13,17 +13,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4 == 2
 
 
-def stratified_sample(rows: DataFrame, label: str, key: str, per_label: int,
-                      max_labels: int = 64) -> DataFrame:
-    """About ``per_label`` rows of each of the ``max_labels`` commonest labels.
+def stratified_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of every label.
 
     Rows are picked by a hash of ``key``, so the same rows come back on every
     run. Rows without a label are skipped; labels with fewer rows keep them all.
     """
-    counts = (rows.where(F.col(label).isNotNull()).groupBy(label).count()
-              .orderBy(F.desc("count"), label).limit(max_labels).collect())
-    share = F.lit(0)
-    for row in counts:
-        part = int(_SCALE * min(1.0, per_label / row["count"]))
-        share = F.when(F.col(label) == row[label], part).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(_SCALE)) < share)
+    share = F.when(F.lit(False), 0)
+    for row in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect():
+        share = share.when(F.col(label) == row[label], int(_SCALE * min(1.0, per_label / row["count"])))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(_SCALE)) < share.otherwise(0))

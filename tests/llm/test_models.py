@@ -33,6 +33,17 @@ def test_languages_of_odd_rows(spark, docs):
     assert {r.lang_pred for r in identify_languages(docs(ODD), None).collect()} == {"und"}
 
 
+def test_every_language_is_learned(docs):
+    rng = np.random.default_rng(4)
+    words = {f"l{k:02}": ["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(8)] for k in range(70)}
+    text = lambda lang: " ".join(rng.choice(words[lang], 30))
+    # The languages that come last by name have the fewest rows.
+    rows = [(i, text(lang), lang) for k, lang in enumerate(words) for i in range(3 if k < 64 else 2)]
+    trees = fit_languages(docs(rows).withColumnRenamed("source", "lang"))
+    got = identify_languages(docs([(0, text(lang), lang) for lang in words]).drop("score"), trees).collect()
+    assert [r.lang_pred for r in got] == [r.source for r in got] == list(words)
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     rows = document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
