@@ -24,9 +24,11 @@ TOKEN_PATTERN = r"[\p{L}\p{Nl}\p{No}_]+"
 TOKEN_MIN_LEN = 2
 TOKEN_MAX_LEN = 15
 
-# Characters of an analyzed term run (Han and Hiragana stand alone).
+# Characters of an analyzed term run (Han and Hiragana stand alone). A combining
+# mark belongs to what stands before it, so none begins a run.
+_START = r"[\p{L}\p{N}_&&[^\p{IsHan}\p{IsHiragana}]]"
 _RUN = r"[\p{L}\p{N}\p{M}_&&[^\p{IsHan}\p{IsHiragana}]]"
-TERM_PATTERN = (r"[\p{IsHan}\p{IsHiragana}]|" + _RUN + r"+(?:['’.]" + _RUN + r"+)*")
+TERM_PATTERN = (r"[\p{IsHan}\p{IsHiragana}]|" + _START + _RUN + r"*(?:['’.]" + _RUN + r"+)*")
 
 
 def _col(c) -> Column:

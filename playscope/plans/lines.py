@@ -88,9 +88,9 @@ def scored_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scored_text(scored: DataFrame) -> DataFrame:
-    """Headerless tab-separated lines, scores with three decimals; line breaks in texts become spaces."""
+    """Headerless tab-separated lines, scores with three decimals; each line feed and carriage return in a text becomes a space."""
     formatted = scored.select(
-        "review_id", F.regexp_replace("review_text", "\r\n|[\r\n]", " ").alias("review_text"), "app_id",
+        "review_id", F.translate("review_text", "\r\n", "  ").alias("review_text"), "app_id",
         *[format_decimal(c).alias(c) for c in ("review_score", "app_avg_score", "app_max_score")],
         "total_reviews")
     return formatted.select(text_line(SCORED_COLUMNS).alias("value"))

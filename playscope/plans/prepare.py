@@ -32,22 +32,23 @@ def prepare(reviews: DataFrame, language: str = "english", n: int | None = PREPA
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:
-    """Tab-separated UTF-8 parts in row order, each with the export header
-    (blank name for the row number, dotted author fields). Fields holding a
-    tab, double quote or line break are quoted with inner quotes doubled;
-    nulls and empty strings are written as empty fields.
+    """Tab-separated UTF-8 parts in row order, which joined together are one file with one header.
+
+    The first part holds the export header (blank name for the row number,
+    dotted author fields). Fields holding a tab, double quote or line break are
+    quoted with inner quotes doubled; nulls and empty strings are written as
+    empty fields.
 
     ``prepare`` numbers rows with a distributed sort, so each of its
     partitions already holds a consecutive run of row numbers and part files
     come out in order without another shuffle. Fails if ``path`` exists.
     """
-    named = prepared.toDF(*PREPARED_HEADER)
-    (named.sortWithinPartitions(F.col("``"))
-     .write
-     .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").option("emptyValue", "").option("encoding", "UTF-8")
-     .csv(path))
+    options = {"sep": "\t", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = (prepared.sortWithinPartitions("row_number")
+            .select(F.to_csv(F.struct(*prepared.columns), options).alias("value")))
+    header = prepared.sparkSession.createDataFrame([("\t".join(PREPARED_HEADER),)], "value string").coalesce(1)
+    header.union(rows).write.text(path)
 
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

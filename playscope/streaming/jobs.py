@@ -9,6 +9,7 @@ committed batch. Each ``*_result`` function reads what the job wrote.
 Outputs live under ``out``:
 
     <out>/<table>/batch_id=<n>   rows a batch added (replaced on replay)
+    <out>/current/...            the current record of every review (see keyed)
     <out>/progress/batch_id=<n>  written last: the batch is complete
 """
 
@@ -23,14 +24,14 @@ from playscope.functions.text import blank_separators, blank_tabs, embedding_tok
 from playscope.operators.clustering import nearest_centre
 from playscope.operators.embedding import mean_embeddings
 from playscope.operators.joins import join_group_table
-from playscope.operators.ranking import running_max_before, smallest_key_cutoff
+from playscope.operators.ranking import running_max_before, smallest_key_cutoff, top_n
 from playscope.operators.records import CURRENT_ORDER, latest_records, review_labels
 from playscope.plans.publish import PUBLISH_LIMIT, PUBLISHED_COLUMNS
 from playscope.plans.reports import cluster_avg_score_report
 from playscope.schemas import REVIEW_SCHEMA
 from playscope.streaming.logs import (batch_path, latest_committed, mark_committed, read_log,
                                       run_available, write_batch)
-from playscope.streaming.state import advance_versions
+from playscope.streaming.keyed import PARTS, merge_latest, read_current
 
 # A record is late when its update time is this far below the greatest update
 # time among records exported before it (seven days, in seconds).
@@ -63,14 +64,16 @@ def _greatest(*values):
 def _unseen(batch: DataFrame, prev, landed: list[DataFrame]) -> DataFrame:
     """One row for each source row that no earlier batch brought.
 
-    Rows above the greatest source row so far are new. The few at or below it
-    are looked up in what has landed, so a record that comes late is kept.
+    Rows above the greatest source row so far are new. Only if some lie at or
+    below it are they looked up in what has landed from the lowest of them on,
+    so a record that comes late is kept and others cost nothing.
     """
     rows = batch.dropDuplicates(["source_row"])
     mark = prev and prev["max_source_row"]
-    if mark is None:
+    lowest = None if mark is None else batch.agg(F.min("source_row")).first()[0]
+    if lowest is None or lowest > mark:
         return rows
-    behind = F.col("source_row") <= mark
+    behind = F.col("source_row").between(lowest, mark)
     for log in landed:
         rows = rows.join(log.where(behind).select("source_row"), "source_row", "left_anti").select(*batch.columns)
     return rows
@@ -127,8 +130,8 @@ def ingest_status_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- latest records ---------------------------------------------------------------------
 
 def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Keep the current record per review in the state store and upsert the
-    changed reviews of every batch into ``changes``."""
+    """Keep the current record per review in the state store and merge the
+    changed reviews of every batch into ``current``."""
     cols = [c for c in stream.columns if c not in ("review_id", *CURRENT_ORDER)]
     latest = (stream.where(F.col("review_id").isNotNull())
               .groupBy("review_id")
@@ -138,7 +141,9 @@ def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: di
                for c in stream.columns]
 
     def upsert(batch, batch_id):
-        write_batch(batch.select(*ordered, "n_records"), _root(out, "changes"), batch_id)
+        prev = latest_committed(batch.sparkSession, _root(out, "progress"), batch_id)
+        # A review's count grows with each of its records, so it tells which row is newer.
+        merge_latest(batch.select(*ordered, "n_records"), _root(out, "current"), batch_id, prev, "review_id", ["n_records"])
         mark_committed(batch.sparkSession, _root(out, "progress"), batch_id)
 
     return run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
@@ -147,10 +152,7 @@ def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 def latest_reviews_result(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType(list(REVIEW_SCHEMA.fields) + [T.StructField("n_records", T.LongType())])
-    changes = _complete(spark, out, "changes", schema)
-    latest = latest_records(changes, "review_id", ("batch_id",),
-                            columns=[c for c in changes.columns if c != "batch_id"])
-    return latest.drop("batch_id")
+    return read_current(spark, _root(out, "current"), latest_committed(spark, _root(out, "progress"), 1 << 62), schema)
 
 
 # --- per-game score statistics ------------------------------------------------------------
@@ -242,10 +244,9 @@ def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
     are written to ``updates``."""
     def apply(batch, batch_id):
         spark = batch.sparkSession
-        changes = advance_versions(batch, _root(out, "versions"), batch_id, "review_id", CURRENT_ORDER,
-                                   ["app_id", "review_score"])
-        deltas = _score_deltas(changes)
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
+        changes = merge_latest(batch, _root(out, "current"), batch_id, prev, "review_id", CURRENT_ORDER, ["app_id", "review_score"])
+        deltas = _score_deltas(changes)
         stats = _advance_stats(spark, out, batch_id, deltas, prev)
         touched = deltas.select("app_id").distinct()
         write_batch(_game_stats_columns(stats.join(touched, "app_id")), _root(out, "updates"), batch_id)
@@ -284,7 +285,7 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
     seconds before the greatest update time seen."""
     def count(batch, batch_id):
         spark = batch.sparkSession
-        _, prev = _previous_state(spark, out, batch_id, _WINDOW_STATE)
+        last, prev = _previous_state(spark, out, batch_id, _WINDOW_STATE)
         rows = batch.select("source_row", "app_id", "timestamp_updated")
         rows = _unseen(rows, prev, [read_log(spark, _root(out, "seen"), _SEEN, before=batch_id)])
         seen = None if prev is None else prev["max_time"]
@@ -303,17 +304,16 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
         max_row = _greatest(top["r"], prev and prev["max_source_row"])
         max_time = _greatest(top["t"], seen)
         write_batch(spark.createDataFrame([(max_row, max_time)], _WINDOW_STATE), _root(out, "state"), batch_id)
-        # Days ending at or before the horizon can no longer receive records.
+        # Days ending at or before the horizon can no longer receive records; the others are carried on.
         horizon_day = None if max_time is None else (max_time - lateness) // 86400
-        old_horizon = None if seen is None else (seen - lateness) // 86400
-        closed = read_log(spark, _root(out, "counts"), _COUNTS)
-        closed = closed.where(F.col("batch_id") <= batch_id).withColumn(
-            "_d", F.unix_date("day"))
-        closed = closed.where(F.col("_d") < F.lit(horizon_day))
-        if old_horizon is not None:
-            closed = closed.where(F.col("_d") >= F.lit(old_horizon))
-        write_batch(closed.groupBy("app_id", "day").agg(F.sum("n").alias("n")),
-                    _root(out, "final"), batch_id)
+        days = spark.read.schema(_COUNTS).parquet(batch_path(_root(out, "counts"), batch_id))
+        if last is not None:
+            days = days.union(spark.read.schema(_COUNTS).parquet(batch_path(_root(out, "open"), last)))
+        days = days.groupBy("app_id", "day").agg(F.sum("n").alias("n")).persist()
+        is_final = F.coalesce(F.unix_date("day") < F.lit(horizon_day), F.lit(False))
+        write_batch(days.where(is_final), _root(out, "final"), batch_id)
+        write_batch(days.where(~is_final), _root(out, "open"), batch_id)
+        days.unpersist()
         flagged.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
@@ -327,15 +327,14 @@ def windowed_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --- incrementally published table ----------------------------------------------------------
 
-_CORE = ["review_id", "review_text", "app_id", "review_score", "cluster_id"]
-
-
-def _published_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("review_id", T.LongType()), T.StructField("review_text", T.StringType()),
-        T.StructField("app_id", T.LongType()), T.StructField("review_score", T.DoubleType()),
-        T.StructField("app_avg_score", T.DoubleType()), T.StructField("app_max_score", T.DoubleType()),
-        T.StructField("total_reviews", T.LongType()), T.StructField("cluster_id", T.IntegerType())])
+_CURRENT = T.StructType([
+    T.StructField("review_id", T.LongType()), T.StructField("review_text", T.StringType()),
+    T.StructField("app_id", T.LongType()), T.StructField("review_score", T.DoubleType()),
+    T.StructField("cluster_id", T.IntegerType())])
+_PUBLISH_STATE = T.StructType([T.StructField("limit", T.LongType())])
+_CLUSTERS = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("n", T.LongType()),
+                          T.StructField("exact_sum", T.DecimalType(38, 9))])
+_REPORT = "cluster_id int, doc_count bigint, avg_score double, rank int"
 
 
 def _publishable(stream: DataFrame, language: str) -> DataFrame:
@@ -346,70 +345,88 @@ def _publishable(stream: DataFrame, language: str) -> DataFrame:
                                         "votes_helpful").alias("review_score"))
 
 
+def _advance_clusters(spark, out, batch_id, changes, prev):
+    """Published reviews and their exact score sum per cluster after this batch."""
+    def entry(score, sign):
+        exact = (_dec(round_half_away(score), 24) * F.lit(sign).cast("decimal(2,0)")).cast("decimal(38,9)")
+        return F.struct("cluster_id", F.lit(sign).cast("bigint").alias("n"), exact.alias("exact_sum"))
+
+    entries = changes.where(F.col("cluster_id").isNotNull()).select(
+        F.inline(F.array(entry("review_score", 1), F.when(F.col("replaced").isNotNull(), entry("replaced.review_score", -1)))))
+    if prev is not None:
+        entries = entries.union(spark.read.schema(_CLUSTERS).parquet(batch_path(_root(out, "clusters"), prev)))
+    totals = (entries.where("n is not null").groupBy("cluster_id")
+              .agg(F.sum("n").alias("n"), F.sum("exact_sum").cast("decimal(38,9)").alias("exact_sum")))
+    write_batch(totals, _root(out, "clusters"), batch_id)
+    return spark.read.schema(_CLUSTERS).parquet(batch_path(_root(out, "clusters"), batch_id))
+
+
 def run_publish(stream: DataFrame, assignments: DataFrame, out: str, checkpoint: str,
                 limit: int | None = PUBLISH_LIMIT, language: str = "english",
-                report: bool = False, trigger: dict | None = None):
+                report: bool = False, trigger: dict | None = None, parts: int = PARTS):
     """Keep the published table equal to a full publish over every record seen.
 
-    Per batch: new and edited scored reviews replace their earlier versions,
-    the statistics of every game they touch are refreshed (exact decimal sums
-    and counts, maxima from the score log), labelled reviews are merged into
-    the previous table by
-    review_id, the table is cut back to the ``limit`` smallest review_ids and
-    written as the snapshot ``published/batch_id=<n>`` (None keeps all). With ``report`` the
-    cluster score report of the snapshot is written to ``report``.
+    Per batch: new and edited scored reviews are merged into ``current``, of
+    which only the parts that hold them are read and rewritten, and the
+    statistics of every game they touch are refreshed (exact decimal sums and
+    counts, maxima from the score log). Statistics change for many reviews at
+    once, so they stay in a table of their own and are joined on reading, where
+    the ``limit`` (None keeps all) applies as well. With ``report`` the cluster
+    score report is written to ``report`` after every batch.
     """
     labels = review_labels(assignments)
 
     def apply(batch, batch_id):
         spark = batch.sparkSession
-        changes = advance_versions(batch, _root(out, "versions"), batch_id, "review_id", CURRENT_ORDER,
-                                   ["app_id", "review_score"], carried=["review"])
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
-        exact = _advance_stats(spark, out, batch_id, _score_deltas(changes), prev)
-        avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
-        stats = exact.select(
-            "app_id", F.round(avg, 3).cast("double").alias("app_avg_score"),
-            round_half_away("max_score").alias("app_max_score"),
-            F.col("n").alias("total_reviews"))
-        winners = (changes.join(labels, "review_id")
-                   .select("review_id", blank_tabs("review").alias("review_text"), "app_id",
-                           round_half_away("review_score").alias("review_score"),
-                           F.col("cluster_id").cast("int").alias("cluster_id")))
-        core = winners
-        if prev is not None:
-            old = (spark.read.schema(_published_schema())
-                   .parquet(batch_path(_root(out, "published"), prev)).select(*_CORE))
-            core = old.join(winners.select("review_id"), "review_id", "left_anti").unionByName(winners)
-        core = core.persist()
-        cutoff = None if limit is None else smallest_key_cutoff(core, "review_id", limit)
-        if cutoff is not None:
-            core = core.where(F.col("review_id") <= F.lit(cutoff))
-        published = core.join(stats, "app_id").select(*PUBLISHED_COLUMNS)
-        write_batch(published, _root(out, "published"), batch_id)
+        labelled = latest_records(batch, "review_id", CURRENT_ORDER).join(labels, "review_id", "left").select(
+            "review_id", *CURRENT_ORDER, "app_id", "review_score", F.col("cluster_id").cast("int").alias("cluster_id"),
+            F.when(F.col("cluster_id").isNotNull(), blank_tabs("review")).alias("review_text"))
+        changes = merge_latest(labelled, _root(out, "current"), batch_id, prev, "review_id", CURRENT_ORDER,
+                               ["app_id", "review_score"], parts)
+        _advance_stats(spark, out, batch_id, _score_deltas(changes), prev)
+        write_batch(spark.createDataFrame([(limit,)], _PUBLISH_STATE), _root(out, "state"), batch_id)
         if report:
-            snapshot = spark.read.schema(_published_schema()).parquet(
-                batch_path(_root(out, "published"), batch_id))
-            write_batch(cluster_avg_score_report(snapshot), _root(out, "report"), batch_id)
-        core.unpersist()
+            clusters = _advance_clusters(spark, out, batch_id, changes, prev)
+            ranked = top_n(clusters.where("n > 0"), [F.col("n").desc(), F.col("cluster_id")], 10)
+            avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
+            rows = ranked.select("cluster_id", F.col("n").alias("doc_count"), avg.cast("double").alias("avg_score"),
+                                 F.col("rank").cast("int").alias("rank"))
+            if limit is not None and (clusters.agg(F.sum("n")).first()[0] or 0) > limit:
+                rows = cluster_avg_score_report(_published(spark, out, batch_id))  # totals cover reviews beyond the limit
+            write_batch(rows, _root(out, "report"), batch_id)
         mark_committed(spark, _root(out, "progress"), batch_id)
 
     return run_available(_publishable(stream, language).writeStream.foreachBatch(apply), checkpoint, trigger)
 
 
+def _published(spark: SparkSession, out: str, batch_id: int | None) -> DataFrame:
+    rows = read_current(spark, _root(out, "current"), batch_id, _CURRENT).where(F.col("cluster_id").isNotNull())
+    if batch_id is None:
+        stats = spark.createDataFrame([], _STATS)
+    else:
+        stats = spark.read.schema(_STATS).parquet(batch_path(_root(out, "stats"), batch_id))
+        limit = spark.read.schema(_PUBLISH_STATE).parquet(batch_path(_root(out, "state"), batch_id)).first()["limit"]
+        cutoff = None if limit is None else smallest_key_cutoff(rows, "review_id", limit)
+        if cutoff is not None:
+            rows = rows.where(F.col("review_id") <= F.lit(cutoff))
+    avg = F.col("exact_sum") / F.col("n").cast("decimal(20,0)")
+    stats = stats.select("app_id", F.round(avg, 3).cast("double").alias("app_avg_score"),
+                         round_half_away("max_score").alias("app_max_score"), F.col("n").alias("total_reviews"))
+    return (join_group_table(rows, stats, "app_id")
+            .withColumn("review_score", round_half_away("review_score")).select(*PUBLISHED_COLUMNS))
+
+
 def published_result(spark: SparkSession, out: str) -> DataFrame:
-    last = latest_committed(spark, _root(out, "progress"), 1 << 62)
-    if last is None:
-        return spark.createDataFrame([], _published_schema())
-    return spark.read.schema(_published_schema()).parquet(batch_path(_root(out, "published"), last))
+    """The published table after the last complete batch."""
+    return _published(spark, out, latest_committed(spark, _root(out, "progress"), 1 << 62))
 
 
 def cluster_report_result(spark: SparkSession, out: str) -> DataFrame:
     last = latest_committed(spark, _root(out, "progress"), 1 << 62)
-    schema = "cluster_id int, doc_count bigint, avg_score double, rank int"
     if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(_root(out, "report"), last))
+        return spark.createDataFrame([], _REPORT)
+    return spark.read.schema(_REPORT).parquet(batch_path(_root(out, "report"), last))
 
 
 # --- live cluster labels ------------------------------------------------------------------

@@ -47,9 +47,19 @@ def run_available(writer, checkpoint: str, trigger: dict | None = None):
 
 
 def latest_committed(spark: SparkSession, progress_root: str, before: int):
-    """The greatest batch id below ``before`` whose progress row was written, or None."""
-    marks = read_log(spark, progress_root, T.StructType([T.StructField("done", T.BooleanType())]),
-                     before=before)
+    """The greatest batch id below ``before`` whose progress row was written, or None.
+
+    As a rule that is the one just before, which is looked up first; other marks
+    are only read if it isn't there.
+    """
+    mark = T.StructType([T.StructField("done", T.BooleanType())])
+    try:
+        if spark.read.schema(mark).parquet(batch_path(progress_root, before - 1)).first():
+            return before - 1
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    marks = read_log(spark, progress_root, mark, before=before)
     row = marks.agg(F.max("batch_id").alias("b")).first()
     return None if row is None else row["b"]
 

@@ -14,7 +14,8 @@ from playscope.plans import clustering, overview, publish, reports, scoring, ter
 from tests.helpers import duck
 
 RUN = r"[\p{L}\p{N}\p{M}_--[\p{Han}\p{Hiragana}]]"
-TERM = r"[\p{Han}\p{Hiragana}]|" + RUN + r"+(?:['’.]" + RUN + r"+)*"
+START = r"[\p{L}\p{N}_--[\p{Han}\p{Hiragana}]]"
+TERM = r"[\p{Han}\p{Hiragana}]|" + START + RUN + r"*(?:['’.]" + RUN + r"+)*"
 
 
 def py_terms(text):

@@ -11,6 +11,7 @@ from playscope.jobs import (cluster_reviews, parse_review_lines, prepare_reviews
                             profile_relevancy, publish_reviews, publish_scores, published_reports,
                             score_reviews, validate_reviews)
 from playscope.plans import clustering, lines, overview, publish
+from playscope.schemas import PREPARED_HEADER
 from playscope.sources import tables
 
 
@@ -75,8 +76,12 @@ def test_publish_then_reports(spark, sf001, out):
                        "max_score_reviews", "top_reviews"}
 
 
-def test_prepare_job_writes_header_once_per_part(spark, sf001, out):
+def test_prepared_parts_join_to_one_file_with_one_header(spark, sf001, out):
     assert prepare_reviews.main([f"{sf001}/game_reviews.parquet", f"{out}/tsv", "english", "50"]) == 0
+    parts = sorted(name for name in os.listdir(f"{out}/tsv") if name.startswith("part-"))
+    joined = b"".join(open(f"{out}/tsv/{name}", "rb").read() for name in parts).decode().split("\n")
+    assert len(parts) > 1 and joined.count("\t".join(PREPARED_HEADER)) == 1
+    assert [line.split("\t")[0] for line in joined] == ["", *map(str, range(50)), ""]
     typed = lines.parse_lines(
         spark.read.text(f"{out}/tsv").select(F.lit("f").alias("file_name"),
                                              F.lit(None).cast("bigint").alias("line_no"),

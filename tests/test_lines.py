@@ -4,6 +4,7 @@ plain Python reading of the same rules, plus awkward lines built here."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playscope.plans.lines import (drop_marker, dropped_line_counts, malformed_report, parse_lines,
                                    relevancy_lines, scored_lines, scored_text)
@@ -127,5 +128,7 @@ def test_awkward_lines(spark):
     out = scored_text(scored).collect()
     assert len(out) == 3
     assert out[0]["value"].split("\t")[3:] == ["18.000", "18.000", "18.000", "3"]
+    broken = scored.limit(1).withColumn("review_text", F.lit("a\r\nb\rc"))
+    assert scored_text(broken).first()["value"].split("\t")[1] == "a  b c"
     rel, rel_dropped = relevancy_lines(df)
     assert rel.count() == 5 and rel_dropped.count() == 1

@@ -5,6 +5,8 @@ import tempfile
 
 import pytest
 
+from playscope.plans.publish import publish
+from playscope.plans.reports import cluster_avg_score_report
 from playscope.streaming import jobs
 from playscope.streaming.sources import review_stream
 from tests.builders import review, reviews_df
@@ -103,3 +105,19 @@ def test_results_leave_out_a_batch_that_was_stopped_half_way(spark):
     jobs.run_ingest(stream, f"{root}/out", f"{root}/ckpt")
     reviews_df(spark, [_r(2, 2, 1, 7, 1.0)]).write.parquet(f"{root}/out/valid/batch_id=1")
     assert [r.source_row for r in jobs.ingest_result(spark, f"{root}/out").collect()] == [1]
+
+
+def test_a_small_batch_leaves_most_files_alone(spark):
+    first = [_r(k, k, 1, k % 5, 50.0 * k) for k in range(400)]
+    stream, root = _stream(spark, [first, [_r(7, 1000, 2, 1, 0.0), _r(900, 1001, 2, 1, 5.0)], [_r(7, 999, 1, 1, 9.0)]])
+    labels = spark.createDataFrame([(k, k % 3) for k in range(1000)], "review_id long, cluster_id int")
+    jobs.run_publish(stream, labels, f"{root}/out", f"{root}/ckpt", parts=16, limit=300, report=True)
+    written = [len([name for name in os.listdir(f"{root}/out/current/rows/batch_id={n}") if name.startswith("part=")])
+               for n in range(3)]
+    assert written[0] == 16 and written[1] <= 2 and written[2] == 1
+    everything = reviews_df(spark, [r for rows in ([*first, _r(7, 1000, 2, 1, 0.0), _r(900, 1001, 2, 1, 5.0)],) for r in rows])
+    want = publish(everything, labels, limit=300)
+    got = jobs.published_result(spark, f"{root}/out")
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect()) and got.count() == 300
+    report = jobs.cluster_report_result(spark, f"{root}/out").collect()
+    assert sorted(report) == sorted(cluster_avg_score_report(want).collect())

@@ -65,3 +65,10 @@ def test_tokens_match_python_rules(spark, sf001):
     texts = {r["source_row"]: r["review"] for r in reviews.select("source_row", "review").collect()}
     bad = [s for s, t in texts.items() if got[s] != python_tokens(t)]
     assert not bad, [(s, texts[s], got[s], python_tokens(texts[s])) for s in bad[:3]]
+
+
+def test_terms_never_start_with_a_combining_mark(spark):
+    texts = ["Café NIÑO, don't 10/10 a mp3player ❤️", "❤️great \u0301x e\u0301a", "か\u3099a", "\ufe0f"]
+    rows = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, text string")
+    got = {r.k: r.terms for r in rows.select("k", analyzed_terms("text").alias("terms")).collect()}
+    assert got == {0: ["café", "niño", "don't", "10", "10", "a", "mp3player"], 1: ["great", "x", "e\u0301a"], 2: ["か", "a"], 3: []}
