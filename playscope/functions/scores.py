@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Weights of the review score: base points for a recommendation, points per
 # minute played, points per helpful vote.
@@ -62,6 +64,16 @@ def format_decimal(c, digits: int = 3) -> Column:
     return F.format_string(f"%.{digits}f", round_half_away(c, digits))
 
 
+@F.arrow_udf(T.StringType())
+def shortest_decimal(values: pa.Array) -> pa.Array:
+    """The shortest text that reads back as the same double, such as '0.25' or '5e-05', whatever the locale.
+
+    This takes a Python worker because the JVM's own text for a double isn't
+    always the shortest.
+    """
+    return pa.array([None if value is None else repr(value) for value in values.to_pylist()], pa.string())
+
+
 def ratio_to_max(x, group_max) -> Column:
     """x / group_max as a double, 0.0 when the maximum is 0."""
     x, group_max = _col(x), _col(group_max)

@@ -24,7 +24,7 @@ def main(argv=None) -> int:
     spark = session("profile_relevancy")
     lines = scan_lines(spark, args[0])
     rel, dropped = relevancy_lines(lines)
-    relevancy_text(rel).write.text(args[1])
+    relevancy_text(rel).select("line").write.text(args[1])
     report({"written": spark.read.text(args[1]).count(),
             "dropped_missing_input": dropped.count(),
             "dropped_lines": dropped_line_counts(lines)})

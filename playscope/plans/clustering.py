@@ -20,6 +20,7 @@ from playscope.operators.expand import expand_counts
 from playscope.operators.joins import join_group_table
 from playscope.operators.ranking import first_rows
 from playscope.operators.records import latest_records, review_labels
+from playscope.session import scratch_path
 from playscope.sources import tables
 from playscope.sources.exports import scan_reviews
 from playscope.sources.sinks import write_csv
@@ -209,10 +210,16 @@ def assign_nearest_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_label_centres(points, vector_dimension(vectors))
 
 
+def written_points(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The embedded clusterable rows, written once to the shared scratch folder: fits and labels read them often."""
+    path = scratch_path(reviews.sparkSession, "points")
+    embed(clusterable_rows(reviews), vectors).write.parquet(path)
+    return reviews.sparkSession.read.parquet(path)
+
+
 def _clustered_points(spark, data_dir):
     reviews = tables.game_reviews(spark, data_dir)
-    points = embed(clusterable_rows(reviews), tables.word_vectors(spark, data_dir))
-    return reviews, points
+    return reviews, written_points(reviews, tables.word_vectors(spark, data_dir))
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,31 +234,64 @@ def cluster_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cluster_reviews(spark: SparkSession, reviews_path: str, vectors_path: str,
-                        out_path: str, limit: int | None = None) -> dict:
+                        out_path: str, limit: int | None = None, history: str | None = None) -> dict:
     """Cluster the export and write (review_id, cluster_id) as CSV with a header.
 
     With ``limit`` only the first ``limit`` exported rows by source_row are
     used (before the language filter) and the output goes to
     ``<out_path>_sample``. Returns the output path, the number of clustered
-    rows and the mean silhouette of the clustered rows.
+    rows and the mean silhouette of the clustered rows, and adds them to the
+    table of earlier runs at ``history``.
     """
     reviews = scan_reviews(spark, reviews_path)
     if limit:
         reviews = first_rows(reviews, "source_row", limit)
         out_path = out_path.rstrip("/") + "_sample"
     vectors = scan_word_vectors(spark, vectors_path)
-    points = embed(clusterable_rows(reviews), vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    clustered = assign(fit_clusters(points), points).persist(StorageLevel.MEMORY_AND_DISK)
-    out = record_clusters(reviews.select("review_id"), clustered)
-    write_csv(out, out_path)
-    sil = silhouette_table(clustered.withColumnRenamed("cluster_id", "label"),
-                           vector_dimension(vectors), weight_col="copies")
-    overall = sil.where(F.col("cluster_id").isNull()).first()
-    report = {"output": out_path, "clustered_rows": clustered.agg(F.sum("copies")).first()[0],
-              "silhouette": None if overall is None else overall["silhouette"]}
-    clustered.unpersist()
-    points.unpersist()
-    return report
+    clustered = fitted_clusters(written_points(reviews, vectors))
+    write_csv(record_clusters(reviews.select("review_id"), clustered), out_path)
+    quality = run_quality(clustered, vector_dimension(vectors))
+    if history:
+        record_run(quality, history, out_path)
+    overall = quality.where(F.col("cluster_id").isNull()).first()
+    return {"output": out_path, "clustered_rows": overall["n"], "silhouette": overall["silhouette"]}
+
+
+def fitted_clusters(points: DataFrame) -> DataFrame:
+    """``points`` with the labels of a fresh fit; without points there is nothing to fit."""
+    if points.isEmpty():
+        return points.withColumn("cluster_id", F.lit(None).cast("int"))
+    return assign(fit_clusters(points), points)
+
+
+def run_quality(clustered: DataFrame, dim: int) -> DataFrame:
+    """``cluster_id, n, center, silhouette`` of a run's clusters, and a row with null ``cluster_id`` for all rows.
+
+    ``copies`` says how many rows a point stands for. Silhouettes are null when
+    there is only one cluster.
+    """
+    if clustered.isEmpty():
+        return clustered.sparkSession.createDataFrame([(None, 0, None, None)], "cluster_id int, n long, center array<double>, silhouette double")
+    labelled = clustered.withColumnRenamed("cluster_id", "label")
+    table = silhouette_table(labelled, dim, weight_col="copies")
+    means = F.array(*[F.sum(F.col("features")[i] * F.col("copies")) / F.sum("copies") for i in range(dim)])
+    centers = labelled.groupBy(F.col("label").cast("int").alias("cluster_id")).agg(means.alias("center"))
+    return (table.join(centers, "cluster_id", "left")
+            .select("cluster_id", "n", "center", "silhouette"))
+
+
+def record_run(quality: DataFrame, history: str, output: str) -> None:
+    """Add a run's overall silhouette and number of rows to the table of runs at ``history``."""
+    (quality.where(F.col("cluster_id").isNull())
+     .select(F.current_timestamp().alias("finished_at"), F.lit(output).alias("output"), "n", "silhouette")
+     .coalesce(1).write.mode("append").parquet(history))
+
+
+def cluster_reviews_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of a fresh clustering of all clusterable rows."""
+    vectors = tables.word_vectors(spark, data_dir)
+    clustered = fitted_clusters(written_points(tables.game_reviews(spark, data_dir), vectors))
+    return run_quality(clustered, vector_dimension(vectors))
 
 
 def fixed_centres(reviews: DataFrame, assignments: DataFrame, vectors: DataFrame):

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playscope.functions.scores import exact_mean, format_decimal, review_score, round_half_away
+from playscope.functions.scores import exact_mean, format_decimal, review_score, round_half_away, shortest_decimal
 from playscope.functions.text import blank_tabs
 from playscope.operators.joins import join_group_table
 from playscope.plans.profiles import with_profile_features, with_relevancy
@@ -117,8 +117,15 @@ def relevancy_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def relevancy_text(rel: DataFrame) -> DataFrame:
-    """One tab-separated line per record with the five fields."""
-    return rel.select(text_line(RELEVANCY_COLUMNS).alias("value"))
+    """``line`` with the five fields of each record separated by tabs, next to the values it was made of.
+
+    Tabs and line breaks within a value become spaces, and numbers keep all of
+    their digits, so a line can be read back without loss.
+    """
+    blank = [F.translate(name, "\t\n\r", "   ").alias(name) if kind == "string" else F.col(name) for name, kind in rel.dtypes]
+    digits = [shortest_decimal(name).alias(f"_{name}") for name in ("relevancy", "profile_relevancy")]
+    fields = ["app_name", "review_id", "profile", "_relevancy", "_profile_relevancy"]
+    return rel.select(*blank).select("*", *digits).select(text_line(fields).alias("line"), *RELEVANCY_COLUMNS)
 
 
 # --- queries over a data folder ----------------------------------------------------
@@ -139,5 +146,10 @@ def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_lines(tables.review_lines(spark, data_dir))[0]
 
 
+def profile_relevancy_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the relevancy job writes, with their values."""
+    return relevancy_text(profile_relevancy(spark, data_dir))
+
+
 def profile_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return relevancy_lines(tables.review_lines(spark, data_dir))[0]

@@ -21,6 +21,7 @@ from playscope.plans.scoring import attach_stats, with_score
 from playscope.sources import tables
 from playscope.sources.delimited import records_by_position, scan_text
 from playscope.sources.exports import scan_assignments, scan_reviews
+from playscope.sources.sinks import written
 
 PUBLISH_LIMIT = 1_000_000
 PUBLISHED_COLUMNS = ["review_id", "review_text", "app_id", "review_score", "app_avg_score",
@@ -70,17 +71,16 @@ def publish_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(tables.game_reviews(spark, data_dir), tables.cluster_assignments(spark, data_dir))
 
 
-def write_published(published: DataFrame, path: str) -> None:
-    """Replace the serving table at ``path``, one row per review_id.
+def write_published(published: DataFrame, path: str) -> int:
+    """Replace the serving table at ``path``, one row per review_id; return its number of rows.
 
     Rows are range-partitioned on (app_id, review_id) and sorted, so Parquet
     statistics let a per-game lookup skip row groups, and a game with many
     reviews spreads over several files. Overwriting makes a rerun after a
     stop produce the same table with no duplicates.
     """
-    (published.repartitionByRange("app_id", "review_id")
-     .sortWithinPartitions("app_id", "review_id")
-     .write.mode("overwrite").parquet(path))
+    rows = published.repartitionByRange("app_id", "review_id").sortWithinPartitions("app_id", "review_id")
+    return written(rows, lambda rows: rows.write.mode("overwrite").parquet(path))
 
 
 def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, out_path: str,
@@ -90,9 +90,8 @@ def run_publish(spark: SparkSession, reviews_path: str, assignments_path: str, o
     assignments = scan_assignments(spark, assignments_path)
     scored = scored_set(reviews)
     labelled = scored.join(review_labels(assignments), "review_id")
-    write_published(publish(reviews, assignments, limit), out_path)
-    return {"scored": scored.count(), "labelled": labelled.count(),
-            "published": spark.read.parquet(out_path).count()}
+    published = write_published(publish(reviews, assignments, limit), out_path)
+    return {"scored": scored.count(), "labelled": labelled.count(), "published": published}
 
 
 def run_publish_scored(spark: SparkSession, scored_path: str, assignments_path: str, out_path: str,
@@ -104,8 +103,7 @@ def run_publish_scored(spark: SparkSession, scored_path: str, assignments_path:
     lines = records_by_position(scan_text(spark, scored_path), SCORED_POSITIONS)
     order = [F.col("review_score").desc(), F.col("app_id"), F.col("review_text")]
     scored = top_n_per_group(lines, "review_id", order, 1).drop("rank")
-    write_published(publish_scored(scored, scan_assignments(spark, assignments_path), limit), out_path)
-    return {"published": spark.read.parquet(out_path).count()}
+    return {"published": write_published(publish_scored(scored, scan_assignments(spark, assignments_path), limit), out_path)}
 
 
 # --- the same results in DuckDB SQL --------------------------------------------------

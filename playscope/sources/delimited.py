@@ -17,7 +17,8 @@ from playscope.schemas import FLAG_COLUMNS, FLAT_FIELDS, PREPARED_HEADER, flat_n
 
 ARITY = len(PREPARED_HEADER)
 _INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+#: Decimal numbers as exports write them.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 # --- readers -------------------------------------------------------------------
@@ -84,7 +85,7 @@ def typed_field(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
     if isinstance(dtype, T.DoubleType):
-        return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+        return F.when(field.rlike(DECIMAL), field.try_cast("double"))
     if isinstance(dtype, T.BooleanType):
         low = F.lower(field)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

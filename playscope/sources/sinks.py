@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
+def written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write ``rows`` and return how many there were, counted on the way, so that no plan runs again for it.
+
+    ``write`` mustn't range-partition the rows, which reads them twice.
+    """
+    seen = Observation()
+    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
 def text_line(cols: Sequence[str], sep: str = "\t"):
     """One line of ``cols`` joined by ``sep``; nulls become empty fields."""
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])

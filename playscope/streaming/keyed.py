@@ -51,10 +51,12 @@ def merge_latest(batch: DataFrame, root: str, batch_id: int, previous: int | Non
     The row of a key with the greatest ``order`` values is current; copies and
     older versions change nothing. ``previous`` is the last complete batch, None
     for the first one. Changed rows have the columns of ``batch`` and
-    ``replaced``: the ``payload`` of the version before, null for a new key.
+    ``replaced``: the ``payload`` (``order`` if not named) of the version before,
+    null for a new key.
     ``parts`` counts for a new table only.
     """
     spark = batch.sparkSession
+    payload = payload or order
     versions = _versions(spark, root, previous, parts)
     newest = latest_records(batch, key, order).withColumn("part", F.pmod(F.xxhash64(key), F.lit(len(versions))).cast("int")).persist()
     touched = [row["part"] for row in newest.select("part").distinct().collect()]  # at most one row for each part
@@ -69,7 +71,7 @@ def merge_latest(batch: DataFrame, root: str, batch_id: int, previous: int | Non
     before = F.when(F.col("changed") & F.col("old").isNotNull(), F.struct(*[F.col(f"old.{c}").alias(c) for c in payload]))
     rows = both.withColumn("changed", changed).select(
         *[F.when(F.col("changed"), F.col("new")[c]).otherwise(F.col("old")[c]).alias(c) for c in batch.columns],
-        (before if payload else F.lit(None)).cast(replaced).alias("replaced"),
+        before.cast(replaced).alias("replaced"),
         F.when(F.col("changed"), F.lit(batch_id)).otherwise(F.col("old.since")).cast("long").alias("since"),
         F.pmod(F.xxhash64("_key"), F.lit(len(versions))).cast("int").alias("part"))
     rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(batch_path(f"{root}/rows", batch_id))

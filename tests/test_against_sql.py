@@ -2,7 +2,7 @@
 
 import pytest
 
-from playscope.plans import overview, prepare, profiles, publish, reports, scoring
+from playscope.plans import overview, prepare, profiles, publish, reports, scoring, trends
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     (reports.score_lookup, reports.SCORE_LOOKUP_SQL),
     (reports.top_reviews_per_game, reports.TOP_REVIEWS_PER_GAME_SQL),
     (reports.cluster_game_mix, reports.CLUSTER_GAME_MIX_SQL),
+    (trends.co_reviewed_games, trends.CO_REVIEWED_GAMES_SQL),
+    (trends.game_monthly_trend, trends.GAME_MONTHLY_TREND_SQL),
     (prepare.prepare_reviews, prepare.PREPARE_REVIEWS_SQL),
 ]
 
