@@ -1,10 +1,12 @@
-"""Find benchmark passages in documents, allowing for small edits.
+"""Find quotes from benchmark texts in documents, allowing for small edits.
 
-Benchmark texts are cut into overlapping passages. By the q-gram lemma, a
-region within ``k`` edits of a passage of ``m`` characters shares at least
+A quote counts if it holds a stretch of ``PASSAGE`` characters of an item,
+wherever that begins, or the whole of a shorter item. By the q-gram lemma, a
+region within ``k`` edits of a stretch of ``m`` characters shares at least
 ``m - q + 1 - k * q`` of its q-grams, all on nearly the same diagonal. Shared
-q-grams are counted in overlapping bands of diagonals; bands that reach the
-bound are verified by an alignment confined to the band.
+q-grams are counted for each item in overlapping bands of diagonals; where a
+band reaches the bound within the length of a stretch, the stretches around
+are verified by an alignment confined to the band.
 """
 
 from __future__ import annotations
@@ -19,10 +21,9 @@ from pyspark.sql import functions as F
 from playscope.llm.text import as_bytes
 from playscope.sources.tables import read_table
 
-#: Length of a q-gram, of a passage and between the starts of passages, in normalised bytes.
+#: Length of a q-gram and of the stretch that makes a quote, in normalised bytes: about 100 characters as written.
 Q = 12
-PASSAGE = 100
-STRIDE = 50
+PASSAGE = 80
 #: Shortest benchmark text that is searched for, and the share of edits allowed in a passage.
 SHORTEST = 30
 EDIT_SHARE = 0.06
@@ -30,8 +31,9 @@ EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
 #: Bytes of document text compared at once.
 TEXT_BYTES = 1 << 20
-#: Pairs of places with a common q-gram that are counted at once.
+#: Pairs of places with a common q-gram that are counted at once, and stretches aligned at once.
 MATCHES = 1 << 20
+STRETCHES = 1 << 14
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -57,17 +59,22 @@ def _codes(data: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class PassageIndex:
-    """Passages of some benchmark texts and where each q-gram occurs in them."""
+class ItemIndex:
+    """Some benchmark texts, one after the other, and where each q-gram occurs in them."""
 
-    items: np.ndarray      # item id of each passage
-    passages: np.ndarray   # [passage, PASSAGE] bytes, padded with 0
-    sizes: np.ndarray
+    items: np.ndarray      # id of each item
+    data: np.ndarray       # their bytes
+    starts: np.ndarray     # where each begins, then the end of the last
     codes: np.ndarray      # sorted distinct q-gram hashes
     first: np.ndarray      # of each hash, the first of its places
-    places: np.ndarray     # passage * PASSAGE + offset
+    places: np.ndarray     # positions in data
     present: np.ndarray    # whether any q-gram has these low bits
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """Length of the stretches of each item."""
+        return np.minimum(np.diff(self.starts), PASSAGE)
+
     @property
     def edits(self) -> np.ndarray:
         return np.floor(self.sizes * EDIT_SHARE).astype(np.int64)
@@ -78,22 +85,22 @@ class PassageIndex:
         return np.maximum(1, self.sizes - Q + 1 - self.edits * Q)
 
 
-def index_passages(items: list[tuple[int, bytes]]) -> PassageIndex | None:
+def index_items(items: list[tuple[int, bytes]]) -> ItemIndex | None:
     """An index of ``(item id, normalised text)``; None if all are shorter than ``SHORTEST``."""
-    cut = [(item, text[at:at + PASSAGE]) for item, text in items if len(text) >= SHORTEST
-           for at in sorted({*range(0, max(1, len(text) - PASSAGE), STRIDE), max(0, len(text) - PASSAGE)})]
-    if not cut:
+    items = [(item, text) for item, text in items if len(text) >= SHORTEST]
+    if not items:
         return None
-    sizes = np.array([len(text) for _, text in cut])
-    passages = np.frombuffer(b"".join(text.ljust(PASSAGE, b"\0") for _, text in cut), np.uint8).reshape(-1, PASSAGE)
-    codes = np.concatenate([_codes(row[:size]) for row, size in zip(passages, sizes)])
-    places = np.concatenate([np.arange(size - Q + 1) + k * PASSAGE for k, size in enumerate(sizes)])
+    starts = np.cumsum([0, *[len(text) for _, text in items]])
+    data = np.frombuffer(b"".join(text for _, text in items), np.uint8)
+    codes = _codes(data)
+    places = np.arange(len(codes))
+    whole = places + Q <= starts[np.searchsorted(starts, places, side="right")]  # not across two items
+    codes, places = codes[whole], places[whole]
     order = np.argsort(codes, kind="stable")
     distinct, first = np.unique(codes[order], return_index=True)
     present = np.zeros(1 << _TABLE_BITS, bool)
     present[(distinct & np.uint64(len(present) - 1)).astype(np.int64)] = True
-    return PassageIndex(np.array([item for item, _ in cut]), passages, sizes, distinct,
-                        np.append(first, len(codes)), places[order], present)
+    return ItemIndex(np.array([item for item, _ in items]), data, starts, distinct, np.append(first, len(codes)), places[order], present)
 
 
 def _align(patterns: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -112,9 +119,9 @@ def _align(patterns: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> np.n
     return cost.min(1)
 
 
-def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex, matches: int = MATCHES) -> np.ndarray:
-    """Rows ``(text, passage, edits)`` for the texts between ``starts`` of ``data`` that hold a passage."""
-    none = np.zeros((0, 3), np.int64)
+def find_quotes(data: np.ndarray, starts: np.ndarray, index: ItemIndex, matches: int = MATCHES) -> np.ndarray:
+    """Distinct rows ``(text, item)`` for the texts between ``starts`` of ``data`` that quote an item, both as numbers."""
+    none = np.zeros((0, 2), np.int64)
     codes = _codes(data)
     hits = np.flatnonzero(index.present[(codes & np.uint64(len(index.present) - 1)).astype(np.int64)])
     # A region as long as the longest passage and its edits must hold the least bound of hits.
@@ -138,42 +145,67 @@ def find_passages(data: np.ndarray, starts: np.ndarray, index: PassageIndex, mat
                    int(np.searchsorted(hits, hits[first] + 4 * reach)))
         found.append(_verified(data, starts, index, hits[first:stop], at[first:stop]))
         first = stop if stop == len(hits) else int(np.searchsorted(hits, hits[stop] - 2 * reach))
-    return np.concatenate(found)
+    return np.unique(np.concatenate(found), axis=0)
 
 
-def _verified(data: np.ndarray, starts: np.ndarray, index: PassageIndex, hits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The passages found around ``hits``, positions in ``data`` of the q-grams numbered ``at``."""
-    edits, bounds = index.edits, index.bounds
+def _verified(data: np.ndarray, starts: np.ndarray, index: ItemIndex, hits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The quotes found around ``hits``, positions in ``data`` of the q-grams numbered ``at``."""
+    sizes, edits, bounds = index.sizes, index.edits, index.bounds
     count = index.first[at + 1] - index.first[at]
     place = index.places[np.repeat(index.first[at] - np.cumsum(count) + count, count) + np.arange(count.sum())]
-    hits, passage = np.repeat(hits, count), place // PASSAGE
+    hits = np.repeat(hits, count)
+    item = np.searchsorted(index.starts, place, side="right") - 1
     text = np.searchsorted(starts, hits, side="right") - 1
-    diagonal = hits - place % PASSAGE + PASSAGE
+    diagonal = hits - place + len(index.data)
     # Bands are two budgets wide and start one budget apart, so edits never carry a region out of both.
     band = int(edits.max()) + 1
-    keys = np.concatenate([np.stack([text, passage, diagonal // band - shift], 1) for shift in (0, 1)])
-    keys, shared = np.unique(keys, axis=0, return_counts=True)
-    keys = keys[shared >= bounds[keys[:, 1]]]
-    begin = keys[:, 2] * band - PASSAGE - band
-    regions = begin[:, None] + np.arange(PASSAGE + 4 * band)
-    inside = (regions >= starts[keys[:, 0]][:, None]) & (regions < starts[keys[:, 0] + 1][:, None])
+    keys = np.concatenate([np.stack([text, item, diagonal // band - shift, place, hits], 1) for shift in (0, 1)])
+    keys = keys[np.lexsort((keys[:, 4], keys[:, 2], keys[:, 1], keys[:, 0]))]
+    # Where a band begins to hold enough q-grams for a stretch of its item.
+    last = np.arange(len(keys)) + bounds[keys[:, 1]] - 1
+    end = keys[np.minimum(last, len(keys) - 1)]
+    near = end[:, 4] - keys[:, 4] <= (sizes + edits)[keys[:, 1]] - Q
+    found = keys[(last < len(keys)) & (end[:, :3] == keys[:, :3]).all(1) & near][:, :4]
+    # An exact quote begins with its first q-gram, so that stretch is tried first for every item.
+    _, once = np.unique(found[:, :2], axis=0, return_index=True)
+    good = _quoted(data, starts, index, found[once], band)
+    left = found[~np.isin(found[:, 0] * len(sizes) + found[:, 1], good[:, 0] * len(sizes) + good[:, 1])]
+    # Edits can hide the q-grams before the first one that is shared.
+    hidden = np.arange(int(edits.max()) * Q + 1)
+    rest = [good]
+    for k in range(0, len(left), max(1, STRETCHES // len(hidden))):
+        block = np.repeat(left[k:k + max(1, STRETCHES // len(hidden))], len(hidden), axis=0)
+        block[:, 3] -= np.tile(hidden, len(block) // len(hidden))
+        rest.append(_quoted(data, starts, index, block, band))
+    return np.concatenate(rest)
+
+
+def _quoted(data: np.ndarray, starts: np.ndarray, index: ItemIndex, found: np.ndarray, band: int) -> np.ndarray:
+    """Those ``(text, item)`` of the rows ``(text, item, lane, place)`` whose stretch at ``place`` is within its budget."""
+    item = found[:, 1]
+    size = index.sizes[item]
+    place = np.clip(found[:, 3], index.starts[item], index.starts[item + 1] - size)
+    found = np.unique(np.column_stack([found[:, :3], place]), axis=0)
+    text, item, lane, place = found.T
+    size = index.sizes[item]
+    patterns = index.data[np.minimum(place[:, None] + np.arange(PASSAGE), len(index.data) - 1)]
+    regions = (lane * band - len(index.data) - band + place)[:, None] + np.arange(PASSAGE + 4 * band)
+    inside = (regions >= starts[text][:, None]) & (regions < starts[text + 1][:, None])
     regions = np.where(inside, data[np.clip(regions, 0, len(data) - 1)], 1)
-    needed = _align(index.passages[keys[:, 1]], index.sizes[keys[:, 1]], regions)
-    good = needed <= edits[keys[:, 1]]
-    return np.column_stack([keys[good, :2], needed[good]])
+    return found[_align(patterns, size, regions) <= index.edits[item]][:, :2]
 
 
-def leaked_items(texts: pa.Array, index: PassageIndex) -> list[list[int]]:
-    """For each text, the ids of benchmark items of which it holds a passage."""
+def leaked_items(texts: pa.Array, index: ItemIndex) -> list[list[int]]:
+    """For each text, the ids of benchmark items of which it holds a quote."""
     out: list[set[int]] = [set() for _ in range(len(texts))]
     block: list[bytes] = []
     size = 0
 
     def search(stop: int) -> None:
         starts = np.concatenate(([0], np.cumsum([len(text) for text in block])))
-        found = find_passages(np.frombuffer(b"".join(block), np.uint8), starts, index)
-        for row, passage in zip((found[:, 0] + stop - len(block)).tolist(), found[:, 1]):
-            out[row].add(int(index.items[passage]))
+        found = find_quotes(np.frombuffer(b"".join(block), np.uint8), starts, index)
+        for row, item in zip((found[:, 0] + stop - len(block)).tolist(), found[:, 1]):
+            out[row].add(int(index.items[item]))
 
     for row, text in enumerate(as_bytes(texts)):
         block.append(normalise(text.as_py()) + b"\0")
@@ -188,7 +220,8 @@ def quoted_items(text: Column, benchmark: DataFrame) -> Column:
     """The sorted ids of the benchmark items (``item_id, text``) that a text quotes.
 
     The benchmark is read in blocks of about ``BLOCK_BYTES``, each searched for
-    in all documents, so its size is not limited by memory. Items that are
+    in all documents. Workers hold the indexes of all blocks, which take about 30
+    times the size of the benchmark. Items that are
     null or have fewer than ``SHORTEST`` letters and digits are never found;
     null and empty texts quote nothing.
     """
@@ -198,13 +231,13 @@ def quoted_items(text: Column, benchmark: DataFrame) -> Column:
     found = F.array().cast("array<long>")
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        index = index_passages([(r["item_id"], normalise(r["text"].encode())) for r in rows])
+        index = index_items([(r["item_id"], normalise(r["text"].encode())) for r in rows])
         if index is not None:
             found = F.array_union(found, _search(benchmark.sparkSession, index)(text))
     return F.array_sort(found)
 
 
-def _search(spark: SparkSession, index: PassageIndex):
+def _search(spark: SparkSession, index: ItemIndex):
     shared = spark.sparkContext.broadcast(index)
 
     @F.arrow_udf("array<long>")

@@ -7,7 +7,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from playscope.llm.chat import RewritesHistory, escape, format_conversations, instruction_template, render, unescape
-from playscope.llm.decontaminate import find_passages, index_passages, quoted_items
+from playscope.llm.decontaminate import EDIT_SHARE, PASSAGE, find_quotes, index_items, quoted_items
 from playscope.llm.language import document_languages, fit_languages, identify_languages
 from playscope.llm.mixing import mix_sources
 from playscope.llm.quality import document_quality, fit_quality, isotonic, quality_chance
@@ -103,17 +103,55 @@ def test_leaks_are_found_through_small_edits(spark, docs):
     assert docs(rows).select(quoted_items(F.col("text"), benchmark.where("false")).alias("i")).where("size(i) > 0").count() == 0
 
 
+def random_text(rng, n):
+    return bytes(rng.choice(list(b"abcdefgh"), n).astype(np.uint8))
+
+
+def quotes(texts, index, **options):
+    data, starts = np.frombuffer(b"\0".join([*texts, b""]), np.uint8), np.cumsum([0, *[len(text) + 1 for text in texts]])
+    return {tuple(row) for row in find_quotes(data, starts, index, **options).tolist()}
+
+
 def test_leaks_are_the_same_when_counted_in_pieces():
     rng = np.random.default_rng(3)
-    text = lambda n: bytes(rng.choice(list(b"abcdefgh"), n).astype(np.uint8))
-    shared = text(60)  # wording that every item has
-    index = index_passages([(i, text(70) + shared + text(70)) for i in range(50)])
-    texts = [text(150) + shared * 5 + index.passages[7].tobytes() + text(90), shared * 9, index.passages[90].tobytes() + text(40)]
-    data, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-    whole = {tuple(row) for row in find_passages(data, starts, index)}
-    assert {(0, 7, 0), (2, 90, 0)} <= whole
+    shared = random_text(rng, 60)  # wording that every item has
+    items = [random_text(rng, 70) + shared + random_text(rng, 70) for _ in range(50)]
+    index = index_items(list(enumerate(items)))
+    texts = [random_text(rng, 150) + shared * 5 + items[7][90:] + random_text(rng, 90), shared * 9, items[30][:81] + random_text(rng, 40)]
+    whole = quotes(texts, index)
+    assert whole == {(0, 7), (2, 30)}
     for matches in (1, 500, 5000):
-        assert {tuple(row) for row in find_passages(data, starts, index, matches)} == whole
+        assert quotes(texts, index, matches=matches) == whole
+
+
+def fewest_edits(pattern, text):
+    """Edits between a pattern and the part of a text that is most like it."""
+    cost = [0] * (len(text) + 1)
+    for i, a in enumerate(pattern):
+        row = [i + 1]
+        for j, b in enumerate(text):
+            row.append(min(cost[j] + (a != b), cost[j + 1] + 1, row[j] + 1))
+        cost = row
+    return min(cost)
+
+
+def test_quotes_are_found_wherever_they_begin():
+    rng = np.random.default_rng(4)
+    item, other = random_text(rng, 600), random_text(rng, 300)
+    index = index_items([(1, item), (2, other)])
+    exact = [random_text(rng, 60) + item[k:k + PASSAGE] + random_text(rng, 60) for k in range(600 - PASSAGE + 1)]
+    assert quotes(exact, index) == {(row, 0) for row in range(len(exact))}
+    short = [random_text(rng, 60) + b"i" + item[k:k + 70] + b"i" + random_text(rng, 60) for k in range(0, 530, 9)]
+    assert quotes(short, index) == set()
+    budget, edited = int(PASSAGE * EDIT_SHARE), []
+    for k in range(0, 520, 4):
+        quote = bytearray(item[k:k + PASSAGE])
+        for place in sorted(rng.choice(PASSAGE, rng.integers(1, budget + 3), replace=False), reverse=True):
+            quote[place:place + int(rng.integers(0, 2))] = b"z" * int(rng.integers(0, 2))
+        edited.append(b"ii" + bytes(quote) + b"ii")
+    near = {(row, 0) for row, text in enumerate(edited)
+            if min(fewest_edits(item[k:k + PASSAGE], text) for k in range(max(0, 4 * row - 6), min(520, 4 * row + 6) + 1)) <= budget}
+    assert 20 < len(near) < len(edited) and quotes(edited, index) == near
 
 
 # Made up: texts that look like the template's marks, whole, broken and escaped.
