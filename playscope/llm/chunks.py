@@ -29,6 +29,8 @@ WINDOW = 48
 _HALF = PASSAGE // 2
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 _DIGEST = np.dtype([("high", np.int64), ("low", np.int32)])
+#: Bits of a map of shared passages that goes to every task, whatever the size of the corpus, in bytes of this many bits.
+_MAP_BITS, _BUCKET_BITS = 1 << 27, 1 << 15
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -76,8 +78,11 @@ def passage_digests(text: bytes, ends: list[int]) -> list[bytes]:
     return [xxhash.xxh3_128_digest(text[i - _HALF:i + _HALF])[:12] for i in ends[:-1]]
 
 
-def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct passages ``high, low`` (parts of the digest) of each ``row, packed``."""
+def _digest_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The distinct passages ``high, low`` (parts of the digest) of each ``row, packed``.
+
+    With ``wanted``, a map of bits, only passages whose bit is set.
+    """
     for batch in batches:
         digests, counts = [], []
         for packed in batch.column(1):
@@ -85,10 +90,23 @@ def _digest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             distinct = set(passage_digests(text, chunk_ends(text)))
             digests.append(b"".join(distinct))
             counts.append(len(distinct))
-        parts = np.frombuffer(b"".join(digests), _DIGEST)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(parts["high"]), pa.array(parts["low"]), pa.array(np.repeat(batch.column(0).to_numpy(), counts))],
-            ["high", "low", "row"])
+        parts, rows = np.frombuffer(b"".join(digests), _DIGEST), np.repeat(batch.column(0).to_numpy(), counts)
+        if wanted is not None:
+            bit = parts["high"] & (_MAP_BITS - 1)
+            found = wanted[bit >> 3] >> (bit & 7) & 1 == 1
+            parts, rows = parts[found], rows[found]
+        yield pa.RecordBatch.from_arrays([pa.array(parts["high"]), pa.array(parts["low"]), pa.array(rows)], ["high", "low", "row"])
+
+
+def _bit_map(shared: DataFrame) -> np.ndarray:
+    """A map with the bits of all ``shared`` passages set; its size is fixed, so in a huge corpus it lets more others through."""
+    bit = F.col("high").bitwiseAND(F.lit(_MAP_BITS - 1))
+    bits = np.zeros((_MAP_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    buckets = (shared.groupBy(F.floor(bit / _BUCKET_BITS).alias("bucket"))
+               .agg(F.bitmap_construct_agg(bit % _BUCKET_BITS).alias("bits")))
+    for row in buckets.toLocalIterator():
+        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
 
 
 def drop_chunks(text: bytes, known: set[bytes]) -> tuple[bytes, int, int]:
@@ -137,11 +155,14 @@ def remove_known_chunks(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", pack("text").alias("packed")).checkpoint()
-    chunks = rows.select("row", "packed").mapInArrow(_digest_rows, "high long, low int, row long")
+    schema = "high long, low int, row long"
     # Counted before they are joined, so a passage in a third of all texts is one row by then.
-    shared = (chunks.groupBy("high", "low").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-              .where("first < last").drop("last"))
-    known = (chunks.join(shared, ["high", "low"]).where("row > first")
+    shared = (rows.select("row", "packed").mapInArrow(_digest_rows, schema).groupBy("high", "low")
+              .agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").drop("last").checkpoint())
+    # Most passages stand in one text only; the map keeps them from being moved for the join.
+    bits = docs.sparkSession.sparkContext.broadcast(_bit_map(shared))
+    candidates = rows.select("row", "packed").mapInArrow(lambda batches: _digest_rows(batches, bits.value), schema)
+    known = (candidates.join(shared, ["high", "low"]).where("row > first")
              .groupBy("row").agg(F.collect_list(F.struct("high", "low")).alias("known")))
     return (rows.join(known, "row", "left").select("doc_id", _drop("packed", "known").alias("r"))
             .select("doc_id", "r.*"))
