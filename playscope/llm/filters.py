@@ -67,11 +67,13 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     rows = (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), _traits("text").alias("traits"))
-            .select("doc_id", "part", "traits.*").checkpoint())
+            .select("doc_id", "part", "traits.*", F.spark_partition_id().alias("task")).checkpoint())
     first = (rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
+    # Answers go back once for every task that read a text, so that its many copies don't meet in one.
+    answers = rows.select("task", "digest").distinct().join(first, "digest")
     later = F.col("first").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first")))
-    return rows.join(first, "digest", "left").select("doc_id", "part", *"ABCD", later.alias("E"))
+    return rows.join(answers, ["task", "digest"], "left").select("doc_id", "part", *"ABCD", later.alias("E"))
 
 
 def gallop(ids: Sequence[int], target: int, start: int) -> int:
