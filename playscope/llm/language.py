@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playscope.llm.sampling import held_out, stratified_sample
-from playscope.llm.text import byte_blocks, sums_by_row
+from playscope.llm.text import byte_blocks, free_name, sums_by_row
 from playscope.sources.tables import read_table
 
 #: Longest context in bytes.
@@ -149,10 +149,12 @@ def identify_languages(docs: DataFrame, trees: list[ContextTree] | None) -> Data
 
     Texts that are null or have no letter get ``und`` and 0, as do all texts
     when there is no model. Of languages with equal code lengths the first by
-    name wins. Other columns, lang included, are passed through unread.
+    name wins. Other columns, lang included, are passed through unread; where
+    one is named like a new column, the new one gets an underscore at its end.
     """
+    lang_pred, score = free_name("lang_pred", docs), free_name("score", docs)
     if trees is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({lang_pred: F.lit(UNKNOWN), score: F.lit(0.0)})
     model = docs.sparkSession.sparkContext.broadcast(trees)
 
     @F.arrow_udf("lang string, score double")
@@ -164,10 +166,11 @@ def identify_languages(docs: DataFrame, trees: list[ContextTree] | None) -> Data
         return pa.StructArray.from_arrays([names, pa.array(1 / odds.sum(1))], ["lang", "score"])
 
     written = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("_language", predict("text"))
-            .withColumns({"lang_pred": F.when(written, F.col("_language.lang")).otherwise(UNKNOWN),
-                          "score": F.when(written, F.col("_language.score")).otherwise(0.0)})
-            .drop("_language"))
+    found = free_name("_language", docs)
+    return (docs.withColumn(found, predict("text"))
+            .withColumns({lang_pred: F.when(written, F.col(found)["lang"]).otherwise(UNKNOWN),
+                          score: F.when(written, F.col(found)["score"]).otherwise(0.0)})
+            .drop(found))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

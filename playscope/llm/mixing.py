@@ -13,13 +13,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playscope.llm.text import free_name
 from playscope.session import checkpoint_dir
 from playscope.sources.tables import read_table
 
 #: Without stated weights, a source weighs its characters to this power: small sources gain, large ones lose.
 TEMPERATURE = 0.5
 SEED = 17
-#: Means above this are drawn as a sum of whole repeats and a Poisson rest, whose series stays short.
+#: Larger means are drawn as a sum of several draws with means up to this, which is the same distribution with short series.
 LONGEST_SERIES = 64
 #: With at most this many sources (about 1 kB each) their rates are sent to every task; more are joined by shuffle.
 BROADCAST_SOURCES = 20_000
@@ -27,12 +28,12 @@ BROADCAST_SOURCES = 20_000
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None,
                      temperature: float = TEMPERATURE) -> DataFrame:
-    """``source, rate, series``: mean repeats of a source's documents, and their cumulative distribution.
+    """``source, rate, draws, series``: mean repeats of a source's documents, and how they are drawn.
 
     With ``weights`` (any scale) a source that isn't named gets none; otherwise
     all sources are weighed by size. The mix has as many characters as ``docs``
-    on average. ``series[k]`` is the chance of at most k repeats of the part
-    drawn at random.
+    on average. A document's repeats are the sum of ``draws`` draws; ``series[k]``
+    is the chance of at most k in one of them.
     """
     sizes = docs.groupBy("source").agg(F.sum(F.length("text")).cast("double").alias("chars"))
     if weights is None:
@@ -46,7 +47,8 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     rate = F.col("weight") / F.col("all_weight") * F.col("all_chars") / F.col("chars")
     rates = (sizes.join(F.broadcast(totals))  # one row
              .select("source", F.coalesce(F.when(F.col("chars") > 0, rate), F.lit(1.0)).alias("rate")))
-    drawn = F.least("rate", F.lit(float(LONGEST_SERIES)))
+    rates = rates.withColumn("draws", F.greatest(F.ceil(F.col("rate") / LONGEST_SERIES), F.lit(1)).cast("int"))
+    drawn = F.col("rate") / F.col("draws")
     steps = F.sequence(F.lit(1), F.ceil(drawn + 12 * F.sqrt(drawn) + 12).cast("int"))
     start = F.struct(F.exp(-drawn).alias("p"), F.array(F.exp(-drawn)).alias("sums"))
 
@@ -64,28 +66,24 @@ def _uniform(*key: Column | str) -> Column:
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
                 temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
-    """``docs`` mixed to the weights and shuffled: every column, and ``copy`` numbered from 0.
+    """``docs`` mixed to the weights and shuffled: every column, and ``copy`` numbered from 0 (``copy_`` if there is one).
 
     A null source is a source of its own. Documents of sources without
-    any text are drawn with a mean of one. Repeated rows are drawn alike. A rate above
-    ``LONGEST_SERIES`` adds the excess as whole repeats, the fraction by chance.
+    any text are drawn with a mean of one. Repeated rows are drawn alike.
     """
     checkpoint_dir(docs.sparkSession)
     rates = repetition_rates(docs, weights, temperature).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate"), F.col("series").alias("_series")).checkpoint()
+        F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("series").alias("_series")).checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    chance = _uniform(F.lit(seed), "doc_id", F.xxhash64("text"))
-    excess = F.greatest(F.col("_rate") - LONGEST_SERIES, F.lit(0.0))
-    whole = F.floor(excess + _uniform(F.lit(seed + 1), "doc_id", F.xxhash64("text")))
-    drawn = F.size(F.filter("_series", lambda reached: reached <= F.col("_chance")))
+    text_hash, copy = F.xxhash64("text"), free_name("copy", docs)
+    chances = F.transform(F.sequence(F.lit(0), F.col("_draws") - 1), lambda k: _uniform(F.lit(seed) + 1000 * k, "doc_id", text_hash))
+    drawn = F.aggregate(chances, F.lit(0), lambda n, chance: n + F.size(F.filter("_series", lambda reached: reached <= chance)))
     named = docs.join(rates, docs["source"].eqNullSafe(rates["_source"]))
-    copies = (named.withColumn("_chance", chance)
-              .withColumn("_copies", (drawn + whole).cast("int")).where("_copies > 0")
-              .select(*[docs[c] for c in docs.columns if c != "copy"],
-                      F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy")))
+    copies = (named.withColumn("_copies", drawn).where("_copies > 0")
+              .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias(copy)))
     # Random partitions in random order are a shuffle of the whole, without the extra pass of a global sort.
-    order = F.xxhash64(F.lit(seed + 2), "doc_id", "copy")
+    order = F.xxhash64(F.lit(seed + 2), "doc_id", copy)
     return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order"))
 
 

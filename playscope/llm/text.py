@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,14 @@ from pyspark.sql import types as T
 BLOCK_BYTES = 2 << 20
 
 
+def free_name(name: str, table: DataFrame) -> str:
+    """``name`` for a new column, with underscores added while ``table`` has one of that name."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def as_bytes(column: pa.Array) -> pa.Array:
     """A string column as binary, nulls as empty."""
     column = column.cast(pa.large_binary())

@@ -26,7 +26,7 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_languages_of_odd_rows(spark, docs):
     labelled = docs([(i, text) for i in range(20) for text in ("the cat and the dog",)]).withColumn("lang", F.lit("en"))
     trees = fit_languages(labelled)
-    got = identify_languages(docs(ODD).drop("score"), trees).collect()
+    got = identify_languages(docs(ODD).withColumnRenamed("score", "other"), trees).collect()
     assert len(got) == len(ODD)
     assert all(r.lang_pred == ("en" if any(c.isalpha() for c in r.text or "") else "und") for r in got)
     assert fit_languages(labelled.where("false")) is None
@@ -90,6 +90,15 @@ def test_mix_reaches_the_weights(docs):
     assert mix_sources(docs([])).count() == 0
 
 
+def test_large_rates_follow_their_distribution(docs):
+    rows = [(i, "x" * 9, "rare") for i in range(1500)] + [(9999, "y" * 9 * 300_000, "common")]
+    table = docs(rows).withColumn("copy", F.lit("kept"))
+    mixed = mix_sources(table, {"rare": 1})  # every rare text about 201 times
+    assert mixed.columns == [*table.columns, "copy_"] and mixed.where("copy != 'kept'").count() == 0
+    counts = np.array([r["count"] for r in mixed.groupBy("doc_id").count().collect()])
+    assert len(counts) == 1500 and abs(counts.mean() - 201) < 2 and 0.85 < counts.var() / counts.mean() < 1.15
+
+
 def test_leaks_are_found_through_small_edits(spark, docs):
     rng = np.random.default_rng(2)
     text = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(n))
