@@ -44,9 +44,7 @@ def attach_stats(scored: DataFrame, key: str = "app_id") -> DataFrame:
     """Each scored row with its group's mean (decimal, exact), max and count of scores.
 
     The per-group table is aggregated map-side and joined back by a
-    size-checked broadcast, so a hot game's rows are never sorted in one task.
-    The scored rows are persisted because they feed both the aggregate and
-    the join.
+    join that adaptive execution plans, so a hot game's rows are never sorted in one task.
     """
     stats = scored.groupBy(key).agg(
         exact_mean("review_score").alias("app_avg_score"),

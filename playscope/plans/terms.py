@@ -48,8 +48,17 @@ def game_significant_terms_report(records: DataFrame, n_games: int = 10,
                          F.col("rank").cast("int"))
 
 
+def texts_of_top_games(reviews: DataFrame, n_games: int = 10, language: str = "english") -> DataFrame:
+    """Current reviews of the ``n_games`` with most of them; the games are chosen before any text is moved."""
+    current = current_reviews(reviews, columns=["app_id", "language"]).where(F.col("language") == language)
+    games = bounded_broadcast(bucket_sizes_ranked(current, "app_id", n_games).select("app_id"))
+    chosen = current.join(games, "app_id").select("review_id", "source_row", "app_id")
+    texts = reviews.select("source_row", "app_id", "review").join(games, "app_id", "left_semi").drop("app_id")
+    return chosen.join(texts, "source_row").dropDuplicates(["review_id"]).select("review_id", "app_id", "review")
+
+
 def game_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_top_terms_report(english_current(tables.game_reviews(spark, data_dir)))
+    return game_top_terms_report(texts_of_top_games(tables.game_reviews(spark, data_dir)))
 
 
 def game_significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:
