@@ -129,7 +129,7 @@ def ingest_status_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- latest records ---------------------------------------------------------------------
 
-def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, parts: int = PARTS):
     """Keep the current record per review in the state store and merge the
     changed reviews of every batch into ``current``."""
     cols = [c for c in stream.columns if c not in ("review_id", *CURRENT_ORDER)]
@@ -143,7 +143,7 @@ def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: di
     def upsert(batch, batch_id):
         prev = latest_committed(batch.sparkSession, _root(out, "progress"), batch_id)
         # A review's count grows with each of its records, so it tells which row is newer.
-        merge_latest(batch.select(*ordered, "n_records"), _root(out, "current"), batch_id, prev, "review_id", ["n_records"])
+        merge_latest(batch.select(*ordered, "n_records"), _root(out, "current"), batch_id, prev, "review_id", ["n_records"], parts=parts)
         mark_committed(batch.sparkSession, _root(out, "progress"), batch_id)
 
     return run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
@@ -238,14 +238,14 @@ def _scored(stream: DataFrame) -> DataFrame:
 
 
 def run_game_score_stats(stream: DataFrame, out: str, checkpoint: str,
-                         trigger: dict | None = None):
+                         trigger: dict | None = None, parts: int = PARTS):
     """Per-game statistics of the current scored records. Edits retract the
     replaced version; after each batch the statistics of the games it touched
     are written to ``updates``."""
     def apply(batch, batch_id):
         spark = batch.sparkSession
         prev = latest_committed(spark, _root(out, "progress"), batch_id)
-        changes = merge_latest(batch, _root(out, "current"), batch_id, prev, "review_id", CURRENT_ORDER, ["app_id", "review_score"])
+        changes = merge_latest(batch, _root(out, "current"), batch_id, prev, "review_id", CURRENT_ORDER, ["app_id", "review_score"], parts)
         deltas = _score_deltas(changes)
         stats = _advance_stats(spark, out, batch_id, deltas, prev)
         touched = deltas.select("app_id").distinct()

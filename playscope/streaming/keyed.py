@@ -21,7 +21,7 @@ from playscope.operators.records import latest_records
 from playscope.streaming.logs import batch_path, write_batch
 
 #: Parts of a new table. Choose so many that a part holds some hundred megabytes, and that a batch misses most of them.
-PARTS = 32
+PARTS = 16
 
 _VERSIONS = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("version", T.LongType())])
 
@@ -61,7 +61,7 @@ def merge_latest(batch: DataFrame, root: str, batch_id: int, previous: int | Non
     newest = latest_records(batch, key, order).withColumn("part", F.pmod(F.xxhash64(key), F.lit(len(versions))).cast("int")).persist()
     touched = [row["part"] for row in newest.select("part").distinct().collect()]  # at most one row for each part
 
-    replaced = T.StructType([batch.schema[name] for name in payload])
+    replaced = T.StructType([T.StructField(name, batch.schema[name].dataType) for name in payload])
     stored = T.StructType([*batch.schema.fields, T.StructField("replaced", replaced), T.StructField("since", T.LongType())])
     old = _read(spark, root, {part: versions[part] for part in touched}, stored)
     both = (old.select(F.col(key).alias("_key"), F.struct(*batch.columns, "since").alias("old"))
