@@ -35,7 +35,8 @@ def write_prepared(prepared: DataFrame, path: str) -> None:
     """Tab-separated UTF-8 parts in row order, which joined together are one file with one header.
 
     The first part holds the export header (blank name for the row number,
-    dotted author fields). Fields holding a tab, double quote or line break are
+    dotted author fields), so join the parts before a reader that takes the first
+    line of every file for a header. Fields holding a tab, double quote or line break are
     quoted with inner quotes doubled; nulls and empty strings are written as
     empty fields.
 

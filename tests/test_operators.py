@@ -104,6 +104,5 @@ def test_prepared_parts_are_in_row_order(spark, sf001):
     numbers = []
     for p in parts:
         with open(os.path.join(out, "tsv", p), encoding="utf-8") as f:
-            next(f)
-            numbers += [int(line.split("\t", 1)[0]) for line in f if line[:1].isdigit()]
-    assert numbers == sorted(numbers) and numbers[0] == 0
+            numbers += [line.split("\t", 1)[0] for line in f]
+    assert numbers == ["", *map(str, range(len(numbers) - 1))]  # one header, then every row in order

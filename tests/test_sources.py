@@ -82,6 +82,7 @@ def test_only_decimal_forms_become_numbers(spark):
 def test_prepared_files_keep_outer_spaces(spark, tmp_path):
     text = '  "quoted", spaced  '
     write_prepared(prepare(reviews_df(spark, [review(review_id=1, review=text, app_name=" Alpha ")])), str(tmp_path / "out"))
+    (tmp_path / "joined.tsv").write_bytes(b"".join(part.read_bytes() for part in sorted((tmp_path / "out").glob("part-*"))))
     back = (spark.read.option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
-            .csv(str(tmp_path / "out")).first())
+            .csv(str(tmp_path / "joined.tsv")).first())
     assert (back["review"], back["app_name"]) == (text, " Alpha ")
