@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playscope.llm.bitmaps import bit_map, may_hold
 from playscope.llm.text import pack, unpack
 from playscope.session import checkpoint_dir
 from playscope.sources.tables import read_table
@@ -29,8 +30,6 @@ WINDOW = 48
 _HALF = PASSAGE // 2
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 _DIGEST = np.dtype([("high", np.int64), ("low", np.int32)])
-#: Bits of a map of shared passages that goes to every task, whatever the size of the corpus, in bytes of this many bits.
-_MAP_BITS, _BUCKET_BITS = 1 << 27, 1 << 15
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -92,23 +91,11 @@ def _digest_rows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None =
             counts.append(len(distinct))
         parts, rows = np.frombuffer(b"".join(digests), _DIGEST), np.repeat(batch.column(0).to_numpy(), counts)
         if wanted is not None:
-            bit = parts["high"] & (_MAP_BITS - 1)
-            found = wanted[bit >> 3] >> (bit & 7) & 1 == 1
+            found = may_hold(wanted, parts["high"])
             parts, rows = parts[found], rows[found]
         yield pa.RecordBatch.from_arrays([pa.array(parts["high"]), pa.array(parts["low"]), pa.array(rows)], ["high", "low", "row"])
 
 
-def _bit_map(shared: DataFrame) -> np.ndarray:
-    """A map with the bits of all ``shared`` passages set; its size is fixed, so in a huge corpus it lets more others through."""
-    bit = F.col("high").bitwiseAND(F.lit(_MAP_BITS - 1))
-    bits = np.zeros((_MAP_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
-    buckets = (shared.groupBy(F.floor(bit / _BUCKET_BITS).alias("bucket"))
-               .agg(F.bitmap_construct_agg(bit % _BUCKET_BITS).alias("bits")))
-    for row in buckets.toLocalIterator():
-        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(-1)
-
-
 def drop_chunks(text: bytes, known: set[bytes]) -> tuple[bytes, int, int]:
     """The text without passages that are ``known`` or stood earlier in it, its chunks, and the runs removed."""
     ends, seen, runs = chunk_ends(text), set(known), []
@@ -160,7 +147,7 @@ def remove_known_chunks(docs: DataFrame) -> DataFrame:
     shared = (rows.select("row", "packed").mapInArrow(_digest_rows, schema).groupBy("high", "low")
               .agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").drop("last").checkpoint())
     # Most passages stand in one text only; the map keeps them from being moved for the join.
-    bits = docs.sparkSession.sparkContext.broadcast(_bit_map(shared))
+    bits = docs.sparkSession.sparkContext.broadcast(bit_map(shared, F.col("high")))
     candidates = rows.select("row", "packed").mapInArrow(lambda batches: _digest_rows(batches, bits.value), schema)
     known = (candidates.join(shared, ["high", "low"]).where("row > first")
              .groupBy("row").agg(F.collect_list(F.struct("high", "low")).alias("known")))

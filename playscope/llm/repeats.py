@@ -5,7 +5,8 @@ inside it, so equal strings get equal keys wherever they stand, and neighbouring
 strings mostly share one. A run of strings with one key is a segment. Segments
 whose key occurs only once can't repeat anything; the others meet by key, one
 copy of each distinct segment, and a suffix array of their texts tells exactly
-which strings occur elsewhere.
+which strings occur elsewhere. Where the segments of a key are too many for one
+array, their strings are counted by digest instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,20 +18,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playscope.llm.bitmaps import bit_map, may_hold
 from playscope.llm.suffixes import permuted_common_prefixes, suffix_array
 from playscope.llm.text import byte_blocks, pack, unpack
-from playscope.session import checkpoint_dir
+from playscope.session import checkpoint_dir, scratch_path
 from playscope.sources.tables import read_table
 
 #: Length of the strings that are compared, and of the grams that give them their key.
 LENGTH = 200
 GRAM = 64
 _WINDOW = LENGTH - GRAM + 1
-#: Bytes of segments in one suffix array; segments of a key always share one.
+#: Bytes of segments in one suffix array. Segments of a key share one, or none if they have more.
 ARRAY_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -160,6 +162,33 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(waiting)
 
 
+def _digest_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the segments ``cut`` from each ``packed`` text: its digest, its segment and its place there."""
+    for batch in chain.from_iterable(_slices(batch, 16) for batch in batches):
+        for packed, cut in zip(batch.column(0), batch.column(1).to_pylist()):
+            text = unpack(packed.as_py())
+            for segment in cut:
+                begin, n = segment["start"], segment["strings"]
+                for first in range(begin, begin + n, 1 << 16):
+                    places = range(first, min(first + (1 << 16), begin + n))
+                    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[i:i + LENGTH]) for i in places), np.int64)
+                    same = {name: pa.array(np.full(len(places), segment[name])) for name in ("key", "digest", "copies")}
+                    yield pa.RecordBatch.from_pydict({
+                        "high": digests[::2], "low": digests[1::2], **same,
+                        "place": np.arange(first - begin, first - begin + len(places), dtype=np.int32)})
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _as_runs(places: pa.Array) -> pa.Array:
+    """Runs ``[from, to, ...]`` of sorted places."""
+    out = []
+    for row in places:
+        row = row.values.to_numpy()
+        breaks = np.flatnonzero(np.diff(row) != 1)
+        out.append(np.column_stack([row[np.append(0, breaks + 1)], row[np.append(breaks, len(row) - 1)] + 1]).ravel())
+    return pa.array(out, pa.list_(pa.int32()))
+
+
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def _segment_texts(packed: pa.Array, starts: pa.Array, strings: pa.Array) -> pa.Array:
     out = []
@@ -189,7 +218,44 @@ def _remove(packed: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
                                     ("kept_sha256", pa.string()), ("kept", pa.binary())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """``table`` from a file of its own, so that it is computed once and its joins can split hot keys."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _meeting_segments(segments: DataFrame) -> DataFrame:
+    """The segments whose key occurs again or that may repeat a string themselves."""
+    # Counted before they are joined, so a key that a third of all texts have is one row by then.
+    keys = _written(segments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("twins").alias("twins"))
+                    .where("n > 1 or twins").select("key"), "keys")
+    # Most keys occur once; the map keeps their segments from being moved for the join.
+    bits = segments.sparkSession.sparkContext.broadcast(bit_map(keys, F.col("key")))
+
+    @F.arrow_udf("boolean")
+    def may_meet(key: pa.Array) -> pa.Array:
+        return pa.array(may_hold(bits.value, key.to_numpy()))
+
+    return segments.drop("twins").where(may_meet("key")).join(keys, "key", "left_semi")
+
+
+def _cut_from(distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``packed`` texts with the list ``cut`` of the ``distinct`` segments to be taken from each."""
+    parts = F.struct("key", "digest", "copies", "at.start", "at.strings")
+    return distinct.groupBy("at.row").agg(F.collect_list(parts).alias("cut")).join(rows.select("row", "packed"), "row")
+
+
+def _spans_by_digest(distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """``key, digest, spans`` like ``_compare``, by counting the digests of all strings."""
+    strings = _written(_cut_from(distinct, rows).select("packed", "cut").mapInArrow(
+        _digest_strings, "high long, low long, key long, digest long, copies long, place int"), "strings")
+    again = _written(strings.groupBy("high", "low").agg(F.sum("copies").alias("n")).where("n > 1").drop("n"), "repeated")
+    return (strings.join(again, ["high", "low"], "left_semi").groupBy("key", "digest")
+            .agg(_as_runs(F.sort_array(F.collect_list("place"))).alias("spans")))
+
+
+def remove_repeats(docs: DataFrame, array_bytes: int = ARRAY_BYTES) -> DataFrame:
     """Every row of ``docs`` (``doc_id, text``) without the bytes of strings that occur again.
 
     A byte goes if some ``LENGTH``-byte string over it also starts at another
@@ -197,21 +263,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs removed),
     ``kept_sha256`` and ``kept``, the remaining bytes, which may end inside a
     character. Null texts count as empty; every copy of a repeated row loses
-    its text. Other columns aren't read.
+    its text. Other columns aren't read. No suffix array holds much more than
+    ``array_bytes``, which changes how strings are compared but no result.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", pack("text").alias("packed")).checkpoint()
-    segments = rows.select("row", "packed").mapInArrow(_cut, _SEGMENT)
-    met = segments.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    met = met.where((F.col("met") > 1) | F.col("twins")).drop("met", "twins").checkpoint()
-    texts = (met.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"),
-                                              F.min(F.struct("row", "start", "strings")).alias("at"))
-             .groupBy("at.row").agg(F.collect_list(F.struct("key", "digest", "copies", "at.start", "at.strings")).alias("cut"))
-             .join(rows.select("row", "packed"), "row")
+    met = _written(_meeting_segments(_written(rows.select("row", "packed").mapInArrow(_cut, _SEGMENT), "segments")), "met")
+    distinct = _written(met.groupBy("key", "digest").agg(F.count(F.lit(1)).alias("copies"),
+                                                         F.min(F.struct("row", "start", "strings")).alias("at")), "distinct")
+    crowded = _written(distinct.groupBy("key").agg(F.sum(F.col("at.strings") + LENGTH).alias("size"))
+                       .where(F.col("size") > array_bytes).select("key"), "crowded")
+    some = not crowded.isEmpty()
+    texts = (_cut_from(distinct.join(crowded, "key", "left_anti") if some else distinct, rows)
              .select(F.explode(F.arrays_zip("cut", _segment_texts("packed", "cut.start", "cut.strings").alias("text"))).alias("s"))
              .select("s.cut.key", "s.cut.digest", "s.cut.copies", "s.text"))
     spans = (texts.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_compare, "key long, digest long, spans array<int>"))
+    if some:
+        spans = spans.union(_spans_by_digest(distinct.join(crowded, "key", "left_semi"), rows))
     removed = (met.join(spans, ["key", "digest"])
                .select("row", F.transform("spans", lambda at: at + F.col("start")).alias("spans"))
                .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans")))

@@ -141,8 +141,11 @@ def test_repeats_match_counting_every_string(docs):
                 gone[i:i + 200] = True
         kept = bytes(b for b, g in zip(body, gone) if not g)
         want.append((str(doc_id), len(body), len(body) - len(kept), int((np.diff(gone.astype(int)) == -1).sum()), kept))
-    got = [(str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs(rows)).collect()]
-    assert sorted(got) == sorted(want)
+    # Without room for arrays, with room for most of them, and with room for all.
+    for array_bytes in (0, 700, 1 << 21):
+        got = [(str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+               for r in remove_repeats(docs(rows), array_bytes).collect()]
+        assert sorted(got) == sorted(want)
 
 
 def test_chunks_survive_insertions_and_never_split_characters():
