@@ -11,7 +11,9 @@ are verified by an alignment confined to the band.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +87,7 @@ class ItemIndex:
         return np.maximum(1, self.sizes - Q + 1 - self.edits * Q)
 
 
-def index_items(items: list[tuple[int, bytes]]) -> ItemIndex | None:
+def index_items(items: Iterable[tuple[int, bytes]]) -> ItemIndex | None:
     """An index of ``(item id, normalised text)``; None if all are shorter than ``SHORTEST``."""
     items = [(item, text) for item, text in items if len(text) >= SHORTEST]
     if not items:
@@ -216,35 +218,41 @@ def leaked_items(texts: pa.Array, index: ItemIndex) -> list[list[int]]:
     return [sorted(items) for items in out]
 
 
-def quoted_items(text: Column, benchmark: DataFrame) -> Column:
+@lru_cache(maxsize=2)
+def _block_index(items: tuple[tuple[int, bytes], ...]) -> ItemIndex | None:
+    return index_items(items)
+
+
+def quoted_items(text: Column, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
     """The sorted ids of the benchmark items (``item_id, text``) that a text quotes.
 
-    The benchmark is read in blocks of about ``BLOCK_BYTES``, each searched for
-    in all documents. Workers hold the indexes of all blocks, which take about 30
-    times the size of the benchmark. Items that are
-    null or have fewer than ``SHORTEST`` letters and digits are never found;
-    null and empty texts quote nothing.
+    The benchmark is searched for in blocks of about ``block_bytes``. Workers
+    hold its texts, but the indexes of two blocks at most (about 30 times the size
+    of a block each), so a large benchmark costs time, not memory. Items that are
+    null or have fewer than ``SHORTEST`` letters and digits are never found; null
+    and empty texts quote nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = -(-total // BLOCK_BYTES)
-    found = F.array().cast("array<long>")
+    n_blocks = -(-total // block_bytes)
+    context, blocks = benchmark.sparkSession.sparkContext, []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        index = index_items([(r["item_id"], normalise(r["text"].encode())) for r in rows])
-        if index is not None:
-            found = F.array_union(found, _search(benchmark.sparkSession, index)(text))
-    return F.array_sort(found)
-
-
-def _search(spark: SparkSession, index: ItemIndex):
-    shared = spark.sparkContext.broadcast(index)
+        blocks.append(context.broadcast(tuple((r["item_id"], normalise(r["text"].encode())) for r in rows)))
+    if not blocks:
+        return F.array().cast("array<long>")
 
     @F.arrow_udf("array<long>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(leaked_items(texts, shared.value), pa.list_(pa.int64()))
-
-    return search
+        found: list[set[int]] = [set() for _ in range(len(texts))]
+        for block in blocks:
+            index = _block_index(block.value)
+            if index is not None:
+                for known, items in zip(found, leaked_items(texts, index)):
+                    known.update(items)
+        return pa.array([sorted(items) for items in found], pa.list_(pa.int64()))
+
+    return search(text)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

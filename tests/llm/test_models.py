@@ -107,8 +107,9 @@ def test_leaks_are_found_through_small_edits(spark, docs):
     benchmark = spark.createDataFrame([(7, item), (8, other), (9, None), (10, "short"), (None, item)], "item_id long, text string")
     rows = [(1, text(50) + " " + item + " " + text(50)), (2, text(30) + edited.upper()), (3, text(300)),
             (4, item[:60] + text(60)), (5, None), (6, "")]
-    got = docs(rows).select("doc_id", quoted_items(F.col("text"), benchmark).alias("items")).collect()
-    assert {r.doc_id: r["items"] for r in got} == {1: [7], 2: [7], 3: [], 4: [], 5: [], 6: []}
+    for block_bytes in (100, 1 << 20):
+        got = docs(rows).select("doc_id", quoted_items(F.col("text"), benchmark, block_bytes).alias("items")).collect()
+        assert {r.doc_id: r["items"] for r in got} == {1: [7], 2: [7], 3: [], 4: [], 5: [], 6: []}
     assert docs(rows).select(quoted_items(F.col("text"), benchmark.where("false")).alias("i")).where("size(i) > 0").count() == 0
 
 
