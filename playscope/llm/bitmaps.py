@@ -16,7 +16,7 @@ def bit_map(table: DataFrame, number: Column) -> np.ndarray:
     bits = np.zeros((_MAP_BITS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     buckets = (table.groupBy(F.floor(bit / _BUCKET_BITS).alias("bucket"))
                .agg(F.bitmap_construct_agg(bit % _BUCKET_BITS).alias("bits")))
-    for row in buckets.toLocalIterator():
+    for row in buckets.collect():  # as large as the map at most
         bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
