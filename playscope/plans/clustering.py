@@ -95,15 +95,19 @@ def vocabulary(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known")))
 
 
-def labelled_points(reviews: DataFrame, assignments: DataFrame, vectors: DataFrame,
-                    keep_unlabelled: bool = False) -> DataFrame:
-    """One embedded point per review (its latest clusterable row) with its
-    smallest label as ``label``."""
+def review_points(reviews: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One embedded point per review, from its latest clusterable row."""
     rows = reviews.where(is_clusterable()).select(
         "source_row", "review_id", "timestamp_updated", "review")
     latest = latest_records(rows, columns=["review"])
     latest = latest.withColumn("tokens", embedding_tokens(blank_separators("review"))).drop("review")
-    points = embed(latest, vectors, copies=False)
+    return embed(latest, vectors, copies=False)
+
+
+def labelled_points(reviews: DataFrame, assignments: DataFrame, vectors: DataFrame,
+                    keep_unlabelled: bool = False) -> DataFrame:
+    """One embedded point per review with its smallest label as ``label``."""
+    points = review_points(reviews, vectors)
     labels = review_labels(assignments).withColumnRenamed("cluster_id", "label")
     return points.join(labels, "review_id", "left" if keep_unlabelled else "inner")
 

@@ -32,12 +32,18 @@ def liked_pairs(likes: DataFrame, groups: int = GAME_GROUPS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_common")))
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Every pair of ``liked_pairs`` twice, once from each game's side."""
+    sides = F.array(F.struct("app_id", "other_app_id"),
+                    F.struct(F.col("other_app_id").alias("app_id"), F.col("app_id").alias("other_app_id")))
+    return pairs.select(F.inline(sides), *[c for c in pairs.columns if c not in ("app_id", "other_app_id")])
+
+
 def co_reviewed(reviews: DataFrame, n: int = 10) -> DataFrame:
     """For every game the ``n`` others that most of the same reviewers recommend, ties to the smaller id."""
     current = current_reviews(reviews, columns=["app_id", "recommended", "author.steamid"])
     likes = current.where(F.col("recommended") & F.col("author.steamid").isNotNull()).select("author.steamid", "app_id")
-    sides = F.array(F.struct("app_id", "other_app_id"), F.struct(F.col("other_app_id").alias("app_id"), F.col("app_id").alias("other_app_id")))
-    both = liked_pairs(likes).select(F.inline(sides), "n_common")
+    both = both_ways(liked_pairs(likes))
     ranked = top_n_per_group(both, "app_id", [F.col("n_common").desc(), F.col("other_app_id")], n)
     return ranked.select("app_id", "other_app_id", "n_common", F.col("rank").cast("int").alias("rank"))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playscope.plans import overview, prepare, profiles, publish, reports, scoring, trends
+from playscope.plans import overview, prepare, profiles, publish, recommend, reports, scoring, trends
 from tests.helpers import compare_with_sql
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (reports.cluster_game_mix, reports.CLUSTER_GAME_MIX_SQL),
     (trends.co_reviewed_games, trends.CO_REVIEWED_GAMES_SQL),
     (trends.game_monthly_trend, trends.GAME_MONTHLY_TREND_SQL),
+    (recommend.recommend_games, recommend.RECOMMEND_GAMES_SQL),
     (prepare.prepare_reviews, prepare.PREPARE_REVIEWS_SQL),
 ]
 
