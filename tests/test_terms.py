@@ -1,11 +1,11 @@
 """Frequent and significant terms on a worked example, and terms against a Python tokenizer."""
 
 import pytest
-import regex
 
 from playscope.plans.reports import cluster_significant_terms_report, cluster_top_terms_report
 from playscope.plans.terms import review_terms
 from playscope.sources import tables
+from tests.test_brute_force import py_terms
 
 TEXTS = [(0, "fun fun game"), (0, "fun game"), (0, "fun game"), (0, "game"),
          (1, "bug game"), (1, "bug game"), (1, "bug game"), (1, "bug fun game")]
@@ -33,20 +33,11 @@ def test_significant_terms(published):
     assert [g[4] for g in got] == pytest.approx([0.375, 1.0])
 
 
-def python_terms(text):
-    """Slow analyzer on the third-party regex engine (no Spark)."""
-    if text is None:
-        return set()
-    run = r"[\p{L}\p{N}\p{M}_--[\p{Han}\p{Hiragana}]]"
-    pattern = r"[\p{Han}\p{Hiragana}]|" + run + r"+(?:['’.]" + run + r"+)*"
-    return set(regex.findall(pattern, text.lower(), flags=regex.V1))
-
-
 def test_terms_match_python_analyzer(spark, sf001):
     reviews = tables.game_reviews(spark, sf001)
     got = {}
     for r in review_terms(reviews).collect():
         got.setdefault(r["source_row"], set()).add(r["term"])
     texts = {r["source_row"]: r["review"] for r in reviews.select("source_row", "review").collect()}
-    mismatches = [s for s, t in texts.items() if got.get(s, set()) != python_terms(t)]
-    assert not mismatches, [(s, texts[s], got.get(s), python_terms(texts[s])) for s in mismatches[:3]]
+    mismatches = [s for s, t in texts.items() if got.get(s, set()) != py_terms(t)]
+    assert not mismatches, [(s, texts[s], got.get(s), py_terms(texts[s])) for s in mismatches[:3]]
