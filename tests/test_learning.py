@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playscope.functions.text import embedding_tokens
@@ -50,6 +51,15 @@ def test_verdicts_of_few_reviews(spark):
     assert predict(current_reviews(reviews_df(spark, []))).collect() == []
 
 
+def test_verdicts_in_a_session_that_observed_rows(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [review(review_id=i, review=text, recommended=text == "fun") for i, text in enumerate(["fun", "dull"] * 6)]
+    found = {r.review_id: r.probability for r in predict(current_reviews(reviews_df(spark, rows))).collect()}
+    assert len(found) == 12 and all(0 <= p <= 1 for p in found.values())
+
+
 def test_words_used_together_lie_closer(spark, sf001):
     rows = {r.word: r for r in train_word_vectors(spark, sf001).collect()}
     texts = [r.tokens for r in current_reviews(game_reviews(spark, sf001), columns=["review"])
