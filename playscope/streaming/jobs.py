@@ -130,24 +130,14 @@ def ingest_status_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- latest records ---------------------------------------------------------------------
 
 def run_latest_reviews(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, parts: int = PARTS):
-    """Keep the current record per review in the state store and merge the
-    changed reviews of every batch into ``current``."""
-    cols = [c for c in stream.columns if c not in ("review_id", *CURRENT_ORDER)]
-    latest = (stream.where(F.col("review_id").isNotNull())
-              .groupBy("review_id")
-              .agg(F.max(F.struct(*CURRENT_ORDER, *cols)).alias("_latest"),
-                   F.count(F.lit(1)).alias("n_records")))
-    ordered = [F.col("review_id") if c == "review_id" else F.col("_latest")[c].alias(c)
-               for c in stream.columns]
-
+    """Merge the records of every batch into ``current``, which holds the latest
+    of each review and the number of its records so far (``n_records``)."""
     def upsert(batch, batch_id):
         prev = latest_committed(batch.sparkSession, _root(out, "progress"), batch_id)
-        # A review's count grows with each of its records, so it tells which row is newer.
-        merge_latest(batch.select(*ordered, "n_records"), _root(out, "current"), batch_id, prev, "review_id", ["n_records"], parts=parts)
+        merge_latest(batch, _root(out, "current"), batch_id, prev, "review_id", CURRENT_ORDER, parts=parts, count_as="n_records")
         mark_committed(batch.sparkSession, _root(out, "progress"), batch_id)
 
-    return run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint,
-                         trigger)
+    return run_available(stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
 def latest_reviews_result(spark: SparkSession, out: str) -> DataFrame:

@@ -45,7 +45,7 @@ def read_current(spark: SparkSession, root: str, batch_id: int | None, schema: T
 
 
 def merge_latest(batch: DataFrame, root: str, batch_id: int, previous: int | None, key: str, order: Sequence[str],
-                 payload: Sequence[str] = (), parts: int = PARTS) -> DataFrame:
+                 payload: Sequence[str] = (), parts: int = PARTS, count_as: str | None = None) -> DataFrame:
     """Merge a batch into the table at ``root`` and return the rows that changed.
 
     The row of a key with the greatest ``order`` values is current; copies and
@@ -53,29 +53,34 @@ def merge_latest(batch: DataFrame, root: str, batch_id: int, previous: int | Non
     for the first one. Changed rows have the columns of ``batch`` and
     ``replaced``: the ``payload`` (``order`` if not named) of the version before,
     null for a new key.
-    ``parts`` counts for a new table only.
+    ``parts`` counts for a new table only. ``count_as`` adds the number of all
+    rows that ever came for a key, copies and older versions included.
     """
     spark = batch.sparkSession
     payload = payload or order
     versions = _versions(spark, root, previous, parts)
-    newest = latest_records(batch, key, order).withColumn("part", F.pmod(F.xxhash64(key), F.lit(len(versions))).cast("int")).persist()
-    touched = [row["part"] for row in newest.select("part").distinct().collect()]  # at most one row for each part
+    part = F.pmod(F.xxhash64(key), F.lit(len(versions))).cast("int").alias("part")
+    touched = [row["part"] for row in batch.where(F.col(key).isNotNull()).select(part).distinct().collect()]  # one row for each part
+    newest = latest_records(batch, key, order, count_as=count_as)
 
     replaced = T.StructType([T.StructField(name, batch.schema[name].dataType) for name in payload])
-    stored = T.StructType([*batch.schema.fields, T.StructField("replaced", replaced), T.StructField("since", T.LongType())])
+    counted = [T.StructField(count_as, T.LongType())] if count_as else []
+    stored = T.StructType([*batch.schema.fields, *counted, T.StructField("replaced", replaced), T.StructField("since", T.LongType())])
     old = _read(spark, root, {part: versions[part] for part in touched}, stored)
-    both = (old.select(F.col(key).alias("_key"), F.struct(*batch.columns, "since").alias("old"))
-            .join(newest.select(F.col(key).alias("_key"), F.struct(*newest.columns).alias("new")), "_key", "full"))
+    # Both sides are dealt by part, as they are written, so wide rows move once.
+    fields = [*order, *[c for c in newest.columns if c not in order]]
+    sides = (old.select(part, F.col(key).alias("_key"), F.struct(*fields, "since").alias("old"), F.lit(None).alias("new"))
+             .unionByName(newest.select(part, F.col(key).alias("_key"), F.lit(None).alias("old"), F.struct(*fields).alias("new"))))
+    both = sides.repartition("part").groupBy("part", "_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     changed = F.col("new").isNotNull() & (F.col("old").isNull() | (F.struct(*[f"new.{c}" for c in order])
                                                                    > F.struct(*[f"old.{c}" for c in order])))
     before = F.when(F.col("changed") & F.col("old").isNotNull(), F.struct(*[F.col(f"old.{c}").alias(c) for c in payload]))
+    total = [(F.coalesce(f"old.{count_as}", F.lit(0)) + F.coalesce(f"new.{count_as}", F.lit(0))).alias(count_as)] if count_as else []
     rows = both.withColumn("changed", changed).select(
-        *[F.when(F.col("changed"), F.col("new")[c]).otherwise(F.col("old")[c]).alias(c) for c in batch.columns],
+        *[F.when(F.col("changed"), F.col("new")[c]).otherwise(F.col("old")[c]).alias(c) for c in batch.columns], *total,
         before.cast(replaced).alias("replaced"),
-        F.when(F.col("changed"), F.lit(batch_id)).otherwise(F.col("old.since")).cast("long").alias("since"),
-        F.pmod(F.xxhash64("_key"), F.lit(len(versions))).cast("int").alias("part"))
-    rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(batch_path(f"{root}/rows", batch_id))
-    newest.unpersist()
+        F.when(F.col("changed"), F.lit(batch_id)).otherwise(F.col("old.since")).cast("long").alias("since"), "part")
+    rows.write.mode("overwrite").partitionBy("part").parquet(batch_path(f"{root}/rows", batch_id))
     versions.update(dict.fromkeys(touched, batch_id))
     write_batch(spark.createDataFrame(list(versions.items()), _VERSIONS).coalesce(1), f"{root}/parts", batch_id)
     written = _read(spark, root, dict.fromkeys(touched, batch_id), stored)

@@ -121,3 +121,13 @@ def test_a_small_batch_leaves_most_files_alone(spark):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect()) and got.count() == 300
     report = jobs.cluster_report_result(spark, f"{root}/out").collect()
     assert sorted(report) == sorted(cluster_avg_score_report(want).collect())
+
+
+def test_latest_reviews_need_no_state_beside_their_table(spark):
+    stream, root = _stream(spark, [
+        [_r(1, 1, 10, 7, 1.0), _r(1, 1, 10, 7, 1.0), _r(2, 2, 10, 7, 1.0), _r(None, 3, 10, 7, 1.0)],
+        [_r(1, 4, 5, 8, 1.0), _r(2, 5, 20, 8, 1.0)], [], [_r(3, 6, 1, 7, 1.0)]])
+    jobs.run_latest_reviews(stream, f"{root}/out", f"{root}/ckpt")
+    got = sorted((r.review_id, r.source_row, r.app_id, r.n_records) for r in jobs.latest_reviews_result(spark, f"{root}/out").collect())
+    assert got == [(1, 1, 7, 3), (2, 5, 8, 2), (3, 6, 7, 1)]
+    assert not os.path.exists(f"{root}/ckpt/state")
