@@ -15,6 +15,8 @@ Outputs live under ``out``:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,22 +63,38 @@ def _greatest(*values):
     return max((v for v in values if v is not None), default=None)
 
 
-def _unseen(batch: DataFrame, prev, landed: list[DataFrame]) -> DataFrame:
+def _store(df: DataFrame, stored: list[DataFrame]) -> int:
+    """Keep ``df`` until the batch ends; returns its rows. Joins then know its size and send a small one to all tasks."""
+    stored.append(df.persist())
+    return df.count()
+
+
+def _unseen(batch: DataFrame, prev, landed: list[DataFrame], stored: list[DataFrame]) -> DataFrame:
     """One row for each source row that no earlier batch brought.
 
-    Rows above the greatest source row so far are new. Only if some lie at or
-    below it are they looked up in what has landed from the lowest of them on,
-    so a record that comes late is kept and others cost nothing.
+    Copies are rare: their keys are found in the source_row column alone, and
+    only rows with these keys are grouped; all others stay where they were
+    read. Rows above the greatest source row so far are new. Only those at or
+    below it are looked up in what has landed from the lowest of them on, so a
+    record that comes late is kept and others cost nothing. What is added to
+    ``stored`` can be released once the rows are written.
     """
-    rows = batch.dropDuplicates(["source_row"])
+    key, rows = "source_row", batch
+    copied = batch.groupBy(key).count().where("count > 1").select(key)
+    if _store(copied, stored):
+        copies = join_group_table(batch, copied, key, "left_semi", null_safe=True).dropDuplicates([key])
+        stored.append(copies.persist())
+        rows = join_group_table(batch, copied, key, "left_anti", null_safe=True).unionByName(copies)
     mark = prev and prev["max_source_row"]
-    lowest = None if mark is None else batch.agg(F.min("source_row")).first()[0]
+    lowest = None if mark is None else batch.agg(F.min(key)).first()[0]
     if lowest is None or lowest > mark:
         return rows
-    behind = F.col("source_row").between(lowest, mark)
-    for log in landed:
-        rows = rows.join(log.where(behind).select("source_row"), "source_row", "left_anti").select(*batch.columns)
-    return rows
+    behind = F.col(key).between(lowest, mark)
+    late = batch.where(behind).select(key).distinct()
+    _store(late, stored)
+    logs = reduce(DataFrame.unionByName, [log.where(behind).select(key) for log in landed])
+    seen = join_group_table(logs, late, key, "left_semi")
+    return join_group_table(rows, seen, key, "left_anti") if _store(seen, stored) else rows
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -98,17 +116,18 @@ def run_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | Non
         spark = batch.sparkSession
         _, prev = _previous_state(spark, out, batch_id, _INGEST_STATE)
         landed = [read_log(spark, _root(out, name), REVIEW_SCHEMA, before=batch_id) for name in ("valid", "quarantine")]
-        rows = _unseen(batch, prev, landed).withColumn("status", _status())
-        rows = rows.persist()
+        rows = _unseen(batch, prev, landed, stored := []).withColumn("status", _status())
         write_batch(rows.where(F.col("status") == "valid").drop("status"), _root(out, "valid"), batch_id)
         write_batch(rows.where(F.col("status") != "valid").withColumnRenamed("status", "reason"),
                     _root(out, "quarantine"), batch_id)
+        for df in stored:
+            df.unpersist()
         stats = batch.agg(F.max("source_row").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        kept = rows.count()
+        kept = spark.read.schema(REVIEW_SCHEMA).parquet(
+            *[batch_path(_root(out, name), batch_id) for name in ("valid", "quarantine")]).count()
         top = _greatest(stats["m"], prev and prev["max_source_row"])
         write_batch(spark.createDataFrame([(top, stats["n"] - kept)], _INGEST_STATE),
                     _root(out, "state"), batch_id)
-        rows.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
     return run_available(stream.writeStream.foreachBatch(land), checkpoint, trigger)
@@ -277,7 +296,7 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
         spark = batch.sparkSession
         last, prev = _previous_state(spark, out, batch_id, _WINDOW_STATE)
         rows = batch.select("source_row", "app_id", "timestamp_updated")
-        rows = _unseen(rows, prev, [read_log(spark, _root(out, "seen"), _SEEN, before=batch_id)])
+        rows = _unseen(rows, prev, [read_log(spark, _root(out, "seen"), _SEEN, before=batch_id)], stored := [])
         seen = None if prev is None else prev["max_time"]
         ranked = running_max_before(rows, "source_row", "timestamp_updated", "_before")
         before = F.greatest(F.col("_before"), F.lit(seen).cast("bigint"))
@@ -303,8 +322,8 @@ def run_windowed_counts(stream: DataFrame, out: str, checkpoint: str,
         is_final = F.coalesce(F.unix_date("day") < F.lit(horizon_day), F.lit(False))
         write_batch(days.where(is_final), _root(out, "final"), batch_id)
         write_batch(days.where(~is_final), _root(out, "open"), batch_id)
-        days.unpersist()
-        flagged.unpersist()
+        for df in (days, flagged, *stored):
+            df.unpersist()
         mark_committed(spark, _root(out, "progress"), batch_id)
 
     return run_available(stream.writeStream.foreachBatch(count), checkpoint, trigger)

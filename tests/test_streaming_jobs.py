@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from playscope.plans.publish import publish
 from playscope.plans.reports import cluster_avg_score_report
@@ -131,3 +132,20 @@ def test_latest_reviews_need_no_state_beside_their_table(spark):
     got = sorted((r.review_id, r.source_row, r.app_id, r.n_records) for r in jobs.latest_reviews_result(spark, f"{root}/out").collect())
     assert got == [(1, 1, 7, 3), (2, 5, 8, 2), (3, 6, 7, 1)]
     assert not os.path.exists(f"{root}/ckpt/state")
+
+
+def test_only_copies_are_regrouped(spark):
+    rows = [_r(None if i == 3 else i, i, 1, 7, 1.0) for i in range(6)]
+
+    def unseen(batch, landed=(), mark=None):
+        prev = None if mark is None else {"max_source_row": mark}
+        df = reviews_df(spark, batch).withColumn("source_row", F.expr("nullif(source_row, 8)"))
+        return jobs._unseen(df, prev, list(landed), [])
+
+    plan = unseen(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    without_place = [_r(8, 8, 1, 7, 1.0)] * 2
+    got = [r.source_row for r in unseen(rows + rows[2:4] + without_place).collect()]
+    assert sorted(got, key=str) == [0, 1, 2, 3, 4, 5, None]
+    landed = [reviews_df(spark, rows[:2]), reviews_df(spark, rows[3:4])]
+    assert sorted(r.source_row for r in unseen(rows + rows[3:], landed, mark=3).collect()) == [2, 4, 5]
